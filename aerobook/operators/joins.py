@@ -1,0 +1,36 @@
+"""Joins against a side whose size is only known at run time.
+
+A dimension derived from fact rows (served airports, header rows per file,
+travel dates) is usually tiny, but nothing bounds it in advance. These helpers
+materialise such a side once, measure it, and broadcast it only when it is
+provably below a row bound; beyond the bound they fall back to a shuffle join,
+which AQE can still split when keys are skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a measured dimension is broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def measured(small: DataFrame) -> tuple[DataFrame, int]:
+    """Persist ``small`` and return it with its exact row count."""
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    return small, small.count()
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``large`` with ``small``, broadcasting ``small`` only when measured small enough."""
+    small, rows = measured(small)
+    side = F.broadcast(small) if rows <= max_rows else small
+    return large.join(side, on, how)

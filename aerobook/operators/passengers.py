@@ -51,7 +51,7 @@ def merge_register(stored: DataFrame, delivery_valid: DataFrame, numbered_so_far
     """
     fresh = register_from_numbers(number_bookings(delivery_valid, offset=numbered_so_far))
     kept = stored.join(fresh.select(*IDENTITY), IDENTITY, "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh).select(*PASSENGER_COLUMNS)
 
 
 @F.pandas_udf("string")

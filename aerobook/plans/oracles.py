@@ -1,0 +1,12 @@
+"""Reference SQL texts of the queries that plain SQL can state, keyed by query name.
+
+Each text is kept beside the code of its query and reads the input tables as
+views named after them (``pnr_rows``, ``checkin_requests``, ...). Tests run
+them in DuckDB and compare with the Spark result.
+"""
+
+from __future__ import annotations
+
+
+def oracle_sql() -> dict[str, str]:
+    return {}

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerobook.operators.cleaning import IDENTITY
 from aerobook.operators.numbering import number_within, seq_block
@@ -54,7 +55,7 @@ def merge_register(stored: DataFrame, delivery_valid: DataFrame, numbered_so_far
     return kept.unionByName(fresh).select(*PASSENGER_COLUMNS)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def casefold(values: pd.Series) -> pd.Series:
     """Unicode case folding (for example 'Straße' and 'STRASSE' both fold to 'strasse')."""
     return values.str.casefold()

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space (tabs, CR, LF, no-break space, ...); plain trim() only removes spaces.
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The Unicode White_Space characters: tab, LF, VT, FF, CR, space, NEL, no-break space,
+# ogham space mark, en quad .. hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _TIME_SHAPE = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def strip_text(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    Plain trim() only removes spaces; btrim over the White_Space set is a
+    character-set trim that stays in generated code, unlike a regex.
+    """
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def pad_time(col: Column | str) -> Column:

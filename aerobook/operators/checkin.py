@@ -149,3 +149,33 @@ def checkin_hourly_counts(log: DataFrame) -> DataFrame:
     return reqs.groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("booking_seq").alias("bookings")
     )
+
+
+# Reference SQL (DuckDB) over the checkin_requests view.
+_DISTINCT_REQUESTS = "(SELECT DISTINCT ON (request_id) * FROM checkin_requests)"
+CHECKIN_BY_CHANNEL_SQL = f"""
+SELECT CAST(requested_at AS DATE) AS day, channel, count(*) AS requests
+FROM {_DISTINCT_REQUESTS} GROUP BY ALL
+"""
+FIRST_CHECKIN_PER_BOOKING_SQL = f"""
+SELECT booking_seq, request_id, requested_at, channel, requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY booking_seq ORDER BY requested_at, request_id) AS k,
+         count(*) OVER (PARTITION BY booking_seq) AS requests
+  FROM {_DISTINCT_REQUESTS} WHERE booking_seq IS NOT NULL
+) WHERE k = 1
+"""
+LATE_ARRIVAL_QUARANTINE_SQL = f"""
+WITH r AS {_DISTINCT_REQUESTS},
+m AS (
+  SELECT r.*, (SELECT max(e.requested_at) FROM r e WHERE e.received_at < r.received_at) AS newest
+  FROM r
+)
+SELECT request_id, booking_seq, requested_at, received_at,
+  CAST(floor(date_diff('second', requested_at, newest) / 60) AS BIGINT) AS lateness_minutes
+FROM m WHERE newest - requested_at > INTERVAL 2 HOUR
+"""
+CHECKIN_HOURLY_SQL = f"""
+SELECT date_trunc('hour', requested_at) AS window_start, count(*) AS requests,
+  count(DISTINCT booking_seq) AS bookings
+FROM {_DISTINCT_REQUESTS} GROUP BY ALL
+"""

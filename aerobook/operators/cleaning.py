@@ -99,3 +99,43 @@ def valid_bookings(clean: DataFrame) -> DataFrame:
 def rejected_bookings(clean: DataFrame) -> DataFrame:
     """Quarantine: rows that are not valid, with their status."""
     return clean.filter(F.col("status") != "valid")
+
+
+# Reference SQL (DuckDB) over the pnr_rows view.
+def _clean_sql() -> str:
+    from aerobook.sources.workbook import RAW_BOOKINGS_SQL
+
+    shape = "'[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}'"
+    return f"""
+WITH raw AS ({RAW_BOOKINGS_SQL}),
+st AS (
+  SELECT *, CASE
+    WHEN origin = '***' OR dest = '***' OR travel_date = '0000-00-00' OR npass = '-1' THEN 'incomplete'
+    WHEN NOT (regexp_full_match(age, '-?[0-9]+') AND try_cast(age AS INTEGER) IS NOT NULL)
+      OR NOT regexp_full_match(npass, '[0-9]+')
+      OR requested_class NOT IN ('first', 'business', 'economy')
+      OR NOT regexp_full_match(travel_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      OR try_strptime(travel_date, '%Y-%m-%d') IS NULL
+      OR NOT regexp_full_match(booking_time, {shape}) THEN 'bad_value'
+    WHEN length(ltrim(npass, '0')) > 6 OR try_cast(npass AS INTEGER) >= 300 THEN 'party_too_large'
+    ELSE 'valid' END AS status
+  FROM raw
+)
+SELECT booking_seq, first_name, last_name, address,
+  CASE WHEN status = 'valid' THEN CAST(age AS INTEGER) END AS age,
+  origin, dest,
+  CASE WHEN status = 'valid' THEN CAST(strptime(travel_date, '%Y-%m-%d') AS DATE) END AS travel_day,
+  requested_class,
+  CASE WHEN regexp_full_match(booking_time, {shape}) THEN
+    lpad(split_part(booking_time, ':', 1), 2, '0') || ':' || lpad(split_part(booking_time, ':', 2), 2, '0')
+    || ':' || lpad(split_part(booking_time, ':', 3), 2, '0') ELSE booking_time END AS booking_time,
+  CASE WHEN status = 'valid' THEN CAST(npass AS INTEGER) END AS npass,
+  CASE WHEN status = 'valid' THEN CAST(npass AS INTEGER) + 1 END AS party_size,
+  status, file_name
+FROM st
+"""
+
+
+CLEAN_BOOKINGS_WITH_FILE_SQL = _clean_sql()
+CLEAN_BOOKINGS_SQL = f"SELECT * EXCLUDE (file_name) FROM ({CLEAN_BOOKINGS_WITH_FILE_SQL})"
+VALID_BOOKINGS_SQL = f"SELECT * FROM ({CLEAN_BOOKINGS_WITH_FILE_SQL}) WHERE status = 'valid'"

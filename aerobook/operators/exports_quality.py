@@ -171,3 +171,94 @@ def timetable_airport_traffic(tt: DataFrame) -> DataFrame:
     return moves.groupBy("airport", "day").agg(
         F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
     )
+
+
+def _loaded(name: str) -> str:
+    from aerobook.sources import exports
+
+    return "(" + {"timetable": exports.LOAD_TIMETABLE_SQL, "profiles": exports.LOAD_PROFILES_SQL,
+                  "tickets": exports.LOAD_TICKETS_SQL}[name] + ")"
+
+
+# Reference SQL (DuckDB) over the timetable, profiles and tickets views.
+TIMETABLE_ANOMALIES_SQL = f"""
+WITH t AS {_loaded('timetable')}
+SELECT flight_code, 'missing_time' AS issue FROM t WHERE departure IS NULL OR arrival IS NULL
+UNION ALL SELECT flight_code, 'arrival_before_departure' FROM t WHERE arrival < departure
+UNION ALL SELECT flight_code, 'duration_mismatch' FROM t
+  WHERE arrival >= departure AND duration_hours IS NOT NULL
+    AND date_diff('minute', departure, arrival) <> duration_hours * 60
+"""
+TIMETABLE_SLOT_CONFLICTS_SQL = f"""
+SELECT departure, origin, dest, list_sort(list(flight_code)) AS flight_codes
+FROM {_loaded('timetable')} WHERE departure IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+PROFILE_KEY_CONFLICTS_SQL = """
+SELECT passenger_code, count(*) AS rows,
+  count(DISTINCT (flight_code, passenger_code, name, address, phone, email, gender, nationality, age,
+                  luggage_count)) AS distinct_rows
+FROM profiles GROUP BY passenger_code HAVING count(*) >= 2
+"""
+DUPLICATE_PROFILE_IDENTITIES_SQL = """
+SELECT name, address, age, list_sort(list(DISTINCT passenger_code)) AS passenger_codes
+FROM profiles GROUP BY ALL HAVING count(DISTINCT passenger_code) >= 2
+"""
+DOUBLE_BOOKED_TICKET_SEATS_SQL = f"""
+SELECT flight_code, seat_no, list_sort(list(DISTINCT ticket_no)) AS tickets
+FROM {_loaded('tickets')} WHERE seat_no IS NOT NULL GROUP BY ALL HAVING count(DISTINCT ticket_no) >= 2
+"""
+TICKET_ORPHANS_SQL = """
+SELECT flight_code, ticket_no, 'unknown_flight' AS issue, count(*) AS rows FROM tickets
+WHERE flight_code NOT IN (SELECT flight_code FROM timetable) GROUP BY ALL
+UNION ALL
+SELECT flight_code, ticket_no, 'unknown_holder', count(*) FROM tickets
+WHERE ticket_no NOT IN (SELECT passenger_code FROM profiles) GROUP BY ALL
+"""
+PROFILE_UNKNOWN_FLIGHTS_SQL = """
+SELECT flight_code, count(*) AS profiles FROM profiles
+WHERE flight_code NOT IN (SELECT flight_code FROM timetable) GROUP BY ALL
+"""
+FLIGHT_SERVICE_COUNTS_SQL = f"""
+SELECT flight_code, count(*) AS tickets, count(*) FILTER (WHERE meal) AS meals,
+  coalesce(sum(luggage_count), 0) AS bags
+FROM (SELECT DISTINCT * FROM {_loaded('tickets')}) GROUP BY ALL
+"""
+TICKET_SALES_VS_CAPACITY_SQL = f"""
+WITH s AS (SELECT flight_code, count(*) AS tickets_sold FROM (SELECT DISTINCT * FROM {_loaded('tickets')})
+           GROUP BY ALL)
+SELECT s.flight_code, tickets_sold, t.total_seats, tickets_sold > t.total_seats AS oversold
+FROM s JOIN {_loaded('timetable')} t USING (flight_code)
+"""
+GATE_CONFLICTS_SQL = f"""
+WITH t AS (SELECT DISTINCT flight_code, gate, origin, departure FROM {_loaded('tickets')}
+           WHERE gate IS NOT NULL AND departure IS NOT NULL)
+SELECT DISTINCT a.flight_code AS flight_a, b.flight_code AS flight_b, a.gate
+FROM t a JOIN t b ON a.gate = b.gate AND a.origin = b.origin AND a.flight_code < b.flight_code
+ AND abs(date_diff('minute', a.departure, b.departure)) <= 45
+"""
+TICKET_TIMETABLE_MISMATCH_SQL = f"""
+SELECT k.flight_code, k.ticket_no, k.seat_no, k.departure AS ticket_departure,
+  t.departure AS timetable_departure, date_diff('minute', t.departure, k.departure) AS minutes_off
+FROM (SELECT DISTINCT * FROM {_loaded('tickets')}) k JOIN {_loaded('timetable')} t USING (flight_code)
+WHERE k.departure IS NOT NULL AND t.departure IS NOT NULL AND k.departure <> t.departure
+"""
+PASSENGER_ITINERARIES_SQL = f"""
+SELECT k.ticket_no, p.name, k.flight_code, t.carrier, t.departure, t.arrival, k.seat_no, k.category
+FROM (SELECT DISTINCT * FROM {_loaded('tickets')}) k
+JOIN (SELECT DISTINCT * FROM {_loaded('profiles')}) p ON p.passenger_code = k.ticket_no
+JOIN {_loaded('timetable')} t ON t.flight_code = k.flight_code
+"""
+CARRIER_STATUS_SHARE_SQL = f"""
+SELECT trim(carrier, {__import__('aerobook.sources.workbook', fromlist=['_WS'])._WS}) AS carrier,
+  count(*) AS flights,
+  count(*) FILTER (WHERE upper(status) = 'CANCELLED') AS cancelled,
+  count(*) FILTER (WHERE upper(status) = 'DELAYED') AS delayed,
+  count(*) FILTER (WHERE upper(status) = 'CANCELLED') / count(*) AS share_cancelled
+FROM timetable GROUP BY 1
+"""
+TIMETABLE_AIRPORT_TRAFFIC_SQL = f"""
+WITH t AS {_loaded('timetable')},
+m AS (SELECT origin AS airport, CAST(departure AS DATE) AS day, 1 AS d, 0 AS a FROM t WHERE departure IS NOT NULL
+      UNION ALL SELECT dest, CAST(arrival AS DATE), 0, 1 FROM t WHERE arrival IS NOT NULL)
+SELECT airport, day, sum(d) AS departures, sum(a) AS arrivals FROM m GROUP BY ALL
+"""

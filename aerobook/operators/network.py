@@ -119,3 +119,20 @@ def route_network_hops(reservations: DataFrame, max_rounds: int = 10_000) -> Dat
         paths = materialize(paths.unionByName(nxt))
         frontier = nxt
     return paths
+
+
+def _timetable_sql() -> str:
+    from aerobook.sources.exports import LOAD_TIMETABLE_SQL
+
+    return LOAD_TIMETABLE_SQL
+
+
+# Reference SQL (DuckDB) over the timetable view.
+TIMETABLE_CONNECTIONS_SQL = f"""
+WITH t AS (SELECT * FROM ({_timetable_sql()})
+           WHERE departure IS NOT NULL AND arrival IS NOT NULL AND status <> 'CANCELLED')
+SELECT a.flight_code AS first_flight, b.flight_code AS second_flight, a.dest AS via,
+  date_diff('minute', a.arrival, b.departure) AS layover_minutes
+FROM t a JOIN t b ON a.dest = b.origin AND a.origin <> b.dest
+WHERE date_diff('minute', a.arrival, b.departure) BETWEEN 60 AND 360
+"""

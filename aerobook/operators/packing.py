@@ -77,7 +77,9 @@ def booking_queues(queued: DataFrame) -> DataFrame:
         queued,
         ROUTE_DAY,
         ["booking_time", "booking_seq"],
-        [F.col("booking_time"), seq_block("booking_seq")],
+        # The first two characters of the booking time (its hour) never decrease
+        # along the queue order, so a hot route-day is numbered in ~24 blocks.
+        [F.substring("booking_time", 1, 2)],
         weight_col="party_size",
         pos_name="queue_pos",
         cum_name="_cum",
@@ -209,3 +211,14 @@ def route_demand(placed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bookings"),
         F.sum("party_size").cast("bigint").alias("passengers"),
     )
+
+
+def _valid_sql():
+    from aerobook.operators.cleaning import VALID_BOOKINGS_SQL
+
+    return VALID_BOOKINGS_SQL
+
+
+# Reference SQL (DuckDB) over the pnr_rows view.
+SERVED_AIRPORTS_SQL = f"SELECT DISTINCT origin AS airport_id FROM ({_valid_sql()})"
+TRAVEL_DATES_SQL = f"SELECT DISTINCT travel_day FROM ({_valid_sql()})"

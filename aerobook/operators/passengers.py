@@ -87,3 +87,17 @@ def near_duplicate_passengers(passengers: DataFrame) -> DataFrame:
         F.least("passenger_id", "other").alias("passenger_id"),
         F.greatest("passenger_id", "other").alias("other_id"),
     ).distinct()
+
+
+def _register_sql() -> str:
+    from aerobook.operators.cleaning import VALID_BOOKINGS_SQL
+
+    return f"""
+WITH v AS (SELECT *, row_number() OVER (ORDER BY booking_seq) AS n FROM ({VALID_BOOKINGS_SQL}))
+SELECT max(n) AS passenger_id, first_name, last_name, address, age
+FROM v GROUP BY first_name, last_name, address, age
+"""
+
+
+# Reference SQL (DuckDB) over the pnr_rows view.
+REGISTER_PASSENGERS_SQL = _register_sql()

@@ -271,3 +271,53 @@ def booking_field_width_violations(raw: DataFrame) -> DataFrame:
     return raw.select(
         "booking_seq", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("v")
     ).select("booking_seq", "v.field", "v.value_length")
+
+
+def _clean_sql(valid_only: bool) -> str:
+    from aerobook.operators.cleaning import CLEAN_BOOKINGS_WITH_FILE_SQL, VALID_BOOKINGS_SQL
+
+    return VALID_BOOKINGS_SQL if valid_only else CLEAN_BOOKINGS_WITH_FILE_SQL
+
+
+def _raw_sql() -> str:
+    from aerobook.sources.workbook import RAW_BOOKINGS_SQL
+
+    return RAW_BOOKINGS_SQL
+
+
+# Reference SQL (DuckDB) over the input-table views.
+BOOKING_TIME_PROFILE_SQL = f"""
+SELECT CAST(split_part(booking_time, ':', 1) AS INTEGER) AS hour, requested_class, count(*) AS bookings
+FROM ({_clean_sql(True)}) GROUP BY ALL
+"""
+REJECTION_SUMMARY_SQL = f"""
+SELECT file_name, status, count(*) AS bookings FROM ({_clean_sql(False)})
+WHERE status <> 'valid' GROUP BY ALL
+"""
+RESUBMITTED_BOOKINGS_SQL = f"""
+WITH r AS ({_raw_sql()}),
+g AS (
+  SELECT *, min(booking_seq) OVER w AS first_seq, count(*) OVER w AS copies FROM r
+  WINDOW w AS (PARTITION BY first_name, last_name, address, age, origin, dest, travel_date,
+                            requested_class, booking_time, npass)
+)
+SELECT booking_seq, first_seq, copies FROM g WHERE booking_seq > first_seq
+"""
+BOOKING_FIELD_WIDTH_VIOLATIONS_SQL = f"""
+WITH r AS ({_raw_sql()})
+SELECT booking_seq, field, value_length FROM (
+  SELECT booking_seq, 'first_name' AS field, length(first_name) AS value_length FROM r WHERE length(first_name) > 100
+  UNION ALL SELECT booking_seq, 'last_name', length(last_name) FROM r WHERE length(last_name) > 100
+  UNION ALL SELECT booking_seq, 'address', length(address) FROM r WHERE length(address) > 200
+  UNION ALL SELECT booking_seq, 'origin', length(origin) FROM r WHERE length(origin) <> 3
+  UNION ALL SELECT booking_seq, 'dest', length(dest) FROM r WHERE length(dest) <> 3
+)
+"""
+UNLISTED_AIRPORTS_SQL = f"""
+WITH v AS ({_clean_sql(True)}),
+al AS (SELECT DISTINCT trim(line, {__import__('aerobook.sources.workbook', fromlist=['_WS'])._WS}) AS airport_id
+       FROM airport_lines),
+u AS (SELECT origin AS code, 1 AS o, 0 AS d FROM v UNION ALL SELECT dest, 0, 1 FROM v)
+SELECT code AS airport_code, sum(o) AS as_origin, sum(d) AS as_dest FROM u
+WHERE code NOT IN (SELECT airport_id FROM al) GROUP BY code
+"""

@@ -32,7 +32,7 @@ class BookingPipeline:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return assemble_booking_rows(self.pnr_rows, keep_file=True)
+        return materialize(assemble_booking_rows(self.pnr_rows, keep_file=True))
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -21,3 +21,16 @@ def load_airport_list(lines: DataFrame) -> DataFrame:
     """Airports table: distinct stripped codes of non-blank lines, compared case-sensitively."""
     code = strip_text("line")
     return lines.select(code.alias("airport_id")).filter(F.col("airport_id") != "").distinct()
+
+
+def _ws_sql() -> str:
+    from aerobook.sources.workbook import _WS
+
+    return _WS
+
+
+# Reference SQL (DuckDB) over the airport_lines view.
+LOAD_AIRPORT_LIST_SQL = f"""
+SELECT DISTINCT trim(line, {_ws_sql()}) AS airport_id FROM airport_lines
+WHERE trim(line, {_ws_sql()}) <> ''
+"""

@@ -73,3 +73,40 @@ def load_tickets(text: DataFrame) -> DataFrame:
 def quarantined(typed: DataFrame) -> DataFrame:
     """Rows of a typed export with at least one field that failed to parse."""
     return typed.filter(F.col("parse_errors") > 0)
+
+
+# Reference SQL (DuckDB) over the timetable, profiles and tickets views.
+def _ts(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%d/%m/%Y %H:%M') END")
+
+
+def _int(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]+') THEN try_cast({col} AS INTEGER) END"
+
+
+def _errors(exprs: list[str]) -> str:
+    return " + ".join(f"CASE WHEN ({e}) IS NULL THEN 1 ELSE 0 END" for e in exprs)
+
+
+LOAD_TIMETABLE_SQL = f"""
+SELECT flight_code, carrier, origin, {_ts('departure')} AS departure, dest, {_ts('arrival')} AS arrival,
+  {_int('duration_hours')} AS duration_hours, {_int('total_seats')} AS total_seats, status,
+  CAST({_errors([_ts('departure'), _ts('arrival'), _int('duration_hours'), _int('total_seats')])} AS INTEGER)
+    AS parse_errors
+FROM timetable
+"""
+LOAD_PROFILES_SQL = f"""
+SELECT flight_code, passenger_code, name, address, phone, email, gender, nationality,
+  {_int('age')} AS age, {_int('luggage_count')} AS luggage_count,
+  CAST({_errors([_int('age'), _int('luggage_count')])} AS INTEGER) AS parse_errors
+FROM profiles
+"""
+LOAD_TICKETS_SQL = f"""
+SELECT flight_code, ticket_no, {_int('seat_no')} AS seat_no, coalesce(meal = 'YES', false) AS meal, category,
+  {_ts('departure')} AS departure, origin, {_ts('arrival')} AS arrival, dest,
+  {_int('luggage_count')} AS luggage_count, {_int('gate')} AS gate,
+  CAST({_errors([_int('seat_no'), _ts('departure'), _ts('arrival'), _int('luggage_count'), _int('gate')])}
+    AS INTEGER) AS parse_errors
+FROM tickets
+"""

@@ -61,13 +61,26 @@ def booking_sheet_rows(pnr_rows: DataFrame) -> DataFrame:
     return join_small(sheet, headers, "row_seq", "left_anti")
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
+
+    Resolving cells is CPU work per row; a few large input files would otherwise
+    run it on a few cores. Input split into many files (the usual case at scale)
+    is left as read, with no extra shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores * 2)
+    return rows
+
+
 def assemble_booking_rows(pnr_rows: DataFrame, keep_file: bool = False) -> DataFrame:
     """Raw booking records: ten stripped text fields with defaults for missing cells.
 
     A missing position or a cell without data takes the field default; a value
     that is empty after stripping stays empty. Cells past column 10 are ignored.
     """
-    rows = booking_sheet_rows(pnr_rows).withColumn("_cells", positioned_cells())
+    rows = spread_for_parsing(booking_sheet_rows(pnr_rows)).withColumn("_cells", positioned_cells())
     fields = [F.col("row_seq").alias("booking_seq")]
     for i, name in enumerate(BOOKING_FIELDS, start=1):
         cell = cell_at(F.col("_cells"), i)
@@ -175,3 +188,39 @@ def read_workbook_rows(spark: SparkSession, path: str, prefixed: bool = False) -
         pos_name="row_seq",
     )
     return numbered.select("row_seq", "file_name", "sheet_name", "table_no", "row_no", "cells")
+
+
+# Reference SQL (DuckDB): raw booking records with their file, from the pnr_rows view.
+_WS = "||".join(f"chr({c})" for c in [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288])
+RAW_BOOKINGS_SQL = f"""
+WITH sheet AS (SELECT * FROM pnr_rows WHERE sheet_name = 'Sheet1'),
+hdr AS (SELECT arg_min(row_seq, table_no * 1000000000 + row_no) AS hseq FROM sheet GROUP BY file_name),
+body AS (SELECT * FROM sheet WHERE row_seq NOT IN (SELECT hseq FROM hdr)),
+cells AS (
+  SELECT row_seq, unnest(cells) AS c, generate_subscripts(cells, 1) AS i FROM body
+),
+marked AS (
+  SELECT row_seq, i, c.value AS v,
+         max(CASE WHEN c.ss_index IS NOT NULL THEN i END)
+           OVER (PARTITION BY row_seq ORDER BY i ROWS UNBOUNDED PRECEDING) AS j,
+         last_value(c.ss_index IGNORE NULLS)
+           OVER (PARTITION BY row_seq ORDER BY i ROWS UNBOUNDED PRECEDING) AS jidx
+  FROM cells
+),
+positioned AS (
+  SELECT row_seq, i, v, CASE WHEN j IS NULL THEN i ELSE jidx + (i - j) END AS p FROM marked
+),
+firsts AS (SELECT row_seq, p, arg_min(v, i) AS v, count(*) AS n FROM positioned GROUP BY row_seq, p),
+wide AS (
+  SELECT b.row_seq, b.file_name,
+    {", ".join(f"max(CASE WHEN f.p = {k} THEN coalesce(trim(f.v, {_WS}), '\\x00') END) AS f{k}" for k in range(1, 11))}
+  FROM body b LEFT JOIN firsts f ON f.row_seq = b.row_seq
+  GROUP BY b.row_seq, b.file_name
+)
+SELECT row_seq AS booking_seq,
+  {", ".join(f"CASE WHEN f{k} IS NULL OR f{k} = '\\x00' THEN '{d}' ELSE f{k} END AS {n}" for k, (n, d) in enumerate(FIELD_DEFAULTS.items(), start=1))},
+  file_name
+FROM wide
+"""
+
+ASSEMBLE_BOOKING_ROWS_SQL = f"SELECT * EXCLUDE (file_name) FROM ({RAW_BOOKINGS_SQL})"

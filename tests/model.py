@@ -10,7 +10,7 @@ import datetime as dt
 import re
 from collections import defaultdict
 
-WHITE = "\t\n\x0b\x0c\r \x85\xa0                　"
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 DEFAULTS = ["AAAAA", "AAAAA", "AAAAA", "0", "***", "***", "0000-00-00", "economy", "99:99:99", "-1"]
 FIELDS = ["first_name", "last_name", "address", "age", "origin", "dest", "travel_date",
           "requested_class", "booking_time", "npass"]

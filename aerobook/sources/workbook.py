@@ -160,14 +160,14 @@ def read_workbook_rows(spark: SparkSession, path: str, prefixed: bool = False) -
         "sheet_id",
         "sheet_name",
         (F.col("t_pos") + 1).alias("table_no"),
-        F.posexplode(F.col(f"t.`{prefix}Row`")).alias("r_pos", "r"),
+        F.posexplode(F.col("t").getField(f"{prefix}Row")).alias("r_pos", "r"),
     )
     cells = F.transform(
-        F.col(f"r.`{prefix}Cell`"),
+        F.col("r").getField(f"{prefix}Cell"),
         lambda c: F.struct(
-            c["`_ss:Index`"].alias("ss_index"),
-            c[f"`{prefix}Data`"]["`_ss:Type`"].alias("data_type"),
-            c[f"`{prefix}Data`"]["_VALUE"].alias("value"),
+            c.getField("_ss:Index").alias("ss_index"),
+            c.getField(f"{prefix}Data").getField("_ss:Type").alias("data_type"),
+            c.getField(f"{prefix}Data").getField("_VALUE").alias("value"),
         ),
     )
     out = rows.select(

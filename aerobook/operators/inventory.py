@@ -38,12 +38,18 @@ def build_reservations(parties: DataFrame) -> DataFrame:
 def build_seat_inventory(flights: DataFrame, seat_map: DataFrame, assignments: DataFrame) -> DataFrame:
     """Every seat of every flight with its holder, 0 when vacant.
 
-    The seat map is one aircraft (fixed size) and is broadcast.
+    Sold seats are first gathered per flight into a map of at most one aircraft
+    load, and only (flight, map) rows are shuffled; the expansion to every seat
+    happens after the last shuffle, against the broadcast seat map (fixed size).
     """
-    grid = flights.select("flight_id").crossJoin(F.broadcast(seat_map.select("seat_number", "cabin")))
-    held = assignments.select("flight_id", "seat_number", "passenger_id")
-    return grid.join(held, ["flight_id", "seat_number"], "left").select(
-        "flight_id", "seat_number", "cabin", F.coalesce("passenger_id", F.lit(0)).cast("bigint").alias("passenger_id")
+    held = assignments.groupBy("flight_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("seat_number", "passenger_id"))).alias("_held")
+    )
+    per_flight = flights.select("flight_id").join(held, "flight_id", "left")
+    grid = per_flight.crossJoin(F.broadcast(seat_map.select("seat_number", "cabin")))
+    holder = F.try_element_at(F.col("_held"), F.col("seat_number"))
+    return grid.select(
+        "flight_id", "seat_number", "cabin", F.coalesce(holder, F.lit(0)).cast("bigint").alias("passenger_id")
     )
 
 

@@ -222,3 +222,10 @@ def _valid_sql():
 # Reference SQL (DuckDB) over the pnr_rows view.
 SERVED_AIRPORTS_SQL = f"SELECT DISTINCT origin AS airport_id FROM ({_valid_sql()})"
 TRAVEL_DATES_SQL = f"SELECT DISTINCT travel_day FROM ({_valid_sql()})"
+
+
+def unroutable_bookings(placed: DataFrame) -> DataFrame:
+    """Valid bookings set aside before queueing, with the reason (self_route or unserved_dest)."""
+    return placed.filter(F.col("outcome").isin(SELF_ROUTE, UNSERVED_DEST)).select(
+        "booking_seq", "travel_day", "origin", "dest", "party_size", F.col("outcome").alias("reason")
+    )

@@ -46,8 +46,7 @@ def reservation_batch_run(
     for name, df in tables.items():
         write_table(df, os.path.join(out_dir, name), PARTITIONING.get(name))
     write_table(cleaning.rejected_bookings(p.clean), os.path.join(out_dir, "rejected_bookings"))
-    unroutable = p.placed.filter(F.col("outcome").isin(packing.SELF_ROUTE, packing.UNSERVED_DEST))
-    write_table(unroutable.select(*ALLOCATION_COLUMNS), os.path.join(out_dir, "unroutable_bookings"))
+    write_table(packing.unroutable_bookings(p.placed), os.path.join(out_dir, "unroutable_bookings"))
     counts = [
         spark.read.parquet(os.path.join(out_dir, name)).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")

@@ -174,6 +174,10 @@ def incremental_allocation(spark, folder, split_file: str | None = None):
     return batch.incremental_allocation(spark, first.placed, everything.valid, new_valid)
 
 
+def unroutable_bookings(spark, folder):
+    return packing.unroutable_bookings(pipeline(spark, folder).placed)
+
+
 def route_day_summary(spark, folder):
     return packing.route_day_summary(pipeline(spark, folder).placed)
 

@@ -70,3 +70,29 @@ def manifest_from_inventory(inventory: DataFrame, flights: DataFrame) -> DataFra
     return inventory.filter(F.col("passenger_id") != 0).join(
         flights.select("flight_id", "departure", "origin", "dest"), "flight_id"
     ).select(*MANIFEST_COLUMNS[:-1], F.lit(0).alias("checked_in"))
+
+
+def _confirmed_sql() -> str:
+    from aerobook.operators.cleaning import VALID_BOOKINGS_SQL
+    from aerobook.operators.packing import PLACED_SQL
+    from aerobook.operators.passengers import REGISTER_PASSENGERS_SQL
+    from aerobook.operators.schedule import BUILD_FLIGHTS_SQL
+
+    return f"""
+WITH v AS ({VALID_BOOKINGS_SQL}), p AS ({PLACED_SQL}), f AS ({BUILD_FLIGHTS_SQL}), pax AS ({REGISTER_PASSENGERS_SQL})
+SELECT p.booking_seq, pax.passenger_id, f.flight_id, f.travel_day, p.origin, p.dest, f.departure,
+  v.requested_class, v.booking_time, v.npass, v.party_size, p.queue_pos
+FROM p JOIN v ON v.booking_seq = p.booking_seq
+JOIN pax ON pax.first_name = v.first_name AND pax.last_name = v.last_name AND pax.address = v.address
+  AND pax.age = v.age
+JOIN f ON f.travel_day = p.travel_day AND f.origin = p.origin AND f.dest = p.dest AND f.leg = p.leg
+WHERE p.outcome = 'confirmed'
+"""
+
+
+# Reference SQL (DuckDB) over the pnr_rows view: confirmed parties with passenger and flight.
+CONFIRMED_PARTIES_SQL = _confirmed_sql()
+BUILD_RESERVATIONS_SQL = f"""
+SELECT booking_seq, passenger_id, flight_id, origin, dest, departure, requested_class, booking_time, npass
+FROM ({CONFIRMED_PARTIES_SQL})
+"""

@@ -229,3 +229,62 @@ def unroutable_bookings(placed: DataFrame) -> DataFrame:
     return placed.filter(F.col("outcome").isin(SELF_ROUTE, UNSERVED_DEST)).select(
         "booking_seq", "travel_day", "origin", "dest", "party_size", F.col("outcome").alias("reason")
     )
+
+
+def _allocation_sql() -> str:
+    from aerobook.operators.cleaning import VALID_BOOKINGS_SQL
+
+    return f"""
+WITH RECURSIVE v AS ({VALID_BOOKINGS_SQL}),
+served AS (SELECT DISTINCT origin AS a FROM v),
+q AS (
+  SELECT booking_seq, travel_day, origin, dest, party_size,
+    row_number() OVER (PARTITION BY travel_day, origin, dest ORDER BY booking_time, booking_seq) AS pos,
+    sum(party_size) OVER (PARTITION BY travel_day, origin, dest ORDER BY booking_time, booking_seq
+                          ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS waiting
+  FROM v WHERE origin <> dest AND dest IN (SELECT a FROM served)
+),
+walk(travel_day, origin, dest, pos, leg, free, got_leg, outcome) AS (
+  SELECT DISTINCT travel_day, origin, dest, 0::BIGINT, 0, 300, NULL::INTEGER, NULL::VARCHAR FROM q
+  UNION ALL
+  SELECT w.travel_day, w.origin, w.dest, q.pos,
+    CASE WHEN q.party_size <= w.free OR q.waiting < 150 OR w.leg = 17 THEN w.leg ELSE w.leg + 1 END,
+    CASE WHEN q.party_size <= w.free THEN w.free - q.party_size
+         WHEN q.waiting < 150 OR w.leg = 17 THEN w.free ELSE 300 - q.party_size END,
+    CASE WHEN q.party_size <= w.free THEN w.leg
+         WHEN q.waiting < 150 OR w.leg = 17 THEN NULL ELSE w.leg + 1 END,
+    CASE WHEN q.party_size <= w.free THEN 'confirmed' WHEN q.waiting < 150 THEN 'low_demand'
+         WHEN w.leg = 17 THEN 'no_slot' ELSE 'confirmed' END
+  FROM walk w JOIN q ON q.travel_day = w.travel_day AND q.origin = w.origin AND q.dest = w.dest
+   AND q.pos = w.pos + 1
+)
+SELECT q.booking_seq, q.travel_day, q.origin, q.dest, CAST(q.pos AS INTEGER) AS queue_pos,
+  CAST(q.waiting AS BIGINT) AS waiting, w.got_leg AS leg, w.outcome, q.party_size
+FROM q JOIN walk w ON w.travel_day = q.travel_day AND w.origin = q.origin AND w.dest = q.dest AND w.pos = q.pos
+UNION ALL
+SELECT booking_seq, travel_day, origin, dest, NULL, NULL, NULL,
+  CASE WHEN origin = dest THEN 'self_route' ELSE 'unserved_dest' END, party_size
+FROM v WHERE origin = dest OR dest NOT IN (SELECT a FROM served)
+"""
+
+
+# Reference SQL (DuckDB) over the pnr_rows view: every queue walked one position per step.
+PLACED_SQL = _allocation_sql()
+ALLOCATE_PARTIES_SQL = f"SELECT * EXCLUDE (party_size) FROM ({PLACED_SQL})"
+ROUTE_DEMAND_SQL = f"""
+SELECT travel_day, origin, dest, count(*) AS bookings, sum(party_size) AS passengers
+FROM ({PLACED_SQL}) WHERE queue_pos IS NOT NULL GROUP BY ALL
+"""
+ROUTE_DAY_SUMMARY_SQL = f"""
+SELECT travel_day, origin, dest, count(*) AS bookings, sum(party_size) AS passengers,
+  count(*) FILTER (WHERE outcome = 'confirmed') AS confirmed_parties,
+  coalesce(sum(party_size) FILTER (WHERE outcome = 'confirmed'), 0) AS confirmed_passengers,
+  count(*) FILTER (WHERE outcome = 'low_demand') AS low_demand,
+  count(*) FILTER (WHERE outcome = 'no_slot') AS no_slot,
+  1 + coalesce(max(leg) FILTER (WHERE outcome = 'confirmed'), 0) AS flights
+FROM ({PLACED_SQL}) WHERE queue_pos IS NOT NULL GROUP BY ALL
+"""
+UNROUTABLE_BOOKINGS_SQL = f"""
+SELECT booking_seq, travel_day, origin, dest, party_size, outcome AS reason
+FROM ({PLACED_SQL}) WHERE outcome IN ('self_route', 'unserved_dest')
+"""

@@ -321,3 +321,92 @@ u AS (SELECT origin AS code, 1 AS o, 0 AS d FROM v UNION ALL SELECT dest, 0, 1 F
 SELECT code AS airport_code, sum(o) AS as_origin, sum(d) AS as_dest FROM u
 WHERE code NOT IN (SELECT airport_id FROM al) GROUP BY code
 """
+
+
+def _sold_sql() -> str:
+    from aerobook.operators.inventory import CONFIRMED_PARTIES_SQL
+    from aerobook.operators.packing import PLACED_SQL
+    from aerobook.operators.schedule import BUILD_FLIGHTS_SQL
+
+    # Sold seats of a flight are the travellers of its confirmed parties.
+    return f"""
+c AS ({CONFIRMED_PARTIES_SQL}),
+fl AS ({BUILD_FLIGHTS_SQL}),
+sold AS (SELECT flight_id, sum(party_size) AS seats FROM c GROUP BY flight_id),
+busy AS (SELECT origin, dest FROM ({PLACED_SQL}) WHERE queue_pos IS NOT NULL GROUP BY ALL
+         ORDER BY sum(party_size) DESC, origin, dest LIMIT 1),
+first_days AS (SELECT DISTINCT travel_day FROM fl ORDER BY travel_day LIMIT 2)
+"""
+
+
+_S = _sold_sql()
+SEATS_SOLD_BY_ROUTE_SQL = f"""
+WITH {_S} SELECT origin, dest, sum(party_size) AS seats_sold, count(DISTINCT flight_id) AS flights FROM c GROUP BY ALL
+"""
+ROUTE_OCCUPANCY_SQL = f"""
+WITH {_S} SELECT origin, dest, count(DISTINCT flight_id) AS flights, sum(party_size) AS seats_sold,
+  100.0 * sum(party_size) / (300 * count(DISTINCT flight_id)) AS pct_full FROM c GROUP BY ALL
+"""
+LOAD_FACTOR_BY_FLIGHT_SQL = f"""
+WITH {_S} SELECT fl.flight_id, origin, dest, departure, coalesce(seats, 0) AS seats_sold,
+  coalesce(seats, 0) / 300.0 AS load_factor FROM fl LEFT JOIN sold USING (flight_id)
+"""
+DAILY_SEATS_BY_ORIGIN_SQL = f"""
+WITH {_S} SELECT travel_day, origin, count(*) AS flights, coalesce(sum(seats), 0) AS seats_sold
+FROM fl LEFT JOIN sold USING (flight_id) GROUP BY ALL
+"""
+DEPARTURE_HOUR_PROFILE_SQL = f"""
+WITH {_S} SELECT CAST(hour(departure) AS INTEGER) AS hour, count(*) AS flights, coalesce(sum(seats), 0) AS seats_sold
+FROM fl LEFT JOIN sold USING (flight_id) GROUP BY ALL
+"""
+REMAINING_SEATS_SQL = f"""
+WITH {_S} SELECT fl.flight_id, origin, dest, departure, 300 - coalesce(seats, 0) AS remaining_seats
+FROM fl LEFT JOIN sold USING (flight_id) WHERE coalesce(seats, 0) < 300
+"""
+TOP_ROUTES_SQL = f"""
+WITH {_S}, w AS (SELECT origin, dest, sum(party_size) AS seats_sold FROM c
+  WHERE departure >= (SELECT CAST(min(travel_day) AS TIMESTAMP) FROM fl)
+    AND departure < (SELECT CAST(min(travel_day) AS TIMESTAMP) + INTERVAL 7 DAY FROM fl) GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY seats_sold DESC, origin, dest) AS INTEGER) AS rank, origin, dest, seats_sold
+FROM w ORDER BY seats_sold DESC, origin, dest LIMIT 3
+"""
+WEEKLY_TOP_ROUTES_SQL = f"""
+WITH {_S}, w AS (SELECT CAST(date_trunc('week', departure) AS DATE) AS week_start, origin, dest,
+  sum(party_size) AS seats_sold FROM c GROUP BY ALL)
+SELECT * FROM (SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY seats_sold DESC, origin, dest)
+  AS INTEGER) AS rank, origin, dest, seats_sold FROM w) WHERE rank <= 3
+"""
+FREQUENT_FLYERS_SQL = f"""
+WITH {_S}, r AS (SELECT passenger_id, count(*) AS reservations, sum(party_size) AS seats FROM c GROUP BY ALL),
+pax AS ({__import__('aerobook.operators.passengers', fromlist=['x']).REGISTER_PASSENGERS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY reservations DESC, seats DESC, passenger_id) AS INTEGER) AS rank,
+  passenger_id, first_name, last_name, reservations, seats
+FROM r JOIN pax USING (passenger_id) ORDER BY reservations DESC, seats DESC, passenger_id LIMIT 20
+"""
+FLIGHT_SCHEDULE_SQL = f"""
+WITH {_S}, ends AS (SELECT origin AS code FROM busy UNION SELECT dest FROM busy)
+SELECT origin, dest, departure FROM fl
+WHERE origin IN (SELECT code FROM ends) AND dest IN (SELECT code FROM ends)
+  AND travel_day IN (SELECT travel_day FROM first_days)
+"""
+NEXT_AVAILABLE_FLIGHT_SQL = f"""
+WITH {_S} SELECT fl.flight_id, fl.origin, fl.dest, departure, 300 - coalesce(seats, 0) AS remaining_seats
+FROM fl JOIN busy ON fl.origin = busy.origin AND fl.dest = busy.dest LEFT JOIN sold USING (flight_id)
+WHERE coalesce(seats, 0) < 300 ORDER BY departure, flight_id LIMIT 1
+"""
+OCCUPANCY_BETWEEN_SQL = f"""
+WITH {_S}, ends AS (SELECT origin AS code FROM busy UNION SELECT dest FROM busy)
+SELECT origin, dest, 100.0 * sum(party_size) / (300 * count(DISTINCT flight_id)) AS pct_full FROM c
+WHERE origin IN (SELECT code FROM ends) AND dest IN (SELECT code FROM ends) GROUP BY ALL
+"""
+PARTY_SIZE_OUTCOMES_SQL = f"""
+SELECT party_size, count(*) AS bookings, count(*) FILTER (WHERE outcome = 'confirmed') AS confirmed,
+  count(*) FILTER (WHERE outcome = 'low_demand') AS low_demand, count(*) FILTER (WHERE outcome = 'no_slot') AS no_slot
+FROM ({__import__('aerobook.operators.packing', fromlist=['x']).PLACED_SQL}) WHERE queue_pos IS NOT NULL GROUP BY ALL
+"""
+CANCELLED_DEMAND_BY_ROUTE_SQL = f"""
+SELECT origin, dest, coalesce(sum(party_size) FILTER (WHERE outcome = 'confirmed'), 0) AS carried,
+  coalesce(sum(party_size) FILTER (WHERE outcome IN ('low_demand', 'no_slot')), 0) AS turned_away,
+  turned_away / (carried + turned_away) AS share_turned_away
+FROM ({__import__('aerobook.operators.packing', fromlist=['x']).PLACED_SQL}) WHERE queue_pos IS NOT NULL GROUP BY ALL
+"""

@@ -68,3 +68,27 @@ def build_flights(valid: DataFrame, placed: DataFrame, config: AllocationConfig
     return numbered.select(
         "flight_id", *ROUTE_DAY, F.col("leg").cast("int").alias("leg"), departure_time(config).alias("departure")
     )
+
+
+def _flights_sql() -> str:
+    from aerobook.operators.cleaning import VALID_BOOKINGS_SQL
+    from aerobook.operators.packing import PLACED_SQL
+
+    return f"""
+WITH v AS ({VALID_BOOKINGS_SQL}),
+p AS ({PLACED_SQL}),
+served AS (SELECT DISTINCT origin AS a FROM v),
+days AS (SELECT DISTINCT travel_day FROM v),
+legs AS (
+  SELECT d.travel_day, o.a AS origin, t.a AS dest, 0 AS leg FROM days d, served o, served t WHERE o.a <> t.a
+  UNION
+  SELECT DISTINCT travel_day, origin, dest, leg FROM p WHERE outcome = 'confirmed' AND leg > 0
+)
+SELECT row_number() OVER (ORDER BY travel_day, origin, dest, leg) AS flight_id, travel_day, origin, dest,
+  CAST(leg AS INTEGER) AS leg, CAST(travel_day AS TIMESTAMP) + to_hours(23 - leg) AS departure
+FROM legs
+"""
+
+
+# Reference SQL (DuckDB) over the pnr_rows view.
+BUILD_FLIGHTS_SQL = _flights_sql()

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 
 def oracle_sql() -> dict[str, str]:
-    from aerobook.operators import checkin, cleaning, exports_quality, network, packing, passengers, reports
+    from aerobook.operators import (
+        checkin, cleaning, exports_quality, inventory, network, packing, passengers, reports, schedule,
+    )
     from aerobook.sources import airports, exports, workbook
 
     return {
@@ -46,4 +48,24 @@ def oracle_sql() -> dict[str, str]:
         "carrier_status_share": exports_quality.CARRIER_STATUS_SHARE_SQL,
         "timetable_airport_traffic": exports_quality.TIMETABLE_AIRPORT_TRAFFIC_SQL,
         "timetable_connections": network.TIMETABLE_CONNECTIONS_SQL,
+        "allocate_parties": packing.ALLOCATE_PARTIES_SQL,
+        "route_demand": packing.ROUTE_DEMAND_SQL,
+        "route_day_summary": packing.ROUTE_DAY_SUMMARY_SQL,
+        "unroutable_bookings": packing.UNROUTABLE_BOOKINGS_SQL,
+        "build_flights": schedule.BUILD_FLIGHTS_SQL,
+        "build_reservations": inventory.BUILD_RESERVATIONS_SQL,
+        "seats_sold_by_route": reports.SEATS_SOLD_BY_ROUTE_SQL,
+        "route_occupancy": reports.ROUTE_OCCUPANCY_SQL,
+        "load_factor_by_flight": reports.LOAD_FACTOR_BY_FLIGHT_SQL,
+        "daily_seats_by_origin": reports.DAILY_SEATS_BY_ORIGIN_SQL,
+        "departure_hour_profile": reports.DEPARTURE_HOUR_PROFILE_SQL,
+        "remaining_seats": reports.REMAINING_SEATS_SQL,
+        "top_routes": reports.TOP_ROUTES_SQL,
+        "weekly_top_routes": reports.WEEKLY_TOP_ROUTES_SQL,
+        "frequent_flyers": reports.FREQUENT_FLYERS_SQL,
+        "flight_schedule": reports.FLIGHT_SCHEDULE_SQL,
+        "next_available_flight": reports.NEXT_AVAILABLE_FLIGHT_SQL,
+        "occupancy_between": reports.OCCUPANCY_BETWEEN_SQL,
+        "party_size_outcomes": reports.PARTY_SIZE_OUTCOMES_SQL,
+        "cancelled_demand_by_route": reports.CANCELLED_DEMAND_BY_ROUTE_SQL,
     }

@@ -185,7 +185,7 @@ def place_bookings(valid: DataFrame, config: AllocationConfig | None = None) ->
 
 
 def allocate_parties(placed: DataFrame) -> DataFrame:
-    """Contract view of the packing result: one row per valid booking."""
+    """The packing result in its published columns: one row per valid booking."""
     return placed.select(*ALLOCATION_COLUMNS)
 
 

@@ -8,7 +8,7 @@ them in DuckDB and compare with the Spark result.
 from __future__ import annotations
 
 
-def oracle_sql() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     from aerobook.operators import (
         checkin, cleaning, exports_quality, inventory, network, packing, passengers, reports, schedule,
     )

@@ -9,7 +9,7 @@ import pytest
 
 from aerobook.operators import checkin
 from aerobook.plans import jobs
-from aerobook.plans.oracles import oracle_sql
+from aerobook.plans.sql_texts import reference_sql
 from aerobook.sources.tables import read_table
 
 TABLES = ["pnr_rows", "airport_lines", "checkin_requests", "timetable", "profiles", "tickets"]
@@ -50,9 +50,9 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracle_sql()))
+@pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_query_matches_reference_sql(spark, folder, duck, name):
     got = _spark_query(spark, name, folder)
-    sql = oracle_sql()[name]
+    sql = reference_sql()[name]
     expected = duck.sql(f"SELECT {', '.join(got.columns)} FROM ({sql})").fetchall()
     assert _bag(got.collect()) == _bag(expected)

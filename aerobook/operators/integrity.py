@@ -41,3 +41,29 @@ def built_table_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     ]
     rows = [df.select(F.lit(name).alias("check"), F.col("v").cast("bigint").alias("violations")) for name, df in checks]
     return reduce(DataFrame.unionByName, rows)
+
+
+def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a null in any of ``cols`` (declared required), in one scan."""
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return df.filter(cond)
+
+
+def check_unique(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Key values occurring more than once, with their row count."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+
+
+def check_primary_key(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Key values that are missing or repeated; a null key is reported with its count too."""
+    return check_unique(df, cols).unionByName(
+        check_not_null(df, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+    ).distinct()
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, on: list[str], parent_cols: list[str] | None = None) -> DataFrame:
+    """Child rows whose key matches no parent row."""
+    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols or on, on)]).distinct()
+    return child.join(keys, on, "left_anti")

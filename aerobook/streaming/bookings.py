@@ -53,16 +53,19 @@ def stored_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
 def _ingest_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cleaned = clean_bookings(assemble_booking_rows(batch)).select(*CLEAN_COLUMNS)
+        base = clean_bookings(assemble_booking_rows(batch)).select(*CLEAN_COLUMNS).persist()
+        cleaned = base
+        lo, hi = base.agg(F.min("booking_seq"), F.max("booking_seq")).first()
         seen = []
         for name in ("bookings", "quarantine"):
             prior = _stored(spark, os.path.join(out_dir, name), batch_id)
-            if prior is not None:
-                seen.append(prior.select("booking_seq"))
+            if prior is not None and lo is not None:
+                # Only stored rows inside this batch's booking_seq range can repeat
+                # it; Parquet min/max statistics skip the rest of the table.
+                seen.append(prior.filter(F.col("booking_seq").between(lo, hi)).select("booking_seq"))
         for s in seen:
             cleaned = cleaned.join(s, "booking_seq", "left_anti")
-        cleaned = cleaned.dropDuplicates(["booking_seq"]).withColumn("batch_id", F.lit(batch_id))
-        cleaned = cleaned.persist()
+        cleaned = cleaned.dropDuplicates(["booking_seq"]).withColumn("batch_id", F.lit(batch_id)).persist()
         for name, cond in (("bookings", F.col("status") == "valid"), ("quarantine", F.col("status") != "valid")):
             (
                 cleaned.filter(cond)
@@ -72,6 +75,7 @@ def _ingest_batch(out_dir: str):
                 .parquet(os.path.join(out_dir, name))
             )
         cleaned.unpersist()
+        base.unpersist()
 
     return handle
 

@@ -35,6 +35,7 @@ from aerobook.config import AllocationConfig
 from aerobook.operators.cleaning import ROUTE_DAY
 from aerobook.operators.joins import join_small
 from aerobook.operators.numbering import number_within, seq_block
+from aerobook.sources.sinks import materialize
 
 ALLOCATION_COLUMNS = ["booking_seq", "travel_day", "origin", "dest", "queue_pos", "waiting", "leg", "outcome"]
 
@@ -171,8 +172,10 @@ def pack_queues(queues: DataFrame, config: AllocationConfig) -> DataFrame:
 def place_bookings(valid: DataFrame, config: AllocationConfig | None = None) -> DataFrame:
     """Every valid booking with its routing and packing result (wide form)."""
     config = config or AllocationConfig()
-    routed = route_outcome(valid)
-    queued = booking_queues(routed.filter(F.col("route_status").isNull()).drop("route_status"))
+    # Both tables feed several branches below; materialising them keeps Spark
+    # from recomputing the queue windows once per branch.
+    routed = materialize(route_outcome(valid))
+    queued = materialize(booking_queues(routed.filter(F.col("route_status").isNull()).drop("route_status")))
     packed = pack_queues(queued, config)
     unrouted = routed.filter(F.col("route_status").isNotNull()).select(
         *[c for c in routed.columns if c != "route_status"],

@@ -66,14 +66,17 @@ def choose_cabins(travellers: DataFrame, layout: SeatLayout | None = None) -> Da
 
     for _ in range(len(cabins) - 1):
         df = df.withColumn("_eff", effective())
-        fills = {}
-        for c in cabins:
-            count = F.sum(F.when(F.col("_eff") == c, 1).otherwise(0)).over(running)
-            df = df.withColumn(f"_cnt_{c}", count)
-            df = df.withColumn(
-                f"_new_{c}", F.min(F.when(F.col(f"_cnt_{c}") == caps[c], F.col("_pos"))).over(whole)
-            )
-            fills[c] = F.when(F.col(f"_fill_{c}").isNull(), F.col(f"_new_{c}"))
+        # All running counts share one window, and all fill points another.
+        df = df.withColumns(
+            {f"_cnt_{c}": F.sum(F.when(F.col("_eff") == c, 1).otherwise(0)).over(running) for c in cabins}
+        )
+        df = df.withColumns(
+            {
+                f"_new_{c}": F.min(F.when(F.col(f"_cnt_{c}") == caps[c], F.col("_pos"))).over(whole)
+                for c in cabins
+            }
+        )
+        fills = {c: F.when(F.col(f"_fill_{c}").isNull(), F.col(f"_new_{c}")) for c in cabins}
         earliest = F.least(*fills.values())
         df = df.withColumns(
             {

@@ -54,9 +54,12 @@ def number_within(
     d = d.withColumn("_nlpos", F.row_number().over(local))
     d = d.withColumn("_nlcum", F.sum(weight).over(running))
 
-    # One row per block, numbered across the group in block order.
-    blocks = d.groupBy(*keys).agg(
-        F.max("_nlpos").alias("_nbn"), F.max("_nlcum").alias("_nbw")
+    # One row per block, counted from the input with map-side partial counts
+    # (the window above then runs once), and numbered across the group in block order.
+    blocks = (
+        df.withColumns({n: e for n, e in zip(bnames, block_cols)})
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_nbn"), F.sum(weight).alias("_nbw"))
     )
     across = Window.partitionBy(*group_cols).orderBy(*bnames) if group_cols else Window.orderBy(*bnames)
     across_running = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -24,26 +24,25 @@ RAW_BOOKING_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in BOOKING_FIELDS]
 )
 
-# Cells with their resolved column position, computed row by row on the JVM.
-_POSITIONED_CELLS = """
+# Resolved 1-based column of every cell, in one pass over the row's cells:
+# a cell's ss_index when set, else the previous cell's column plus one.
+_CELL_POSITIONS = """
 aggregate(
   cells,
-  named_struct('p', 0, 'out', cast(array() as array<struct<p:int, v:string>>)),
-  (acc, c) -> named_struct(
-    'p', coalesce(c.ss_index, acc.p + 1),
-    'out', concat(acc.out, array(named_struct('p', coalesce(c.ss_index, acc.p + 1), 'v', c.value)))),
-  acc -> acc.out)
+  cast(array() as array<int>),
+  (acc, c) -> concat(acc, array(coalesce(c.ss_index, if(size(acc) = 0, 0, acc[size(acc) - 1]) + 1))))
 """
 
 
-def positioned_cells(cells_col: str = "cells"):
-    """Array of (p, v): each cell's 1-based column position and its raw value."""
-    return F.expr(_POSITIONED_CELLS.replace("cells", cells_col, 1))
+def cell_positions():
+    """Array of the resolved column position of each cell of ``cells``."""
+    return F.expr(_CELL_POSITIONS)
 
 
-def cell_at(positioned, position: int):
-    """The first cell placed at ``position``, or null when the row has none there."""
-    return F.try_element_at(F.filter(positioned, lambda x: x["p"] == F.lit(position)), F.lit(1))
+def cell_value_at(positions, position: int):
+    """Value of the first cell placed at ``position``; null when no cell is there or it has no data."""
+    idx = F.array_position(positions, position).cast("int")
+    return F.when(idx > 0, F.element_at(F.col("cells"), idx)["value"])
 
 
 def booking_sheet_rows(pnr_rows: DataFrame) -> DataFrame:
@@ -80,11 +79,11 @@ def assemble_booking_rows(pnr_rows: DataFrame, keep_file: bool = False) -> DataF
     A missing position or a cell without data takes the field default; a value
     that is empty after stripping stays empty. Cells past column 10 are ignored.
     """
-    rows = spread_for_parsing(booking_sheet_rows(pnr_rows)).withColumn("_cells", positioned_cells())
+    rows = spread_for_parsing(booking_sheet_rows(pnr_rows)).withColumn("_pos", cell_positions())
     fields = [F.col("row_seq").alias("booking_seq")]
     for i, name in enumerate(BOOKING_FIELDS, start=1):
-        cell = cell_at(F.col("_cells"), i)
-        fields.append(F.coalesce(strip_text(cell["v"]), F.lit(FIELD_DEFAULTS[name])).alias(name))
+        value = cell_value_at(F.col("_pos"), i)
+        fields.append(F.coalesce(strip_text(value), F.lit(FIELD_DEFAULTS[name])).alias(name))
     if keep_file:
         fields.append(F.col("file_name"))
     # inline() of a one-element array is a Generate node: later filters on these
@@ -94,10 +93,10 @@ def assemble_booking_rows(pnr_rows: DataFrame, keep_file: bool = False) -> DataF
 
 def missing_booking_fields(pnr_rows: DataFrame) -> DataFrame:
     """Per workbook file and booking field, rows where the field was missing."""
-    rows = booking_sheet_rows(pnr_rows).withColumn("_cells", positioned_cells())
+    rows = booking_sheet_rows(pnr_rows).withColumn("_pos", cell_positions())
     flags = F.array(
         *[
-            F.when(cell_at(F.col("_cells"), i)["v"].isNull(), F.lit(name))
+            F.when(cell_value_at(F.col("_pos"), i).isNull(), F.lit(name))
             for i, name in enumerate(BOOKING_FIELDS, start=1)
         ]
     )

@@ -187,3 +187,26 @@ def seat_travellers(valid, alloc, flight_ids, passenger_ids):
             pid = passenger_ids[(v["first_name"], v["last_name"], v["address"], v["age"])]
             out[(fid, labels[cabin][used[cabin]])] = (pid, s, m, cabin)
     return out
+
+
+def missing_fields(rows):
+    """{(file_name, field): rows where the field had no cell or a cell without data}."""
+    sheet = [r for r in rows if r["sheet_name"] == "Sheet1"]
+    header = {}
+    for r in sheet:
+        k = (r["table_no"], r["row_no"])
+        if r["file_name"] not in header or k < header[r["file_name"]][0]:
+            header[r["file_name"]] = (k, r["row_seq"])
+    drop = {v[1] for v in header.values()}
+    out = defaultdict(int)
+    for r in sheet:
+        if r["row_seq"] in drop:
+            continue
+        placed, pos = {}, 0
+        for c in r["cells"] or []:
+            pos = c["ss_index"] if c["ss_index"] is not None else pos + 1
+            placed.setdefault(pos, c["value"])
+        for i, name in enumerate(FIELDS, start=1):
+            if placed.get(i) is None:
+                out[(r["file_name"], name)] += 1
+    return dict(out)

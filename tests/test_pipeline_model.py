@@ -74,3 +74,13 @@ def test_seats_match(case):
            for r in p.assignments.collect()}
     assert got == seats
     assert p.manifest.count() == len(seats)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_missing_fields_match(spark, data_dir, name):
+    from aerobook.sources.tables import read_table
+    from aerobook.sources.workbook import missing_booking_fields
+
+    folder = os.path.join(data_dir, name)
+    got = {(r.file_name, r.field): r.missing for r in missing_booking_fields(read_table(spark, folder, "pnr_rows")).collect()}
+    assert got == model.missing_fields(_rows(folder))

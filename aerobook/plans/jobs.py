@@ -138,18 +138,26 @@ def build_manifest(spark, folder):
     return pipeline(spark, folder).manifest
 
 
+_STORED_RUNS: dict[tuple[int, str], str] = {}
+
+
 def reservation_batch_run(spark, folder, out_dir: str | None = None):
     out_dir = out_dir or scratch_dir(spark, "batch")
-    return batch.reservation_batch_run(
+    counts = batch.reservation_batch_run(
         spark, read_table(spark, folder, "airport_lines"), read_table(spark, folder, "pnr_rows"), out_dir
     )
+    _STORED_RUNS[(id(spark), os.path.abspath(folder))] = out_dir
+    return counts
 
 
 def built_table_integrity(spark, folder, out_dir: str | None = None):
-    out_dir = out_dir or scratch_dir(spark, "batch")
-    batch.reservation_batch_run(
-        spark, read_table(spark, folder, "airport_lines"), read_table(spark, folder, "pnr_rows"), out_dir
-    ).collect()
+    """Checks over the stored tables of a batch run; runs one first if this session has none."""
+    key = (id(spark), os.path.abspath(folder))
+    if out_dir is None and key in _STORED_RUNS:
+        out_dir = _STORED_RUNS[key]
+    elif out_dir is None or not os.path.isdir(os.path.join(out_dir, "manifest")):
+        out_dir = out_dir or scratch_dir(spark, "batch")
+        reservation_batch_run(spark, folder, out_dir).collect()
     return integrity.built_table_integrity(batch.stored_tables(spark, out_dir))
 
 

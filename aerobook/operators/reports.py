@@ -56,16 +56,22 @@ def sold_by_flight_cabin(assignments: DataFrame) -> DataFrame:
 
 
 def vacant_seats_by_cabin(flights: DataFrame, assignments: DataFrame, layout: SeatLayout | None = None) -> DataFrame:
-    """Vacant seats per flight and cabin; full cabins have no row."""
+    """Vacant seats per flight and cabin; full cabins have no row.
+
+    Sales are gathered per flight into a small cabin -> sold map, so only one
+    row per flight is shuffled; the cabins are expanded after the join.
+    """
     layout = layout or SeatLayout()
     caps = flights.sparkSession.createDataFrame(
         list(layout.capacities().items()), "cabin string, seats int"
     )
-    grid = flights.select("flight_id").crossJoin(F.broadcast(caps))
-    sold = sold_by_flight_cabin(assignments)
-    out = grid.join(sold, ["flight_id", "cabin"], "left").select(
-        "flight_id", "cabin", (F.col("seats") - F.coalesce("sold", F.lit(0))).cast("bigint").alias("vacant")
+    sold = sold_by_flight_cabin(assignments).groupBy("flight_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("cabin", "sold"))).alias("_sold")
     )
+    per_flight = flights.select("flight_id").join(sold, "flight_id", "left")
+    grid = per_flight.crossJoin(F.broadcast(caps))
+    taken = F.coalesce(F.try_element_at(F.col("_sold"), F.col("cabin")), F.lit(0))
+    out = grid.select("flight_id", "cabin", (F.col("seats") - taken).cast("bigint").alias("vacant"))
     return out.filter(F.col("vacant") > 0)
 
 

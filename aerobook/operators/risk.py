@@ -16,7 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FEATURES = ["party_size", "departure_hour", "weekday", "booking_hour", "passenger_trips", "lead_days"]
+FEATURES = [
+    "party_size", "departure_hour", "weekday", "booking_hour", "passenger_trips", "lead_days",
+    "past_no_show_rate", "past_flights",
+]
 
 
 def reservation_features(reservations: DataFrame, checked: DataFrame) -> DataFrame:
@@ -47,8 +50,27 @@ def no_show_risk_model(reservations: DataFrame, checked: DataFrame, train_share:
     days = data.select(F.to_date("departure").alias("d")).distinct()
     cut = days.agg(F.percentile_approx("d", train_share).alias("cut"))
     data = data.crossJoin(F.broadcast(cut))
-    train = data.filter(F.to_date("departure") < F.col("cut"))
-    test = data.filter(F.to_date("departure") >= F.col("cut"))
+    is_train = F.to_date("departure") < F.col("cut")
+    # The passenger's own record on earlier flights: no-shows and flights of the
+    # training period, leaving the row's own outcome out of its training feature.
+    history = data.filter(is_train).groupBy("passenger_id").agg(
+        F.sum("label").alias("_ns"), F.count(F.lit(1)).alias("_nf")
+    )
+    data = data.join(history, "passenger_id", "left").withColumns(
+        {
+            "_ns": F.coalesce("_ns", F.lit(0.0)) - F.when(is_train, F.col("label")).otherwise(0.0),
+            "_nf": F.coalesce("_nf", F.lit(0)) - F.when(is_train, 1).otherwise(0),
+        }
+    )
+    base_rate = data.filter(is_train).agg(F.avg("label").alias("_p"))
+    data = data.crossJoin(F.broadcast(base_rate)).withColumns(
+        {
+            "past_no_show_rate": (F.col("_ns") + F.lit(2.0) * F.col("_p")) / (F.col("_nf") + F.lit(2.0)),
+            "past_flights": F.col("_nf").cast("double"),
+        }
+    )
+    train = data.filter(is_train)
+    test = data.filter(~is_train)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="requested_class", outputCol="class_ix", handleInvalid="keep"),

@@ -81,3 +81,21 @@ class BookingPipeline:
     @cached_property
     def manifest(self) -> DataFrame:
         return inventory.build_manifest(self.assignments, self.flights)
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the pipeline's tables as temporary views for ``spark.sql``; returns their names."""
+        tables = {
+            "raw_bookings": self.raw,
+            "bookings": self.clean,
+            "allocation": self.allocation,
+            "passengers": self.passengers,
+            "seats": self.seat_map,
+            "flights": self.flights,
+            "reservations": self.reservations,
+            "seat_assignments": self.assignments,
+            "seat_inventory": self.inventory,
+            "manifest": self.manifest,
+        }
+        for name, df in tables.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in tables]

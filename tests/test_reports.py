@@ -202,3 +202,12 @@ def test_check_in_hand_case(spark):
         [(1, 100), (1, 100), (2, 100), (3, 999), (4, None)], "request_id bigint, booking_seq bigint")
     got = {(r.seat_number, r.checked_in) for r in checkin.check_in_batch(manifest, reservations, requests).collect()}
     assert got == {("1A", 1), ("1D", 1), ("1G", 1), ("1K", 0)}
+
+
+def test_tables_queryable_with_sql(spark, built):
+    p, con, folder = built
+    names = p.register_views(prefix="t_")
+    assert "t_manifest" in names
+    got = spark.sql("SELECT origin, dest, count(*) AS n FROM t_manifest GROUP BY origin, dest").collect()
+    exp = con.sql("SELECT origin, dest, count(*) FROM manifest GROUP BY ALL").fetchall()
+    assert _bag(got) == _bag(exp)

@@ -79,3 +79,30 @@ def test_airport_list_text(spark):
     lines = read_airport_lines(spark, path)
     assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, 8))
     assert sorted(r.airport_id for r in load_airport_list(lines).collect()) == ["AAA", "BBB", "CCC", "ccc"]
+
+
+PREFIXED = """<?xml version="1.0"?>
+<ss:Workbook xmlns:ss="urn:schemas-microsoft-com:office:spreadsheet">
+ <ss:Worksheet ss:Name="Sheet1">
+  <ss:Table>
+   <ss:Row><ss:Cell><ss:Data ss:Type="String">firstName</ss:Data></ss:Cell></ss:Row>
+   <ss:Row>
+    <ss:Cell><ss:Data ss:Type="String">Cy</ss:Data></ss:Cell>
+    <ss:Cell ss:Index="5"><ss:Data ss:Type="String">AAA</ss:Data></ss:Cell>
+    <ss:Cell><ss:Data ss:Type="String">BBB</ss:Data></ss:Cell>
+   </ss:Row>
+  </ss:Table>
+ </ss:Worksheet>
+</ss:Workbook>
+"""
+
+
+def test_prefixed_workbook(spark):
+    folder = tempfile.mkdtemp(prefix="aerobook-xml-ss-")
+    with open(os.path.join(folder, "book2.xml"), "w") as f:
+        f.write(PREFIXED)
+    rows = read_workbook_rows(spark, folder, prefixed=True)
+    raw = assemble_booking_rows(rows).collect()
+    assert len(raw) == 1
+    r = raw[0]
+    assert (r.first_name, r.last_name, r.origin, r.dest, r.npass) == ("Cy", "AAAAA", "AAA", "BBB", "-1")

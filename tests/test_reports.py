@@ -11,6 +11,7 @@ import tempfile
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from aerobook.operators import checkin, passengers, reports
@@ -211,3 +212,21 @@ def test_tables_queryable_with_sql(spark, built):
     got = spark.sql("SELECT origin, dest, count(*) AS n FROM t_manifest GROUP BY origin, dest").collect()
     exp = con.sql("SELECT origin, dest, count(*) FROM manifest GROUP BY ALL").fetchall()
     assert _bag(got) == _bag(exp)
+
+
+def test_late_arrival_hand_case(spark):
+    t = dt.datetime
+    # Made-up requests: (id, booking, requested_at, received_at).
+    rows = [
+        (1, 10, t(2026, 4, 1, 12, 0), t(2026, 4, 1, 12, 0)),
+        (2, 11, t(2026, 4, 1, 9, 0), t(2026, 4, 1, 12, 0)),    # same arrival as 1: not compared with it
+        (3, 12, t(2026, 4, 1, 9, 59), t(2026, 4, 1, 12, 1)),   # 2 h 1 min behind request 1: late
+        (3, 12, t(2026, 4, 1, 9, 59), t(2026, 4, 1, 12, 1)),   # the same message again
+        (4, 13, t(2026, 4, 1, 10, 0), t(2026, 4, 1, 12, 2)),   # exactly 2 h behind: not late
+        (5, 14, t(2026, 4, 1, 15, 0), t(2026, 4, 1, 15, 30)),
+        (6, 15, t(2026, 4, 1, 12, 30), t(2026, 4, 1, 16, 0)),  # 2 h 30 min behind request 5: late
+    ]
+    reqs = spark.createDataFrame(rows, "request_id bigint, booking_seq bigint, requested_at timestamp_ntz, "
+                                       "received_at timestamp_ntz").withColumn("channel", F.lit("web"))
+    got = {(r.request_id, r.lateness_minutes) for r in checkin.late_arrival_quarantine(reqs).collect()}
+    assert got == {(3, 121), (6, 150)}

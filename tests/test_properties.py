@@ -81,3 +81,52 @@ def test_repartitioned_input_gives_the_same_tables(spark, data_dir):
     for name in ["allocation", "passengers", "flights", "reservations", "assignments"]:
         x, y = getattr(a, name), getattr(b, name)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
+
+
+_WS = ["", " ", "\t", " ", "\r\n", "　"]
+_VALUES = ["Ana", "AAA", "BBB", "2026-04-02", "2026-02-30", "first", "Economy", "7:5:3", "99:99:99",
+           "12", "-3", "x", "2.0", "300", "", None]
+
+
+@st.composite
+def workbook_rows(draw):
+    rows, seq = [], 0
+    for f in range(draw(st.integers(1, 3))):
+        for table in range(1, draw(st.integers(1, 2)) + 1):
+            for row in range(1, draw(st.integers(1, 6)) + 1):
+                cells, pos = [], 0
+                for _ in range(draw(st.integers(0, 12))):
+                    jump = draw(st.sampled_from([None, None, 1, 2, 3]))
+                    idx = None if jump is None else pos + jump
+                    pos = idx if idx is not None else pos + 1
+                    value = draw(st.sampled_from(_VALUES))
+                    if value is not None:
+                        value = draw(st.sampled_from(_WS)) + value + draw(st.sampled_from(_WS))
+                    cells.append({"ss_index": idx, "data_type": "String", "value": value})
+                seq += draw(st.integers(1, 3))
+                sheet = draw(st.sampled_from(["Sheet1", "Sheet1", "Sheet1", "Cover", "sheet1"]))
+                rows.append({"row_seq": seq, "file_name": f"f{f}.xml", "sheet_name": sheet,
+                             "table_no": table, "row_no": row, "cells": cells})
+    return rows
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(workbook_rows())
+def test_assembly_and_cleaning_match_model_on_generated_rows(spark, rows):
+    from aerobook.operators.cleaning import clean_bookings
+    from aerobook.sources.workbook import assemble_booking_rows
+
+    schema = ("row_seq bigint, file_name string, sheet_name string, table_no int, row_no int, "
+              "cells array<struct<ss_index:int, data_type:string, value:string>>")
+    df = spark.createDataFrame(
+        [(r["row_seq"], r["file_name"], r["sheet_name"], r["table_no"], r["row_no"],
+          [(c["ss_index"], c["data_type"], c["value"]) for c in r["cells"]]) for r in rows], schema)
+    raw = assemble_booking_rows(df)
+    got = {r.booking_seq: r.asDict() for r in raw.collect()}
+    exp = model.assemble(rows)
+    assert set(got) == set(exp)
+    for seq, v in exp.items():
+        assert all(got[seq][f] == v[f] for f in model.FIELDS), seq
+    cleaned = {r.booking_seq: r.asDict() for r in clean_bookings(raw).collect()}
+    for seq, v in model.clean(exp).items():
+        assert cleaned[seq]["status"] == v["status"] and cleaned[seq]["booking_time"] == v["booking_time"]

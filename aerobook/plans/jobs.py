@@ -32,7 +32,7 @@ from aerobook.plans import batch
 from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
 from aerobook.sources import exports
-from aerobook.sources.airports import load_airport_list
+from aerobook.sources import airports as airport_list
 from aerobook.sources.tables import read_table
 from aerobook.sources.workbook import RAW_BOOKING_SCHEMA, missing_booking_fields
 
@@ -82,12 +82,12 @@ def travel_dates(spark, folder):
     return packing.travel_dates(pipeline(spark, folder).valid)
 
 
-def load_airport_list_job(spark, folder):
-    return load_airport_list(read_table(spark, folder, "airport_lines"))
+def load_airport_list(spark, folder):
+    return airport_list.load_airport_list(read_table(spark, folder, "airport_lines"))
 
 
 def unlisted_airports(spark, folder):
-    airports = load_airport_list(read_table(spark, folder, "airport_lines"))
+    airports = airport_list.load_airport_list(read_table(spark, folder, "airport_lines"))
     return reports.unlisted_airports(pipeline(spark, folder).valid, airports)
 
 

@@ -30,8 +30,6 @@ def _bag(rows):
 
 
 def _spark_query(spark, name, folder):
-    if name == "load_airport_list":
-        return jobs.load_airport_list_job(spark, folder)
     if name == "checkin_hourly_stream":
         return checkin.checkin_hourly_counts(read_table(spark, folder, "checkin_requests"))
     return getattr(jobs, name)(spark, folder)

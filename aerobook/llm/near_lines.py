@@ -75,9 +75,12 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     spark = docs.sparkSession
     scratch, parts = Scratch(spark, "near-lines"), shuffle_partitions(spark)
-    scan = scratch.store(scan_lines(docs, parts), "scan")
-    candidates = components(bucket_links(scan.where("part is not null").select("part", "keys", "ids", "sketches"), agreement_limits(threshold, 1e-4, 1)), scratch, "candidates")
-    lines = scan.where("part is null").select("doc_id", F.posexplode("line_ids").alias("pos", "line_id")).where("line_id <> 0")
+    scan = scan_lines(docs, parts).withColumn("banded", F.col("part").isNotNull())
+    banded, by_text = scratch.store_apart(scan, "scan", "banded")
+    stars = scratch.store(bucket_links(banded.select("part", "keys", "ids", "sketches"), agreement_limits(threshold, 1e-4, 1)), "stars")
+    scratch.drop("scan/banded=true")
+    candidates = components(stars, scratch, "candidates")
+    lines = by_text.select("doc_id", F.posexplode("line_ids").alias("pos", "line_id")).where("line_id <> 0")
     firsts = scratch.store(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")), "firsts")
 
     wanted = candidates.join(firsts, F.col("node") == F.col("line_id")).select("root", "node", "first.doc_id", "first.pos")

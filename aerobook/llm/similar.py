@@ -24,7 +24,7 @@ from .storage import Scratch, shuffle_partitions
 
 BLOBS = "part int, keys binary, ids binary, sketches binary"
 LINKS = "node long, root long"
-BLOCK_ROWS = 512
+BLOCK_ROWS, UNITS_ROWS, SMALL_UNIT = 512, 256, 8
 UNIT = ["root", "low", "high"]
 
 
@@ -169,24 +169,47 @@ def blocks(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     )
 
 
-def for_each_unit(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of every (root, low, high), many small units to a task."""
+def for_whole_units(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``function`` to frames of whole (root, low, high) units: a large unit alone, small ones together."""
 
     def run(frames):
         rest = None
         for frame in frames:
             frame = frame if rest is None else pd.concat((rest, frame), ignore_index=True)
-            key = frame[UNIT].to_numpy()
-            cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
-            for start, end in zip([0, *cuts[:-1]], cuts):
-                yield function(frame.iloc[start:end])
-            rest = frame.iloc[cuts[-1] :] if len(cuts) else frame
+            start = before = 0
+            for end in unit_ends(frame)[:-1]:
+                large = end - before > SMALL_UNIT
+                if large and before > start:
+                    yield function(frame.iloc[start:before])
+                    start = before
+                if large or end - start >= UNITS_ROWS:
+                    yield function(frame.iloc[start:end])
+                    start = end
+                before = end
+            rest = frame.iloc[start:]
         if rest is not None and len(rest):
-            yield function(rest)
+            last = unit_ends(rest)[-2:-1]
+            for a, b in zip([0, *last], [*last, len(rest)]):
+                yield function(rest.iloc[a:b])
 
     return rows.repartition(shuffle_partitions(rows.sparkSession), *UNIT).sortWithinPartitions(*UNIT).mapInPandas(run, schema)
 
 
+def unit_ends(frame: pd.DataFrame) -> np.ndarray:
+    key = frame[UNIT].to_numpy()
+    return np.append(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1, len(key))
+
+
+def for_each_unit(rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of every (root, low, high), many units to a task."""
+
+    def one_by_one(frame: pd.DataFrame) -> pd.DataFrame:
+        ends = unit_ends(frame)
+        return pd.concat([function(frame.iloc[a:b]) for a, b in zip([0, *ends[:-1]], ends)], ignore_index=True)
+
+    return for_whole_units(rows, one_by_one, schema)
+
+
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections of arrays of distinct values, as a matrix."""
     n = len(sets)
@@ -212,9 +235,23 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
     return out + found
 
 
-def compare_blocks(
-    members: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndarray]], threshold: float, prune: Callable | None = None
-) -> DataFrame:
+def pairs_in_common(sets: list[np.ndarray], unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, later row, size of their intersection) for the rows of one unit that share a value."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    value = mix(np.concatenate(sets) + mix(unit[row].astype(np.uint64), 9)) if len(sets) else np.empty(0, np.uint64)
+    order = np.argsort(value, kind="stable")
+    value, row, left, pairs = value[order], row[order], np.arange(len(row)), [np.empty(0, np.int64)]
+    for step in range(1, len(row)):
+        left = left[left + step < len(row)]
+        left = left[value[left] == value[left + step]]
+        if not len(left):
+            break
+        pairs.append(row[left] * len(sets) + row[left + step])
+    pair, shared = np.unique(np.concatenate(pairs), return_counts=True)
+    return pair // max(1, len(sets)), pair % max(1, len(sets)), shared
+
+
+def compare_blocks(members: DataFrame, sets_of: Callable[[pd.DataFrame], list[np.ndarray]], threshold: float) -> DataFrame:
     """Exact links within each group: per node (and block) the weight linked to it, and a star root.
 
     ``members`` has root, node, weight and what ``sets_of`` needs to give each
@@ -223,22 +260,25 @@ def compare_blocks(
     smallest node reachable by links inside the block pair.
     """
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", ignore_index=True)
-        sets = sets_of(group)
-        shared = intersections(sets)
-        size = np.diag(shared)
-        close = shared >= threshold * (size[:, None] + size[None, :] - shared) - 1e-9
-        if prune is not None:
-            close &= prune(group)
-        np.fill_diagonal(close, False)
-        close &= (size[:, None] > 0) & (size[None, :] > 0)
-        block = group["block"].to_numpy()
-        if len(group) and group["low"].iat[0] != group["high"].iat[0]:
-            close &= block[:, None] != block[None, :]
-        parent = np.arange(len(group))
-        unite(parent, *np.nonzero(close))
-        node = group["node"].to_numpy()
-        return pd.DataFrame({"node": node, "linked": (close @ group["weight"].to_numpy()).astype(np.int64), "star": node[find(parent, np.arange(len(node)))]})
-
-    return for_each_unit(blocks(members), compare, "node long, linked long, star long")
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values([*UNIT, "node"], ignore_index=True)
+        ends = unit_ends(frame)
+        unit = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        sets = sets_of(frame)
+        if len(ends) == 1:
+            shared = intersections(sets)
+            a, b = np.nonzero(np.triu(shared, 1))
+            common = shared[a, b]
+        else:
+            a, b, common = pairs_in_common(sets, unit)
+        size = np.array([len(s) for s in sets])
+        close = common >= threshold * (size[a] + size[b] - common) - 1e-9
+        block = frame["block"].to_numpy()
+        close &= (block[a] != block[b]) | (frame["low"] == frame["high"]).to_numpy()[a]
+        a, b = a[close], b[close]
+        node, weight, parent = frame["node"].to_numpy(), frame["weight"].to_numpy(), np.arange(len(frame))
+        unite(parent, a, b)
+        linked = np.bincount(a, weight[b], minlength=len(node)) + np.bincount(b, weight[a], minlength=len(node))
+        return pd.DataFrame({"node": node, "linked": linked.astype(np.int64), "star": node[find(parent, np.arange(len(node)))]})
+
+    return for_whole_units(blocks(members), compare, "node long, linked long, star long")

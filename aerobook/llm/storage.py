@@ -30,6 +30,18 @@ class Scratch:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def store_apart(self, df: DataFrame, name: str, flag: str) -> tuple[DataFrame, DataFrame]:
+        """Write ``df`` in one pass as two tables, which can be dropped one by one: rows where ``flag`` is true, and the others."""
+        df.write.partitionBy(flag).parquet(f"{self.folder}/{name}")
+        kinds = [f"{name}/{flag}={kind}" for kind in ("true", "false")]
+        self.written.update(kinds)
+        schema = df.drop(flag).schema
+        exists = lambda path: path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        paths = [f"{self.folder}/{kind}" for kind in kinds]
+        return tuple(
+            self.spark.read.schema(schema).parquet(p) if exists(self.spark._jvm.org.apache.hadoop.fs.Path(p)) else self.spark.createDataFrame([], schema) for p in paths
+        )
+
     def drop(self, *names: str) -> None:
         """Delete tables of this run that nothing reads any more."""
         for name in set(names) & self.written:

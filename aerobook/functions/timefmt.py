@@ -23,3 +23,17 @@ def parse_day_first_timestamp(col: Column | str) -> Column:
         c.rlike(_DAY_FIRST),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
     )
+
+
+def micros(column: str) -> Column:
+    """Microseconds from 1970 to a zone-free time, the same in every session time zone."""
+    gap = f"({column} - TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return F.expr(
+        f"(extract(DAY FROM {gap}) * 86400L + extract(HOUR FROM {gap}) * 3600L + extract(MINUTE FROM {gap}) * 60L) * 1000000L"
+        f" + CAST(extract(SECOND FROM {gap}) * 1000000 AS BIGINT)"
+    )
+
+
+def hour_start(column: str) -> Column:
+    """The full hour a zone-free time falls in."""
+    return F.expr(f"make_timestamp_ntz(year({column}), month({column}), day({column}), hour({column}), 0, 0)")

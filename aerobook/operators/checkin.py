@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerobook.functions.timefmt import hour_start, micros
 from aerobook.operators.inventory import MANIFEST_COLUMNS
 
 LATE_AFTER_MINUTES = 120
@@ -74,12 +75,8 @@ def unmatched_checkin_requests(requests: DataFrame, clean: DataFrame, reservatio
     return with_status.select("request_id", "booking_seq", reason.alias("reason"))
 
 
-def _micros(col: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
-
-
 def _minutes_between(earlier: str, later: str) -> Column:
-    return F.floor((_micros(later) - _micros(earlier)) / F.lit(60_000_000)).cast("bigint")
+    return F.floor((micros(later) - micros(earlier)) / F.lit(60_000_000)).cast("bigint")
 
 
 def late_checkin_requests(requests: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -103,7 +100,7 @@ def late_arrival_quarantine(requests: DataFrame, late_after_minutes: int = LATE_
     never funnelled through one task.
     """
     reqs = distinct_requests(requests).withColumns(
-        {"_rmic": _micros("received_at"), "_qmic": _micros("requested_at")}
+        {"_rmic": micros("received_at"), "_qmic": micros("requested_at")}
     )
     hour = F.floor(F.col("_rmic") / F.lit(3_600_000_000))
     reqs = reqs.withColumn("_blk", hour)
@@ -145,8 +142,7 @@ def checkin_by_channel(requests: DataFrame) -> DataFrame:
 def checkin_hourly_counts(log: DataFrame) -> DataFrame:
     """Distinct requests and bookings per hour of requested_at."""
     reqs = distinct_requests(log)
-    start = F.date_trunc("hour", F.col("requested_at")).cast("timestamp_ntz")
-    return reqs.groupBy(start.alias("window_start")).agg(
+    return reqs.groupBy(hour_start("requested_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("booking_seq").alias("bookings")
     )
 

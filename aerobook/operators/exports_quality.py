@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerobook.operators.checkin import _micros
+from aerobook.functions.timefmt import micros
 
 
 def timetable_anomalies(tt: DataFrame) -> DataFrame:
     dep, arr, dur = F.col("departure"), F.col("arrival"), F.col("duration_hours")
-    gap = _micros("arrival") - _micros("departure")
+    gap = micros("arrival") - micros("departure")
     issues = F.array(
         F.when(dep.isNull() | arr.isNull(), F.lit("missing_time")),
         F.when(arr < dep, F.lit("arrival_before_departure")),
@@ -102,7 +102,7 @@ def gate_conflicts(tickets: DataFrame, window_minutes: int = 45) -> DataFrame:
     width = window_minutes * 60_000_000
     slots = (
         tickets.filter(F.col("gate").isNotNull() & F.col("departure").isNotNull())
-        .select("flight_code", "gate", "origin", _micros("departure").alias("t"))
+        .select("flight_code", "gate", "origin", micros("departure").alias("t"))
         .distinct()
         .withColumn("b", F.floor(F.col("t") / F.lit(width)))
     )
@@ -124,7 +124,7 @@ def ticket_timetable_mismatch(tickets: DataFrame, timetable: DataFrame) -> DataF
         "flight_code", F.col("departure").alias("timetable_departure")
     )
     joined = t.join(tt, "flight_code").filter(F.col("departure") != F.col("timetable_departure"))
-    minutes = ((_micros("departure") - _micros("timetable_departure")) / F.lit(60_000_000)).cast("bigint")
+    minutes = ((micros("departure") - micros("timetable_departure")) / F.lit(60_000_000)).cast("bigint")
     return joined.select(
         "flight_code", "ticket_no", "seat_no", F.col("departure").alias("ticket_departure"),
         "timetable_departure", minutes.alias("minutes_off"),

@@ -8,12 +8,12 @@ and its result is materialised before the next round so lineage stays short.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerobook.operators.checkin import _micros
-from aerobook.operators.joins import BROADCAST_ROW_LIMIT
+from aerobook.functions.timefmt import micros
 from aerobook.sources.sinks import materialize
 
 MINUTE = 60_000_000
@@ -34,7 +34,7 @@ def timetable_connections(tt: DataFrame, min_minutes: int = 60, max_minutes: int
     """
     hour = 60 * MINUTE
     f = usable_timetable(tt).select(
-        "flight_code", "origin", "dest", _micros("departure").alias("dep"), _micros("arrival").alias("arr")
+        "flight_code", "origin", "dest", micros("departure").alias("dep"), micros("arrival").alias("arr")
     )
     lo, hi = min_minutes * MINUTE, max_minutes * MINUTE
     first = f.select(
@@ -57,8 +57,7 @@ def timetable_connections(tt: DataFrame, min_minutes: int = 60, max_minutes: int
     )
 
 
-def earliest_arrival_paths(tt: DataFrame, origin: str, start, connection_minutes: int = 60,
-                           max_rounds: int = 10_000) -> DataFrame:
+def earliest_arrival_paths(tt: DataFrame, origin: str, start, connection_minutes: int = 60) -> DataFrame:
     """Earliest arrival at every airport reachable from ``origin`` leaving at or after ``start``.
 
     Round k keeps, per airport, the earliest arrival using at most k flights;
@@ -69,18 +68,14 @@ def earliest_arrival_paths(tt: DataFrame, origin: str, start, connection_minutes
         start = dt.datetime.fromisoformat(start)
     spark = tt.sparkSession
     flights = usable_timetable(tt).filter(F.col("arrival") >= F.col("departure")).select(
-        "origin", "dest", _micros("departure").alias("dep"), _micros("arrival").alias("arr")
+        "origin", "dest", micros("departure").alias("dep"), micros("arrival").alias("arr")
     )
     flights = materialize(flights)
     conn = connection_minutes * MINUTE
-    t0 = spark.range(1).select(
-        F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
-               f"TIMESTAMP_NTZ'{start.isoformat(sep=' ')}')").alias("t0")
-    ).first()["t0"]
+    t0 = spark.range(1).select(micros(f"TIMESTAMP_NTZ'{start.isoformat(sep=' ')}'").alias("t0")).first()["t0"]
     best = spark.createDataFrame([(origin, t0 - conn, 0)], "airport string, ea long, legs int")
-    for k in range(1, max_rounds + 1):
-        frontier = F.broadcast(best) if best.count() <= BROADCAST_ROW_LIMIT else best
-        reached = flights.join(frontier.withColumnRenamed("airport", "origin"), "origin").filter(
+    for k in itertools.count(1):
+        reached = flights.join(best.withColumnRenamed("airport", "origin"), "origin").filter(
             F.col("dep") >= F.col("ea") + F.lit(conn)
         )
         step = reached.groupBy(F.col("dest").alias("airport")).agg(F.min("arr").alias("new_ea"))
@@ -100,25 +95,23 @@ def earliest_arrival_paths(tt: DataFrame, origin: str, start, connection_minutes
     return out.select("airport", arrival.alias("earliest_arrival"), "legs")
 
 
-def route_network_hops(reservations: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def route_network_hops(reservations: DataFrame) -> DataFrame:
     """Fewest flights between every ordered pair of airports over routes that carried passengers."""
     edges = materialize(reservations.select("origin", "dest").distinct())
     paths = edges.filter(F.col("origin") != F.col("dest")).select(
         F.col("origin").alias("from_airport"), F.col("dest").alias("to_airport"), F.lit(1).alias("hops")
     )
-    paths = materialize(paths)
-    frontier = paths
-    for k in range(2, max_rounds + 1):
+    frontier = paths = materialize(paths)
+    for k in itertools.count(2):
         nxt = frontier.join(
             edges.withColumnRenamed("origin", "to_airport"), "to_airport"
         ).select("from_airport", F.col("dest").alias("to_airport"), F.lit(k).alias("hops"))
         nxt = nxt.filter(F.col("from_airport") != F.col("to_airport")).distinct()
         nxt = materialize(nxt.join(paths, ["from_airport", "to_airport"], "left_anti"))
-        if nxt.count() == 0:
-            break
-        paths = materialize(paths.unionByName(nxt))
+        if nxt.isEmpty():
+            return paths
+        paths = paths.unionByName(nxt)
         frontier = nxt
-    return paths
 
 
 def _timetable_sql() -> str:

@@ -33,7 +33,6 @@ from pyspark.sql import types as T
 
 from aerobook.config import AllocationConfig
 from aerobook.operators.cleaning import ROUTE_DAY
-from aerobook.operators.joins import join_small
 from aerobook.operators.numbering import number_within, seq_block
 from aerobook.sources.sinks import materialize
 
@@ -61,7 +60,7 @@ def route_outcome(valid: DataFrame) -> DataFrame:
     served = served_airports(valid).select(
         F.col("airport_id").alias("dest"), F.lit(True).alias("_served")
     )
-    routed = join_small(valid, served, "dest", "left")
+    routed = valid.join(served, "dest", "left")
     status = F.when(F.col("origin") == F.col("dest"), SELF_ROUTE).when(
         F.col("_served").isNull(), UNSERVED_DEST
     )

@@ -37,8 +37,8 @@ def _departing_between(manifest: DataFrame, start: dt.date, days: int) -> DataFr
     lo = dt.datetime.combine(start, dt.time())
     hi = lo + dt.timedelta(days=days)
     return manifest.filter(
-        (F.col("departure") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("departure") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("departure") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+        & (F.col("departure") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
 
 
@@ -124,7 +124,7 @@ def seats_sold_by_route(manifest: DataFrame) -> DataFrame:
 
 def weekly_top_routes(manifest: DataFrame, k: int = 3) -> DataFrame:
     """Per Monday-starting week of departure, the k routes with most seats sold."""
-    week = F.date_trunc("week", F.col("departure")).cast("date")
+    week = F.date_trunc("week", F.to_date("departure")).cast("date")
     counts = manifest.groupBy(week.alias("week_start"), *ROUTE).agg(F.count(F.lit(1)).alias("seats_sold"))
     rank = F.row_number().over(
         Window.partitionBy("week_start").orderBy(F.desc("seats_sold"), "origin", "dest")

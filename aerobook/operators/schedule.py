@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 
 from aerobook.config import AllocationConfig
 from aerobook.operators.cleaning import ROUTE_DAY
-from aerobook.operators.joins import BROADCAST_ROW_LIMIT, measured
 from aerobook.operators.numbering import number_within
 from aerobook.operators.packing import CONFIRMED, served_airports, travel_dates
+from aerobook.sources.sinks import materialize
 
 FLIGHT_COLUMNS = ["flight_id", "travel_day", "origin", "dest", "leg", "departure"]
 
 
-def _small(df: DataFrame) -> DataFrame:
-    df, rows = measured(df)
-    return F.broadcast(df) if rows <= BROADCAST_ROW_LIMIT else df
-
-
 def departure_time(config: AllocationConfig | None = None):
     """Departure of a leg: its travel day at hour ``first_departure_hour - leg``."""
     config = config or AllocationConfig()
@@ -41,12 +36,12 @@ def departure_time(config: AllocationConfig | None = None):
 
 def flight_legs(valid: DataFrame, placed: DataFrame) -> DataFrame:
     """(travel_day, origin, dest, leg) of every flight, before numbering."""
-    served = _small(served_airports(valid))
+    served = materialize(served_airports(valid))
     pairs = (
         served.select(F.col("airport_id").alias("origin"))
         .join(served.select(F.col("airport_id").alias("dest")), F.col("origin") != F.col("dest"))
     )
-    base = _small(travel_dates(valid)).crossJoin(_small(pairs)).withColumn("leg", F.lit(0))
+    base = materialize(travel_dates(valid)).crossJoin(materialize(pairs)).withColumn("leg", F.lit(0))
     extra = (
         placed.filter((F.col("outcome") == CONFIRMED) & (F.col("leg") > 0))
         .select(*ROUTE_DAY, "leg")

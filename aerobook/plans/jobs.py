@@ -33,14 +33,14 @@ from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
 from aerobook.sources import exports
 from aerobook.sources import airports as airport_list
-from aerobook.sources.tables import read_table
+from aerobook.sources.tables import path_exists, read_table, table_path, table_version
 from aerobook.sources.workbook import RAW_BOOKING_SCHEMA, missing_booking_fields
 
-_PIPELINES: dict[tuple[int, str], BookingPipeline] = {}
+_PIPELINES: dict[tuple, BookingPipeline] = {}
 
 
 def pipeline(spark: SparkSession, folder: str) -> BookingPipeline:
-    key = (id(spark), os.path.abspath(folder))
+    key = (spark.sparkContext.applicationId, folder, table_version(spark, table_path(folder, "pnr_rows")))
     if key not in _PIPELINES:
         _PIPELINES[key] = BookingPipeline.from_folder(spark, folder)
     return _PIPELINES[key]
@@ -155,7 +155,7 @@ def built_table_integrity(spark, folder, out_dir: str | None = None):
     key = (id(spark), os.path.abspath(folder))
     if out_dir is None and key in _STORED_RUNS:
         out_dir = _STORED_RUNS[key]
-    elif out_dir is None or not os.path.isdir(os.path.join(out_dir, "manifest")):
+    elif out_dir is None or not path_exists(spark, os.path.join(out_dir, "manifest")):
         out_dir = out_dir or scratch_dir(spark, "batch")
         reservation_batch_run(spark, folder, out_dir).collect()
     return integrity.built_table_integrity(batch.stored_tables(spark, out_dir))
@@ -466,4 +466,4 @@ def approx_frequent_identities(spark, folder):
 
 
 def route_demand_forecast(spark, folder):
-    return estimates.route_demand_forecast(route_demand(spark, folder))
+    return estimates.route_demand_forecast(route_demand(spark, folder), travel_dates(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -16,14 +18,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder configured (shared storage on a cluster), the rows
-    are written there, so a lost executor never forces a recomputation from the
-    raw input. Without one, the rows are persisted in memory and on disk.
+    are written there as Parquet, so a lost executor never forces a recomputation
+    from the raw input and later readers load only the columns they use. Without
+    one, the rows are persisted in memory and on disk.
     """
-    if checkpoint_dir(df):
-        sc = df.sparkSession.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
+    base = checkpoint_dir(df)
+    if base:
+        path = f"{base.rstrip('/')}/aerobook-step-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df

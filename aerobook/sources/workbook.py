@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from aerobook.config import BOOKING_FIELDS, FIELD_DEFAULTS
 from aerobook.functions.text import strip_text
-from aerobook.operators.joins import join_small
 
 BOOKING_SHEET = "Sheet1"
 
@@ -57,20 +56,7 @@ def booking_sheet_rows(pnr_rows: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("table_no", "row_no", "row_seq")).alias("h"))
         .select(F.col("h.row_seq").alias("row_seq"))
     )
-    return join_small(sheet, headers, "row_seq", "left_anti")
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than cores.
-
-    Resolving cells is CPU work per row; a few large input files would otherwise
-    run it on a few cores. Input split into many files (the usual case at scale)
-    is left as read, with no extra shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores * 2)
-    return rows
+    return sheet.join(headers, "row_seq", "left_anti")
 
 
 def assemble_booking_rows(pnr_rows: DataFrame, keep_file: bool = False) -> DataFrame:
@@ -79,7 +65,7 @@ def assemble_booking_rows(pnr_rows: DataFrame, keep_file: bool = False) -> DataF
     A missing position or a cell without data takes the field default; a value
     that is empty after stripping stays empty. Cells past column 10 are ignored.
     """
-    rows = spread_for_parsing(booking_sheet_rows(pnr_rows)).withColumn("_pos", cell_positions())
+    rows = booking_sheet_rows(pnr_rows).withColumn("_pos", cell_positions())
     fields = [F.col("row_seq").alias("booking_seq")]
     for i, name in enumerate(BOOKING_FIELDS, start=1):
         value = cell_value_at(F.col("_pos"), i)

@@ -10,14 +10,15 @@ replayed after a crash replaces its own partial output instead of doubling it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from aerobook.operators.cleaning import CLEAN_COLUMNS, clean_bookings
+from aerobook.sources.tables import path_exists
 from aerobook.sources.workbook import assemble_booking_rows
 
 PNR_SCHEMA = (
@@ -26,22 +27,18 @@ PNR_SCHEMA = (
 )
 
 
-def _stored(spark: SparkSession, path: str, exclude_batch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+def _stored(spark: SparkSession, path: str, exclude_batch: str) -> DataFrame | None:
+    if not path_exists(spark, path):
         return None
-    return df.filter(F.col("batch_id") != exclude_batch)
+    return spark.read.parquet(path).filter(F.col("batch_id") != exclude_batch)
 
 
 def stored_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything ingested so far: valid bookings and quarantined rows with their status."""
     parts = []
     for name in ("bookings", "quarantine"):
-        try:
+        if path_exists(spark, os.path.join(out_dir, name)):
             parts.append(spark.read.parquet(os.path.join(out_dir, name)).select(*CLEAN_COLUMNS))
-        except AnalysisException:
-            continue
     if not parts:
         raise FileNotFoundError(f"nothing ingested under {out_dir}")
     out = parts[0]
@@ -50,8 +47,11 @@ def stored_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
     return out
 
 
-def _ingest_batch(out_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
+def _ingest_batch(out_dir: str, run: str):
+    """Store one micro-batch under ``run`` and its number, so that runs with other checkpoints keep their rows."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        batch_id = f"{run}-{number}"
         spark = batch.sparkSession
         base = clean_bookings(assemble_booking_rows(batch)).select(*CLEAN_COLUMNS).persist()
         cleaned = base
@@ -92,6 +92,7 @@ def start_booking_ingest(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(source_dir)
-    writer = rows.writeStream.foreachBatch(_ingest_batch(out_dir)).option("checkpointLocation", checkpoint_dir)
+    run = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
+    writer = rows.writeStream.foreachBatch(_ingest_batch(out_dir, run)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -18,7 +18,7 @@ from .batches import text_parts, texts_of
 from .hashing import character_shingles, minhash
 from .near_texts import agreement_limits
 from .similar import BLOBS, band_blobs, band_keys, bucket_links, compare_blocks, components, sketch
-from .storage import Scratch, shuffle_partitions
+from .storage import Scratch, bloom_filtered_joins, shuffle_partitions
 
 CHARACTERS, THRESHOLD = 8, 0.8
 HASHES, BANDS, BAND_ROWS = 64, 8, 3
@@ -84,13 +84,15 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     firsts = scratch.store(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")), "firsts")
 
     wanted = candidates.join(firsts, F.col("node") == F.col("line_id")).select("root", "node", "first.doc_id", "first.pos")
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("root", "node", "pos")).alias("wanted"))
+    by_document = scratch.store(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("root", "node", "pos")).alias("wanted")), "wanted")
     members = (
-        docs.select("doc_id", "text").join(by_document, "doc_id")
+        docs.select("doc_id", "text").join(by_document.where("size(wanted) > 0"), "doc_id")
         .select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
         .select("w.root", "w.node", F.lit(1).alias("weight"), F.element_at("lines", F.col("w.pos") + 1).alias("line"))
         .dropDuplicates(["node"])
     )
+    with bloom_filtered_joins(spark):
+        members = scratch.store(members, "members")
     verified = compare_blocks(members, lambda group: line_sets([plain_line(x) for x in group["line"]]), threshold)
     groups = components(verified.select("node", F.col("star").alias("root")), scratch, "groups")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +53,18 @@ class Scratch:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def bloom_filtered_joins(spark: SparkSession):
+    """Let Spark drop rows without a partner before it shuffles them, whatever the size of the tables."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
+    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)

@@ -20,7 +20,7 @@ from .storage import Scratch
 SIMILARITY = 0.93
 SHARD_ROWS, OVERLAP, UNIT_ROWS = 1500, 2, 2048
 CANDIDATES, DEGREE, SLACK, BEAM = 48, 16, 1.2, 16
-AT_ONCE = 256
+AT_ONCE = 64
 
 
 def robust_prune(points: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -56,9 +56,16 @@ def nearest(points: np.ndarray) -> np.ndarray:
     return out
 
 
-def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, point) of all points found within range; ``graph`` lists each point's neighbours, padded with -1."""
-    n, rows = len(points), np.arange(len(queries))
+def range_search(
+    points: np.ndarray, graph: np.ndarray, around: tuple[np.ndarray, np.ndarray], own: np.ndarray, start: int, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query, point) of all points found within range of the points ``own``.
+
+    ``graph`` lists the neighbours each point chose, padded with -1. ``around``
+    holds these edges in both directions, as offsets and ends, for the widening.
+    """
+    queries = points[own]
+    n, rows = len(points), np.arange(len(own))
     seen = np.zeros((len(queries), n + 1), bool)
     seen[:, [start, n]] = True
     beam = np.full((len(queries), BEAM), n)
@@ -79,13 +86,17 @@ def range_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, sta
         order = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
         beam, score, done = (np.take_along_axis(x, order, 1) for x in (beam, score, done))
     query, slot = np.nonzero(score >= similarity)
-    point = beam[query, slot]
+    # The widening starts at what the search met and at the point itself.
+    pairs = np.unique(np.concatenate((query * (n + 1) + beam[query, slot], rows * (n + 1) + own)))
+    query, point = pairs // (n + 1), pairs % (n + 1)
     seen[:] = False
     seen[:, n] = True
     seen[query, point] = True
     while len(query):
-        ahead = graph[point]
-        query, ahead = np.repeat(query, ahead.shape[1]), np.where(ahead < 0, n, ahead).ravel()
+        offsets, ends = around
+        degree = offsets[point + 1] - offsets[point]
+        edge = np.arange(degree.sum()) + np.repeat(offsets[point] - np.cumsum(degree) + degree, degree)
+        query, ahead = np.repeat(query, degree), ends[edge]
         new = ~seen[query, ahead]
         pairs = np.unique(query[new] * (n + 1) + ahead[new])
         query, point = pairs // (n + 1), pairs % (n + 1)
@@ -167,8 +178,9 @@ def link_near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> Dat
         a, b = np.repeat(np.arange(len(node)), [len(e) for e in ends]), np.concatenate(ends)
         at = np.minimum(np.searchsorted(node, b), len(node) - 1)
         here = node[at] == b
-        edges = np.unique(np.concatenate((a[here] * len(node) + at[here], at[here] * len(node) + a[here])))
-        a, b = edges // len(node), edges % len(node)
+        a, b = a[here], at[here]
+        both = np.unique(np.concatenate((a * len(node) + b, b * len(node) + a)))
+        around = np.searchsorted(both, np.arange(len(node) + 1) * len(node)), both % len(node)
         degree = np.bincount(a, minlength=len(node))
         graph = np.full((len(node), max(1, degree.max())), -1)
         graph[a, np.arange(len(a)) - np.repeat(np.cumsum(degree) - degree, degree)] = b
@@ -179,7 +191,7 @@ def link_near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> Dat
         earlier = np.where((shards < shard) & (shards >= 0), shards, -1)
         parent, linked = np.arange(len(node)), np.zeros(len(node), np.int64)
         for first in range(0, len(node), AT_ONCE):
-            query, point = range_search(points, graph, points[first : first + AT_ONCE], start, similarity)
+            query, point = range_search(points, graph, around, np.arange(first, min(first + AT_ONCE, len(node))), start, similarity)
             query = query + first
             own = query != point
             if across:

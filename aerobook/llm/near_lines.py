@@ -116,7 +116,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     drops = repeated_lines(docs, threshold)
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (line, i) -> not array_contains(drop, i)), '\\n')")
     return (
-        docs.join(drops, "doc_id", "left")
+        docs.join(drops.hint("merge"), "doc_id", "left")
         .withColumns({"n_lines": F.size(F.split("text", "\n", -1)), "n_dropped": F.coalesce(F.size("drop"), F.lit(0)), "text": F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept)})
         .select(*docs.columns, "n_lines", "n_dropped")
     )

@@ -57,14 +57,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def bloom_filtered_joins(spark: SparkSession):
-    """Let Spark drop rows without a partner before it shuffles them, whatever the size of the tables."""
-    prefix = "spark.sql.optimizer.runtime.bloomFilter."
-    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
-    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    """Let Spark drop rows without a partner before it shuffles them, whatever the size of the tables.
+
+    Neither side is broadcast meanwhile, as both may grow with the input.
+    """
+    bloom = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {
+        f"{bloom}enabled": "true",
+        f"{bloom}applicationSideScanSizeThreshold": "0",
+        f"{bloom}creationSideThreshold": "1g",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
         for name, value in wanted.items():
-            spark.conf.set(prefix + name, value)
+            spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(prefix + name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -47,6 +47,12 @@ def check_in_batch(manifest: DataFrame, reservations: DataFrame, requests: DataF
     return apply_check_ins(manifest, checked_in_pairs(requests, reservations))
 
 
+def check_in_passenger(manifest: DataFrame, passenger_id: int, flight_id: int) -> DataFrame:
+    """The manifest with every seat of one passenger on one flight checked in; an unknown pair changes nothing."""
+    named = (F.col("passenger_id") == passenger_id) & (F.col("flight_id") == flight_id)
+    return manifest.withColumn("checked_in", F.when(named, 1).otherwise(F.col("checked_in")))
+
+
 def no_show_passengers(checked: DataFrame) -> DataFrame:
     per = checked.groupBy("passenger_id", "flight_id", "departure").agg(
         F.max("checked_in").alias("any_in"), F.count(F.lit(1)).alias("seats")

@@ -8,7 +8,7 @@ keeps the largest number among its bookings, so numbers have gaps.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,23 @@ def near_duplicate_passengers(passengers: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def merge_duplicate_passengers(passengers: DataFrame) -> DataFrame:
+    """(passenger_id, person_id): one number for all passengers linked by near-duplicate pairs, however long the chain.
+
+    Under one case-folded name and address, a person ends where the next age is
+    more than a year higher. ``person_id`` is the person's smallest passenger_id.
+    """
+    keys = ["first", "last", "home"]
+    keyed = passengers.select(
+        "passenger_id", "age",
+        casefold("first_name").alias("first"), casefold("last_name").alias("last"), casefold("address").alias("home"),
+    )
+    by_age = Window.partitionBy(*keys).orderBy("age")
+    gap = F.coalesce(F.col("age") - F.lag("age").over(by_age) > 1, F.lit(False)).cast("int")
+    persons = keyed.withColumn("gap", gap).withColumn("person", F.sum("gap").over(by_age))
+    return persons.select("passenger_id", F.min("passenger_id").over(Window.partitionBy(*keys, "person")).alias("person_id"))
+
+
 def _register_sql() -> str:
     from aerobook.operators.cleaning import VALID_BOOKINGS_SQL
 

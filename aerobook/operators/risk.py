@@ -2,8 +2,8 @@
 
 Labels come from the batch check-in: a reservation is a no-show when none of
 its passenger's seats on the flight was checked in. The model learns on
-flights departing before a cut-off day and scores the reservations on later
-flights, so every score is made without seeing its own outcome.
+flights departing before a cut-off day. A passenger's record counts only days
+before the flight's own, so no reservation sees its own or a later outcome.
 """
 
 from __future__ import annotations
@@ -16,61 +16,47 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FEATURES = [
-    "party_size", "departure_hour", "weekday", "booking_hour", "passenger_trips", "lead_days",
-    "past_no_show_rate", "past_flights",
-]
+from aerobook.sources.sinks import materialize
+
+FEATURES = ["party_size", "departure_hour", "weekday", "booking_hour", "past_no_show_rate", "past_trips"]
+PRIOR_TRIPS = 2.0
 
 
 def reservation_features(reservations: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per reservation with model features and the no-show label."""
+    """One row per reservation with the no-show label and what was known before its day of departure."""
     pair_in = checked.groupBy("passenger_id", "flight_id").agg(F.max("checked_in").alias("checked_in"))
-    trips = reservations.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("passenger_trips"))
-    r = reservations.join(pair_in, ["passenger_id", "flight_id"], "left").join(trips, "passenger_id")
     booking_hour = F.split("booking_time", ":").getItem(0).cast("int")
-    return r.select(
+    rows = reservations.join(pair_in, ["passenger_id", "flight_id"], "left").select(
         "booking_seq", "passenger_id", "flight_id", "departure", "requested_class",
+        F.to_date("departure").alias("day"),
         (F.col("npass") + 1).cast("double").alias("party_size"),
         F.hour("departure").cast("double").alias("departure_hour"),
         F.dayofweek("departure").cast("double").alias("weekday"),
         F.when(booking_hour <= 23, booking_hour).otherwise(F.lit(-1)).cast("double").alias("booking_hour"),
-        F.col("passenger_trips").cast("double"),
-        F.datediff(F.to_date("departure"), F.lit("1970-01-01")).cast("double").alias("lead_days"),
         (1 - F.coalesce("checked_in", F.lit(0))).cast("double").alias("label"),
     )
+    # One row per passenger and day before the window, so a frequent traveller stays small.
+    earlier = Window.partitionBy("passenger_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    record = rows.groupBy("passenger_id", "day").agg(F.sum("label").alias("missed"), F.count("*").alias("trips")).select(
+        "passenger_id", "day",
+        F.coalesce(F.sum("missed").over(earlier), F.lit(0.0)).alias("past_missed"),
+        F.coalesce(F.sum("trips").over(earlier), F.lit(0)).cast("double").alias("past_trips"),
+    )
+    return rows.join(record, ["passenger_id", "day"])
 
 
-def no_show_risk_model(reservations: DataFrame, checked: DataFrame, train_share: float = 0.75):
-    """Scores of held-out reservations and the held-out area under the ROC curve.
+def no_show_risk_model(reservations: DataFrame, checked: DataFrame, train_share: float = 0.75) -> DataFrame:
+    """Every reservation with its no_show_probability, the observed no_show, and whether it was held out.
 
-    Returns (scores, auc): scores has booking_seq, passenger_id, flight_id,
-    departure, no_show_probability and no_show (the observed outcome).
+    The model learns on the first ``train_share`` of departure days; the rows of
+    later days are held out.
     """
     data = reservation_features(reservations, checked)
-    days = data.select(F.to_date("departure").alias("d")).distinct()
-    cut = days.agg(F.percentile_approx("d", train_share).alias("cut"))
-    data = data.crossJoin(F.broadcast(cut))
-    is_train = F.to_date("departure") < F.col("cut")
-    # The passenger's own record on earlier flights: no-shows and flights of the
-    # training period, leaving the row's own outcome out of its training feature.
-    history = data.filter(is_train).groupBy("passenger_id").agg(
-        F.sum("label").alias("_ns"), F.count(F.lit(1)).alias("_nf")
-    )
-    data = data.join(history, "passenger_id", "left").withColumns(
-        {
-            "_ns": F.coalesce("_ns", F.lit(0.0)) - F.when(is_train, F.col("label")).otherwise(0.0),
-            "_nf": F.coalesce("_nf", F.lit(0)) - F.when(is_train, 1).otherwise(0),
-        }
-    )
-    base_rate = data.filter(is_train).agg(F.avg("label").alias("_p"))
-    data = data.crossJoin(F.broadcast(base_rate)).withColumns(
-        {
-            "past_no_show_rate": (F.col("_ns") + F.lit(2.0) * F.col("_p")) / (F.col("_nf") + F.lit(2.0)),
-            "past_flights": F.col("_nf").cast("double"),
-        }
-    )
-    train = data.filter(is_train)
-    test = data.filter(~is_train)
+    days = data.select("day").distinct().agg(F.percentile_approx("day", train_share).alias("cut"))
+    data = data.crossJoin(F.broadcast(days)).withColumn("held_out", F.col("day") >= F.col("cut"))
+    base_rate = data.filter("not held_out").agg(F.coalesce(F.avg("label"), F.lit(0.5)).alias("base"))
+    rate = (F.col("past_missed") + PRIOR_TRIPS * F.col("base")) / (F.col("past_trips") + PRIOR_TRIPS)
+    data = materialize(data.crossJoin(F.broadcast(base_rate)).withColumn("past_no_show_rate", rate))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="requested_class", outputCol="class_ix", handleInvalid="keep"),
@@ -79,12 +65,14 @@ def no_show_risk_model(reservations: DataFrame, checked: DataFrame, train_share:
             LogisticRegression(maxIter=50, regParam=0.01, standardization=True),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    scores = scored.select(
+    return pipeline.fit(data.filter("not held_out")).transform(data).select(
         "booking_seq", "passenger_id", "flight_id", "departure",
         vector_to_array("probability").getItem(1).alias("no_show_probability"),
-        F.col("label").cast("int").alias("no_show"),
+        F.col("label").cast("int").alias("no_show"), "held_out",
     )
-    return scores, auc
+
+
+def held_out_auc(scores: DataFrame) -> float:
+    """Area under the ROC curve over the held-out reservations; 0.5 is chance."""
+    rated = scores.filter("held_out").select("no_show_probability", F.col("no_show").cast("double").alias("no_show"))
+    return BinaryClassificationEvaluator(rawPredictionCol="no_show_probability", labelCol="no_show").evaluate(rated)

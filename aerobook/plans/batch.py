@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerobook.config import AllocationConfig
-from aerobook.operators import cleaning, packing, passengers
+from aerobook.operators import checkin, cleaning, packing, passengers
+from aerobook.operators.export_load import PROFILE_UNIQUE, TIMETABLE_UNIQUE, settle_rows
 from aerobook.operators.packing import ALLOCATION_COLUMNS
 from aerobook.plans.pipeline import BookingPipeline
 from aerobook.sources.airports import load_airport_list
 from aerobook.sources.sinks import materialize, write_table
+from aerobook.sources.tables import path_exists
 from aerobook.sources.workbook import assemble_booking_rows
 
 STORED_TABLES = ["airports", "passengers", "seats", "flights", "reservations", "seat_inventory", "manifest"]
@@ -59,6 +61,45 @@ def reservation_batch_run(
     return out
 
 
+def run_export_load(timetable: DataFrame, profiles: DataFrame, tickets: DataFrame, out_dir: str) -> DataFrame:
+    """Store the typed exports under ``out_dir`` so that their declared keys and references hold.
+
+    All other rows go to ``quarantine`` with their outcome. A second run replaces
+    the tables. Returns (table_name, outcome, row_count).
+    """
+    spark = timetable.sparkSession
+
+    def store(name: str, settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+        settled = materialize(settled)
+        write_table(settled.filter("outcome = 'stored'").drop("outcome", "copies", "parse_errors"), os.path.join(out_dir, name))
+        write_table(settled.filter("outcome <> 'stored'"), os.path.join(out_dir, "quarantine", name))
+        counts = settled.groupBy(F.lit(name).alias("table_name"), "outcome").agg(F.sum("copies").alias("row_count"))
+        return spark.read.parquet(os.path.join(out_dir, name)), counts
+
+    flights, flight_counts = store("timetable", settle_rows(timetable, TIMETABLE_UNIQUE))
+    people, people_counts = store("profiles", settle_rows(profiles, PROFILE_UNIQUE))
+    known = {"flight_code": flights.select("flight_code"), "ticket_no": people.select("passenger_code")}
+    _, ticket_counts = store("tickets", settle_rows(tickets, [], known))
+    return flight_counts.unionByName(people_counts).unionByName(ticket_counts)
+
+
+def check_in_at_counter(manifest: DataFrame, out_dir: str, passenger_id: int, flight_id: int) -> DataFrame:
+    """Check in one passenger on one flight in the manifest stored under ``out_dir``; return the new manifest.
+
+    ``manifest`` is stored as version 0 if nothing is there yet. Every call adds
+    a version built on the last one and never overwrites the one it reads.
+    """
+    spark = manifest.sparkSession
+    version = lambda n: os.path.join(out_dir, f"version={n:06d}")
+    if not path_exists(spark, version(0)):
+        manifest.write.parquet(version(0))
+    last = 0
+    while path_exists(spark, version(last + 1)):
+        last += 1
+    checkin.check_in_passenger(spark.read.parquet(version(last)), passenger_id, flight_id).write.parquet(version(last + 1))
+    return spark.read.parquet(version(last + 1))
+
+
 def stored_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in STORED_TABLES}
 

@@ -21,6 +21,7 @@ from aerobook.operators import (
     cleaning,
     estimates,
     exports_quality,
+    followup,
     integrity,
     network,
     packing,
@@ -33,6 +34,7 @@ from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
 from aerobook.sources import exports
 from aerobook.sources import airports as airport_list
+from aerobook.sources.sinks import write_table
 from aerobook.sources.tables import path_exists, read_table, table_path, table_version
 from aerobook.sources.workbook import RAW_BOOKING_SCHEMA, missing_booking_fields
 
@@ -60,6 +62,13 @@ def _first_days(p: BookingPipeline, n: int) -> list[dt.date]:
     return [r["travel_day"] for r in rows]
 
 
+def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None, by: list[str] | None = None) -> DataFrame:
+    """Write a job's result to ``out_dir``, or to a new folder of this run, and read it back."""
+    path = out_dir or scratch_dir(spark, name)
+    write_table(df, path, by)
+    return spark.read.parquet(path).select(*df.columns)
+
+
 # --- workbook ingest and cleaning ---------------------------------------------------------
 
 def assemble_booking_rows(spark, folder):
@@ -198,6 +207,20 @@ def allocation_what_if(spark, folder, capacity: int = 300, threshold: int = 150,
     return packing.route_day_summary(packing.place_bookings(p.valid, config))
 
 
+def booking_confirmations(spark, folder):
+    p = pipeline(spark, folder)
+    return followup.booking_confirmations(p.clean, p.placed, p.reservations, p.assignments)
+
+
+def seat_map_usage(spark, folder):
+    p = pipeline(spark, folder)
+    return followup.seat_map_usage(p.assignments, p.placed, p.seat_map)
+
+
+def merge_duplicate_passengers(spark, folder, out_dir: str | None = None):
+    return _store(spark, passengers.merge_duplicate_passengers(pipeline(spark, folder).passengers), "persons", out_dir)
+
+
 # --- reports over the built tables ---------------------------------------------------------
 
 def cabin_moves(spark, folder):
@@ -302,34 +325,55 @@ def route_network_hops(spark, folder):
 
 # --- check-in -----------------------------------------------------------------------------
 
+def _checked_in(spark, folder):
+    p = pipeline(spark, folder)
+    return checkin.check_in_batch(p.manifest, p.reservations, _requests(spark, folder))
+
+
 def _requests(spark, folder):
     return read_table(spark, folder, "checkin_requests")
 
 
-def check_in_batch(spark, folder):
-    p = pipeline(spark, folder)
-    return checkin.check_in_batch(p.manifest, p.reservations, _requests(spark, folder))
+def check_in_batch(spark, folder, out_dir: str | None = None):
+    """The manifest after all requests, stored apart from the one it was read from."""
+    return _store(spark, _checked_in(spark, folder), "checked-manifest", out_dir)
+
+
+def check_in_passenger(spark, folder, passenger_id: int | None = None, flight_id: int | None = None, out_dir: str | None = None):
+    """Check in one passenger (by default the first one of the first flight) in the stored manifest."""
+    manifest = pipeline(spark, folder).manifest
+    if passenger_id is None or flight_id is None:
+        first = manifest.agg(F.min(F.struct("flight_id", "passenger_id")).alias("k")).select("k.*").first()
+        flight_id, passenger_id = first.flight_id, first.passenger_id
+    return batch.check_in_at_counter(manifest, out_dir or scratch_dir(spark, "counter"), passenger_id, flight_id)
+
+
+def boarding_lists(spark, folder, out_dir: str | None = None):
+    """Boarding lists, stored by travel day so that one day is read without the others."""
+    lists = followup.boarding_lists(_checked_in(spark, folder), pipeline(spark, folder).passengers)
+    return _store(spark, lists.hint("rebalance", "travel_day"), "boarding", out_dir, ["travel_day"])
 
 
 def no_show_passengers(spark, folder):
-    return checkin.no_show_passengers(check_in_batch(spark, folder))
+    return checkin.no_show_passengers(_checked_in(spark, folder))
 
 
 def checkin_rate_by_flight(spark, folder):
-    return checkin.checkin_rate_by_flight(check_in_batch(spark, folder))
+    return checkin.checkin_rate_by_flight(_checked_in(spark, folder))
 
 
-def unmatched_checkin_requests(spark, folder):
+def unmatched_checkin_requests(spark, folder, out_dir: str | None = None):
     p = pipeline(spark, folder)
-    return checkin.unmatched_checkin_requests(_requests(spark, folder), p.clean, p.reservations)
+    unmatched = checkin.unmatched_checkin_requests(_requests(spark, folder), p.clean, p.reservations)
+    return _store(spark, unmatched, "unmatched-requests", out_dir)
 
 
 def late_checkin_requests(spark, folder):
     return checkin.late_checkin_requests(_requests(spark, folder), pipeline(spark, folder).reservations)
 
 
-def late_arrival_quarantine(spark, folder):
-    return checkin.late_arrival_quarantine(_requests(spark, folder))
+def late_arrival_quarantine(spark, folder, out_dir: str | None = None):
+    return _store(spark, checkin.late_arrival_quarantine(_requests(spark, folder)), "late-requests", out_dir)
 
 
 def first_checkin_per_booking(spark, folder):
@@ -342,8 +386,7 @@ def checkin_by_channel(spark, folder):
 
 def no_show_risk_model(spark, folder):
     p = pipeline(spark, folder)
-    scores, _auc = risk.no_show_risk_model(p.reservations, check_in_batch(spark, folder))
-    return scores
+    return risk.no_show_risk_model(p.reservations, _checked_in(spark, folder))
 
 
 # --- exports ------------------------------------------------------------------------------
@@ -360,16 +403,31 @@ def _tickets(spark, folder):
     return exports.load_tickets(read_table(spark, folder, "tickets"))
 
 
-def load_timetable(spark, folder):
-    return _timetable(spark, folder)
+def _store_typed(spark, typed: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Store a typed export, and its rows with parse errors once more as a quarantine table beside it."""
+    base = out_dir or scratch_dir(spark, name)
+    stored = _store(spark, typed, name, os.path.join(base, "typed"))
+    write_table(exports.quarantined(stored), os.path.join(base, "quarantine"))
+    return stored
+
+
+def load_timetable(spark, folder, out_dir: str | None = None):
+    return _store_typed(spark, _timetable(spark, folder), "timetable", out_dir)
 
 
-def load_profiles(spark, folder):
-    return _profiles(spark, folder)
+def load_profiles(spark, folder, out_dir: str | None = None):
+    return _store_typed(spark, _profiles(spark, folder), "profiles", out_dir)
 
 
-def load_tickets(spark, folder):
-    return _tickets(spark, folder)
+def load_tickets(spark, folder, out_dir: str | None = None):
+    return _store_typed(spark, _tickets(spark, folder), "tickets", out_dir)
+
+
+def export_load_run(spark, folder, out_dir: str | None = None):
+    """Load the three exports into tables whose keys and references hold; count rows by outcome."""
+    return batch.run_export_load(
+        _timetable(spark, folder), _profiles(spark, folder), _tickets(spark, folder), out_dir or scratch_dir(spark, "exports")
+    )
 
 
 def timetable_anomalies(spark, folder):

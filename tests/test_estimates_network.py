@@ -66,14 +66,29 @@ def test_forecast_beats_same_weekday_last_week(spark, folder):
     assert model_err <= naive_err
 
 
-def test_no_show_model_scores_held_out_flights(spark, folder):
+def test_no_show_model_scores_every_reservation(spark, folder):
     from aerobook.operators import risk
 
-    p = jobs.pipeline(spark, folder)
-    scores, auc = risk.no_show_risk_model(p.reservations, jobs.check_in_batch(spark, folder))
+    reservations = jobs.pipeline(spark, folder).reservations
+    scores = risk.no_show_risk_model(reservations, jobs.check_in_batch(spark, folder))
     rows = scores.collect()
-    assert rows and all(0.0 <= r.no_show_probability <= 1.0 for r in rows)
-    assert 0.0 <= auc <= 1.0
+    assert len(rows) == reservations.count() and {r.held_out for r in rows} == {True, False}
+    assert all(0.0 <= r.no_show_probability <= 1.0 for r in rows)
+
+
+def test_no_show_model_finds_passengers_who_tend_to_miss_flights(spark):
+    """Made up for the test: 40 passengers fly on 12 days; those with odd numbers never check in."""
+    from aerobook.operators import risk
+
+    reservations = spark.range(480).selectExpr(
+        "id AS booking_seq", "id % 40 AS passenger_id", "id AS flight_id",
+        "TIMESTAMP_NTZ'2026-04-01 10:00:00' + make_dt_interval(int(id div 40)) AS departure",
+        "'economy' AS requested_class", "'09:00:00' AS booking_time", "0 AS npass",
+    )
+    checked = reservations.selectExpr("passenger_id", "flight_id", "int(passenger_id % 2 = 0) AS checked_in")
+    assert risk.held_out_auc(risk.no_show_risk_model(reservations, checked)) > 0.95
+    first_day = risk.reservation_features(reservations, checked).filter("day = '2026-04-01'").agg(F.max("past_trips")).first()[0]
+    assert first_day == 0
 
 
 def _timetable_rows(spark, folder):

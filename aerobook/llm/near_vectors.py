@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings by graph search.
+"""Near-duplicate embeddings by exact comparison of all pairs that can be close enough.
 
-Vectors are spread over overlapping cluster shards. Every shard builds a flat
-graph: each vector's nearest neighbours, thinned by robust pruning so that long
-edges survive beside short ones. The shards' adjacency lists are united, and a
-greedy search from each shard's medoid finds every vector, then widens over all
-neighbours within range. Reported links are exact cosines in double precision.
+Vectors go to the shard with the nearest centre. Two vectors within range can
+only lie in different shards when both are near the plane halfway between the two
+centres, so each vector is compared with its own shard and with the shards whose
+plane it is near to. Nothing else is left out, whatever the size or density of a
+group. Links are exact cosines in double precision.
 """
 
 from __future__ import annotations
@@ -14,97 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .similar import blocks, components, find, for_each_unit, unite
+from .similar import components, find, for_each_unit, unite
 from .storage import Scratch
 
 SIMILARITY = 0.93
-SHARD_ROWS, OVERLAP, UNIT_ROWS = 1500, 2, 2048
-CANDIDATES, DEGREE, SLACK, BEAM = 48, 16, 1.2, 16
-AT_ONCE = 64
-
-
-def robust_prune(points: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """Keep up to ``DEGREE`` of each point's candidates (nearest first), -1 where there are fewer.
-
-    A candidate goes when a kept one is ``SLACK`` times closer to it than the point is.
-    """
-    out = np.full((len(points), DEGREE), -1)
-    for start in range(0, len(points), AT_ONCE):
-        own = near[start : start + AT_ONCE]
-        vectors = points[own]
-        to_point = 1 - np.einsum("ncd,nd->nc", vectors, points[start : start + AT_ONCE])
-        between = 1 - vectors @ vectors.transpose(0, 2, 1)
-        alive, rows = np.ones(own.shape, bool), np.arange(len(own))
-        for k in range(DEGREE):
-            some = alive.any(axis=1)
-            best = alive.argmax(axis=1)
-            out[start + rows[some], k] = own[rows[some], best[some]]
-            alive &= SLACK * between[rows, best] > to_point
-            alive[rows, best] = False
-    return out
-
-
-def nearest(points: np.ndarray) -> np.ndarray:
-    """Indexes of each point's nearest others, nearest first."""
-    wanted = min(CANDIDATES, len(points) - 1)
-    out = np.empty((len(points), wanted), np.int64)
-    for start in range(0, len(points), AT_ONCE):
-        similar = points[start : start + AT_ONCE] @ points.T
-        similar[np.arange(len(similar)), start + np.arange(len(similar))] = -np.inf
-        top = np.argpartition(-similar, wanted - 1, axis=1)[:, :wanted]
-        out[start : start + AT_ONCE] = np.take_along_axis(top, np.argsort(-np.take_along_axis(similar, top, 1), axis=1, kind="stable"), 1)
-    return out
-
-
-def range_search(
-    points: np.ndarray, graph: np.ndarray, around: tuple[np.ndarray, np.ndarray], own: np.ndarray, start: int, similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """(query, point) of all points found within range of the points ``own``.
-
-    ``graph`` lists the neighbours each point chose, padded with -1. ``around``
-    holds these edges in both directions, as offsets and ends, for the widening.
-    """
-    queries = points[own]
-    n, rows = len(points), np.arange(len(own))
-    seen = np.zeros((len(queries), n + 1), bool)
-    seen[:, [start, n]] = True
-    beam = np.full((len(queries), BEAM), n)
-    beam[:, 0] = start
-    score = np.full(beam.shape, -np.inf)
-    score[:, 0] = queries @ points[start]
-    done = beam == n
-    while not done.all():
-        at = np.where(done, -np.inf, score).argmax(axis=1)
-        node, busy = beam[rows, at], ~done.all(axis=1)
-        done[rows, at] = True
-        ahead = np.where(busy[:, None], graph[np.minimum(node, n - 1)], -1)
-        ahead = np.where((ahead < 0) | seen[rows[:, None], ahead], n, ahead)
-        seen[rows[:, None], ahead] = True
-        found = np.where(ahead < n, np.einsum("qkd,qd->qk", points[np.minimum(ahead, n - 1)], queries), -np.inf)
-        beam, score = np.concatenate((beam, ahead), 1), np.concatenate((score, found), 1)
-        done = np.concatenate((done, ahead == n), 1)
-        order = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
-        beam, score, done = (np.take_along_axis(x, order, 1) for x in (beam, score, done))
-    query, slot = np.nonzero(score >= similarity)
-    # The widening starts at what the search met and at the point itself.
-    pairs = np.unique(np.concatenate((query * (n + 1) + beam[query, slot], rows * (n + 1) + own)))
-    query, point = pairs // (n + 1), pairs % (n + 1)
-    seen[:] = False
-    seen[:, n] = True
-    seen[query, point] = True
-    while len(query):
-        offsets, ends = around
-        degree = offsets[point + 1] - offsets[point]
-        edge = np.arange(degree.sum()) + np.repeat(offsets[point] - np.cumsum(degree) + degree, degree)
-        query, ahead = np.repeat(query, degree), ends[edge]
-        new = ~seen[query, ahead]
-        pairs = np.unique(query[new] * (n + 1) + ahead[new])
-        query, point = pairs // (n + 1), pairs % (n + 1)
-        close = np.einsum("pd,pd->p", points[point], queries[query]) >= similarity
-        query, point = query[close], point[close]
-        seen[query, point] = True
-    seen[:, n] = False
-    return np.nonzero(seen[:, :n])
+SHARD_ROWS, UNIT_ROWS = 3000, 4096
+AT_ONCE = 256
+ROUNDING = 1e-9
 
 
 def matrix(column: pd.Series) -> np.ndarray:
@@ -123,23 +39,64 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def spread_over_shards(units: DataFrame) -> DataFrame:
-    """Each vector with the ``OVERLAP`` shards whose centres are nearest; one centre for ``SHARD_ROWS`` vectors."""
-    labels = units.groupBy("label", F.size("unit").alias("width")).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("centres"))
+def spread_over_shards(units: DataFrame, similarity: float) -> DataFrame:
+    """Each vector with its ``home`` shard and all shards, ``near``, that may hold vectors within range of it.
+
+    There is one centre for about ``SHARD_ROWS`` vectors of a label and width. A
+    vector y of another shard is at least as close to that shard's centre d as to
+    the home centre c, so x.(c - d) <= (x - y).(c - d) <= |x - y| |c - d|.
+    """
     chance = F.pmod(F.xxhash64("node"), F.lit(SHARD_ROWS)) == 0
     first = units.groupBy("label", F.size("unit").alias("width")).agg(F.min_by("unit", F.xxhash64("node")).alias("unit"))
-    sampled = units.where(chance).select("label", F.size("unit").alias("width"), "unit").union(first).distinct()
-    centres = sampled.join(labels.select("label", "width"), ["label", "width"]).toPandas()
+    centres = units.where(chance).select("label", F.size("unit").alias("width"), "unit").union(first).distinct().toPandas()
     by_label = {key: (group.index.to_numpy(), matrix(group["unit"])) for key, group in centres.groupby(["label", "width"])}
+    reach = np.sqrt(max(0.0, 2 - 2 * similarity))
 
     def assign(frames):
         for frame in frames:
             for key, group in frame.groupby(["label", frame["unit"].map(len).rename("width")]):
                 names, middle = by_label[key]
-                order = np.argsort(-(matrix(group["unit"]) @ middle.T), axis=1, kind="stable")[:, :OVERLAP]
-                yield group.assign(shards=[np.sort(names[o]).tolist() for o in order])
+                cosine = matrix(group["unit"]) @ middle.T
+                home = cosine.argmax(axis=1)
+                apart = np.sqrt(np.maximum(0, 2 - 2 * middle @ middle.T))[home]
+                near = cosine.max(axis=1, keepdims=True) - cosine <= reach * apart + ROUNDING
+                near[np.arange(len(home)), home] = True
+                yield group.assign(home=names[home], near=[names[n] for n in near])
+
+    return units.mapInPandas(assign, "label int, unit array<double>, node long, weight long, home long, near array<long>")
+
 
-    return units.mapInPandas(assign, "label int, unit array<double>, node long, weight long, shards array<long>")
+def meeting_blocks(shards: DataFrame) -> DataFrame:
+    """Copy each vector to the units (root, low, high) in which its block meets the blocks of the shards near it.
+
+    Shards are cut into blocks of about ``UNIT_ROWS`` rows. Two vectors meet in one unit at most.
+    """
+    sizes = shards.groupBy("home").agg(F.ceil(F.count("*") / UNIT_ROWS).cast("int").alias("n_blocks"))
+    name = lambda shard, number: F.shiftleft(F.col(shard), 24) + number
+    own = shards.join(sizes, "home").withColumn("block", name("home", F.pmod(F.xxhash64("node"), F.col("n_blocks")))).drop("n_blocks", "home")
+    others = sizes.select(F.col("home").alias("other"), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("number"))
+    met = own.withColumn("other", F.explode("near")).drop("near").join(others.select("other", name("other", F.col("number")).alias("met")), "other")
+    return met.select("node", "weight", "unit", "block", F.lit(0).alias("root"), F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+
+
+def compare_vectors(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """(node, linked, star) of one unit: the weight linked to each vector, and the smallest node that links lead to."""
+    group = group.sort_values("node", ignore_index=True)
+    node, weight, block = (group[name].to_numpy() for name in ("node", "weight", "block"))
+    points, parent, linked = matrix(group["unit"]), np.arange(len(node)), np.zeros(len(node), np.int64)
+    low, high = group["low"].iat[0], group["high"].iat[0]
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    for start in range(0, len(left) if len(right) else 0, AT_ONCE):
+        own = left[start : start + AT_ONCE]
+        close = points[own] @ points[right].T >= similarity
+        if low == high:
+            close[np.arange(len(own)), start + np.arange(len(own))] = False
+        else:
+            linked[right] += weight[own] @ close
+        linked[own] += close @ weight[right]
+        a, b = np.nonzero(close & (find(parent, own)[:, None] != find(parent, right)))
+        unite(parent, own[a], right[b])
+    return pd.DataFrame({"node": node, "linked": linked, "star": node[find(parent, np.arange(len(node)))]})
 
 
 def link_near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -156,53 +113,9 @@ def link_near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> Dat
     vectors = vectors.select("vec_id", "embedding", F.col("label").cast("int").alias("label"))
     usable = scratch.store(unit_vectors(vectors), "usable")
     units = scratch.store(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "units")
-    shards = spread_over_shards(units).withColumn("root", F.explode("shards"))
-    placed = scratch.store(blocks(shards, UNIT_ROWS), "placed")
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        node = group["node"].to_numpy()
-        if len(node) < 2:
-            return pd.DataFrame({"node": node, "near": [[]] * len(node)})
-        points = matrix(group["unit"])
-        graph = robust_prune(points, nearest(points))
-        return pd.DataFrame({"node": node, "near": [node[g[g >= 0]].tolist() for g in graph]})
-
-    lists = for_each_unit(placed.select("root", "low", "high", "node", "unit"), build, "node long, near array<long>")
-    united = scratch.store(lists.select("node", F.explode("near").alias("near")).groupBy("node").agg(F.collect_set("near").alias("near")), "graph")
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", ignore_index=True)
-        node, points = group["node"].to_numpy(), matrix(group["unit"])
-        start = int((points @ points.mean(axis=0)).argmax())
-        ends = [np.asarray(x if x is not None else [], np.int64) for x in group["near"]]
-        a, b = np.repeat(np.arange(len(node)), [len(e) for e in ends]), np.concatenate(ends)
-        at = np.minimum(np.searchsorted(node, b), len(node) - 1)
-        here = node[at] == b
-        a, b = a[here], at[here]
-        both = np.unique(np.concatenate((a * len(node) + b, b * len(node) + a)))
-        around = np.searchsorted(both, np.arange(len(node) + 1) * len(node)), both % len(node)
-        degree = np.bincount(a, minlength=len(node))
-        graph = np.full((len(node), max(1, degree.max())), -1)
-        graph[a, np.arange(len(a)) - np.repeat(np.cumsum(degree) - degree, degree)] = b
-
-        # A pair that meets in several shards counts in the first of them only.
-        shard, across = int(group["root"].iat[0]), group["low"].iat[0] != group["high"].iat[0]
-        shards, block, weight = np.array(group["shards"].map(lambda s: [*s, *[-1] * (OVERLAP - len(s))]).tolist()), group["block"].to_numpy(), group["weight"].to_numpy()
-        earlier = np.where((shards < shard) & (shards >= 0), shards, -1)
-        parent, linked = np.arange(len(node)), np.zeros(len(node), np.int64)
-        for first in range(0, len(node), AT_ONCE):
-            query, point = range_search(points, graph, around, np.arange(first, min(first + AT_ONCE, len(node))), start, similarity)
-            query = query + first
-            own = query != point
-            if across:
-                own &= block[query] != block[point]
-            query, point = query[own], point[own]
-            unite(parent, query, point)
-            met = ((earlier[query][:, :, None] == earlier[point][:, None, :]) & (earlier[query] >= 0)[:, :, None]).any(axis=(1, 2))
-            linked += np.bincount(query[~met], weight[point[~met]], minlength=len(node)).astype(np.int64)
-        return pd.DataFrame({"node": node, "linked": linked, "star": node[find(parent, np.arange(len(node)))]})
-
-    found = scratch.store(for_each_unit(placed.join(united, "node", "left"), search, "node long, linked long, star long"), "found")
+    shards = scratch.store(spread_over_shards(units, similarity), "shards")
+    found = for_each_unit(meeting_blocks(shards), lambda group: compare_vectors(group, similarity), "node long, linked long, star long")
+    found = scratch.store(found, "found")
     linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     joined = components(found.select("node", F.col("star").alias("root")), scratch, "links")
     classes = units.join(linked, "node").join(joined, "node", "left").select(
@@ -218,7 +131,7 @@ def search_recall(vectors: DataFrame, found: DataFrame, similarity: float = SIMI
     """The share of true links that ``found`` counts, for the vectors whose vec_id is a multiple of ``every``.
 
     The true links come from comparing these vectors with all others of their
-    label, which costs more than the search itself: an audit, not a part of it.
+    label, without shards: an audit, not a part of the search.
     """
     usable = unit_vectors(vectors.select("vec_id", "embedding", "label"))
     query = usable.where(F.col("vec_id") % every == 0).select("label", F.col("vec_id").alias("query"), F.col("unit").alias("own"))

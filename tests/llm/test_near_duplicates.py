@@ -96,3 +96,18 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(1000, 1006))
     assert found[1006].component_id == found[0].component_id
     assert search_recall(vectors, links) >= 0.9
+
+
+def exact_links(points, similarity=0.93):
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    return np.concatenate([(unit[k : k + 500] @ unit.T >= similarity).sum(axis=1) for k in range(0, len(unit), 500)]) - 1
+
+
+def test_all_links_of_a_very_large_group_are_found(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=64) + 0.26 * rng.normal(size=(11_000, 64))
+    vectors = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    links = link_near_vectors(vectors).cache()
+    found = {r.vec_id: r.n_links for r in links.collect()}
+    assert [found[i] for i in range(len(points))] == exact_links(points).tolist()
+    assert search_recall(vectors, links, every=500) == 1

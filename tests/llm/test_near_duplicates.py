@@ -111,3 +111,12 @@ def test_all_links_of_a_very_large_group_are_found(spark):
     found = {r.vec_id: r.n_links for r in links.collect()}
     assert [found[i] for i in range(len(points))] == exact_links(points).tolist()
     assert search_recall(vectors, links, every=500) == 1
+
+
+def test_links_between_very_tight_clusters_are_found(spark):
+    rng = np.random.default_rng(6)
+    centres = np.ones((12, 24)) / 24**0.5 + 0.23 * np.eye(12, 24)
+    points = np.repeat(centres, 60, axis=0) + 1e-4 * rng.normal(size=(720, 24))
+    vectors = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(vectors).collect()}
+    assert [found[i] for i in range(720)] == [(n, 0) for n in exact_links(points).tolist()] == [(719, 0)] * 720

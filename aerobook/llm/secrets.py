@@ -8,6 +8,8 @@ that someone has labelled. All steps are DataFrame operations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +22,9 @@ from .storage import Scratch
 FINDING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
 TREES, DEPTH, LABELLED_ROWS = 40, 8, 20_000
 PATH_GROUPS = 8
+# A word of letters between white space, with or without punctuation around it.
+WHOLE_WORD = r"""(?<!\S)["'(\[]*+(\p{L}{3,}+)[.,;:!?)"'\]]*+(?!\S)"""
+KNOWN_SHARE = 1e-5
 
 # Words beside a string that speak for a secret, and words that speak for something public.
 SECRET_WORDS = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer|private)"
@@ -44,15 +49,20 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return tokens.select("doc_id", "word_no", "path", "token", F.concat_ws(" ", "earlier", F.expr("substring_index(word, token, 1)")).alias("before"), "after")
 
 
-def word_counts(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """(part, n): how often the letter runs of the findings occur in ``docs`` as words of their own."""
+def known_words(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """(part): the letter runs of the findings that ``docs`` use as ordinary words.
+
+    Only whole words of letters count, so no string vouches for its own parts. A word
+    is ordinary when at least two documents and a ``KNOWN_SHARE`` of all have it.
+    """
     parts = findings.select(F.explode(letter_runs("token")).alias("part")).distinct()
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("part"))
-    return words.join(parts, "part", "left_semi").groupBy("part").agg(F.count("*").alias("n"))
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WHOLE_WORD), 1))).alias("part"))
+    enough = max(2, math.ceil(KNOWN_SHARE * docs.count()))
+    return words.join(parts, "part", "left_semi").groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") >= enough).select("part")
 
 
 def letter_runs(token: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(token), F.lit("([a-z]{3,})"), 1))
+    return F.array_distinct(F.regexp_extract_all(F.lower(token), F.lit(r"(\p{L}{3,})"), 1))
 
 
 def share(pattern: str) -> Column:
@@ -105,7 +115,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, limit: float = 0.5) -> Da
     scratch = Scratch(docs.sparkSession, "secrets")
     findings = scratch.store(find_candidates(docs), "findings")
     labelled = scratch.store(labelled, "labelled")
-    dictionary = scratch.store(word_counts(docs, findings.select("token").union(labelled.select("token"))), "dictionary")
+    dictionary = scratch.store(known_words(docs, findings.select("token").union(labelled.select("token"))), "dictionary")
     scored = learn_secrets(labelled, dictionary).transform(describe(findings, dictionary))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "word_no", F.sha2("token", 256).alias("token_sha256"), "size", score.alias("score"), (score >= limit).alias("is_secret"))

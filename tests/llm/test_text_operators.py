@@ -13,7 +13,7 @@ from aerobook.llm.benchmark_leaks import edit_distance_within, find_benchmark_pa
 from aerobook.llm.licence_texts import LICENCE_TEXTS
 from aerobook.llm.licences import find_licences
 from aerobook.llm.packing import encoder, pack_documents
-from aerobook.llm.secrets import scan_secrets
+from aerobook.llm.secrets import describe, find_candidates, known_words, scan_secrets
 
 
 def test_edited_benchmark_items_are_found(spark, documents, small):
@@ -109,6 +109,14 @@ def test_secrets_are_told_from_checksums(spark, documents):
     assert {(r.doc_id, r.word_no, r.is_secret) for r in scan_secrets(docs, labelled).collect()} == {(1, 1, True), (2, 2, False)}
 
 
+def test_only_ordinary_words_count_as_known(documents):
+    # Made-up strings: one of random letters, one of words that the texts use.
+    docs = documents([(1, "see xqzvkwpj12345 and harbour-lantern-2024 now"), (2, "a lantern, in the harbour."), (3, "Harbour lantern xqzvkwpj12345")])
+    findings = find_candidates(docs)
+    found = {(r.token, round(r.dictionary, 2)) for r in describe(findings, known_words(docs, findings)).collect()}
+    assert found == {("xqzvkwpj12345", 0.0), ("harbour-lantern-2024", 0.7)}
+
+
 def accuracy(scored, labels, label, limit):
     rows = scored.join(labels, "doc_id").where(f"{label} is not null").collect()
     return np.mean([(r.score >= limit) == (r[label] == 1) for r in rows])

@@ -1,7 +1,7 @@
 """Find secrets in texts and tell them from harmless strings with a random forest.
 
-Every long string with a digit in it is a finding. The forest judges it by its
-length, how its characters change, how much of it the corpus uses as ordinary
+Every long string with a digit in it is a finding, and so is whatever is assigned
+to a name like "password", of any length. The forest judges it by its length, how its characters change, how much of it the corpus uses as ordinary
 words, the path it comes from and the words beside it. It learns from findings
 that someone has labelled. All steps are DataFrame operations.
 """
@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 from .storage import Scratch
 
 FINDING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
+# A name that speaks for a secret with a sign of assignment (1), then the value: quoted (2, 3) or up to white space (4).
+ASSIGNED = (
+    r"""(?i)((?:key|token|secret|passw|pwd|auth|credential|bearer|private)[\w.-]*+["'\]]*+\s*+(?::=|=>|==?|:)\s*+(?:(?:bearer|basic)\s++)?+)"""
+    r"""(?:"([^"\n]++)"|'([^'\n]++)'|["']*+([^\s"']\S*?)(?=[,;.)}>\]"']*+(?:\s|$)))"""
+)
+START, END = "\x01", "\x02"
 TREES, DEPTH, LABELLED_ROWS = 40, 8, 20_000
 PATH_GROUPS = 8
 # A word of letters between white space, with or without punctuation around it.
@@ -33,11 +39,37 @@ TEST_PATH = r"(?i)(test|spec|example|sample|mock|fixture|docs?/|\.lock|\.min\.)"
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, word_no, path, token, before, after) for every string of twelve or more with a digit.
+    """(doc_id, word_no, path, token, before, after) for every long string with a digit and every assigned value.
 
     ``word_no`` counts white-space separated words from 0; ``before`` holds what
     precedes the string in its word and the two words before it.
     """
+    return long_strings(docs).unionByName(assigned_values(docs))
+
+
+def assigned_values(docs: DataFrame) -> DataFrame:
+    """The values assigned to names that speak for a secret, except those that ``long_strings`` finds whole."""
+    plain = F.translate("text", START + END, "\x03\x03")
+    marked = F.regexp_replace(plain, F.lit(ASSIGNED), F.lit(f"$1{START}$2$3$4{END}"))
+    parts = docs.where(F.col("text").rlike(ASSIGNED)).select("doc_id", F.col("source").alias("path"), F.split(marked, START).alias("parts"))
+    # White space between words, part by part, gives the number of the word in which a value begins.
+    counted = parts.withColumn("gaps", F.transform("parts", lambda part: F.size(F.split(part, r"\s+")) - 1))
+
+    def value(k: Column) -> Column:
+        part, earlier = F.get("parts", k), F.translate(F.right(F.get("parts", k - 1), F.lit(200)), END, "")
+        return F.struct(
+            F.aggregate(F.slice("gaps", 1, k), F.lit(0), lambda total, n: total + n).alias("word_no"),
+            F.substring_index(part, END, 1).alias("token"),
+            F.regexp_extract(earlier, r"(?:\S+\s+){0,2}\S*$", 0).alias("before"),
+            F.regexp_extract(F.substring(F.substring_index(part, END, -1), 1, 200), r"^\S*\s+(\S+)", 1).alias("after"),
+        )
+
+    values = counted.select("doc_id", "path", F.explode(F.transform(F.sequence(F.lit(1), F.size("parts") - 1), value)).alias("value"))
+    return values.select("doc_id", "path", "value.*").where(~F.col("token").rlike(f"^{FINDING}$"))
+
+
+def long_strings(docs: DataFrame) -> DataFrame:
+    """Every string of twelve or more characters with a digit."""
     words = docs.where(F.col("text").rlike(FINDING)).select("doc_id", F.col("source").alias("path"), F.split("text", r"\s+").alias("words"))
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(FINDING))
     word = words.select("*", F.explode(at).alias("word_no")).select(
@@ -56,7 +88,8 @@ def known_words(docs: DataFrame, findings: DataFrame) -> DataFrame:
     is ordinary when at least two documents and a ``KNOWN_SHARE`` of all have it.
     """
     parts = findings.select(F.explode(letter_runs("token")).alias("part")).distinct()
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WHOLE_WORD), 1))).alias("part"))
+    text = F.when(F.col("text").rlike(ASSIGNED), F.regexp_replace("text", ASSIGNED, "$1=")).otherwise(F.col("text"))
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WHOLE_WORD), 1))).alias("part"))
     enough = max(2, math.ceil(KNOWN_SHARE * docs.count()))
     return words.join(parts, "part", "left_semi").groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") >= enough).select("part")
 
@@ -80,7 +113,7 @@ def describe(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         "size": F.length("token"),
         "changes": F.length(kinds) / F.length("token"),
         "variety": F.size(F.array_distinct(F.split("token", ""))) / F.length("token"),
-        "digits": share("[0-9]"), "capitals": share("[A-Z]"), "hexadecimal": share("[0-9a-f]"), "signs": share("[+/_-]"),
+        "digits": share("[0-9]"), "capitals": share("[A-Z]"), "hexadecimal": share("[0-9a-f]"), "signs": share("[^A-Za-z0-9]"),
         "dictionary": F.coalesce("known", F.lit(0)) / F.length("token"),
         "test_path": F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("int"),
         "path_group": F.pmod(F.xxhash64("path"), F.lit(PATH_GROUPS)),

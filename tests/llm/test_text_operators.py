@@ -109,6 +109,18 @@ def test_secrets_are_told_from_checksums(spark, documents):
     assert {(r.doc_id, r.word_no, r.is_secret) for r in scan_secrets(docs, labelled).collect()} == {(1, 1, True), (2, 2, False)}
 
 
+def test_short_and_wordy_passwords_are_candidates(documents):
+    # Made-up passwords.
+    docs = documents([
+        (1, "login password=hunter2, then"), (2, "my secret: correct-horse-battery"), (3, 'a b pwd = "x! y$z" end token: q?1'), (4, "api_key=0123456789abcdef"), (5, "no secret here"), (6, None),
+    ])
+    found = {(r.doc_id, r.word_no, r.token, r.before, r.after) for r in find_candidates(docs).collect()}
+    assert found == {
+        (1, 1, "hunter2", "login password=", "then"), (2, 2, "correct-horse-battery", "my secret: ", ""),
+        (3, 4, "x! y$z", "pwd = ", "end"), (3, 8, "q?1", "end token: ", ""), (4, 0, "0123456789abcdef", " api_key=", ""),
+    }
+
+
 def test_only_ordinary_words_count_as_known(documents):
     # Made-up strings: one of random letters, one of words that the texts use.
     docs = documents([(1, "see xqzvkwpj12345 and harbour-lantern-2024 now"), (2, "a lantern, in the harbour."), (3, "Harbour lantern xqzvkwpj12345")])

@@ -36,7 +36,7 @@ def units_of(words: Column) -> Column:
 
 def one_spelling(words: Column) -> Column:
     """The words of a unit in one line, each in its common spelling."""
-    spaced = F.concat(F.lit(" "), F.trim(F.replace(F.replace(words, F.lit("\n"), F.lit(" ")), F.lit("  "), F.lit(" "))), F.lit(" "))
+    spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(words, r"\s+", " ")), F.lit(" "))
     for spelling, common in EQUIVALENT.items():
         spaced = F.replace(spaced, F.lit(f" {spelling} "), F.lit(f" {common} "))
     return F.trim(spaced)

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -97,6 +98,12 @@ def test_licences_are_known_by_their_canonical_text(documents):
     assert {(r.doc_id, r.licence) for r in find_licences(documents(rows)).collect()} == {(1, "MIT"), (2, "Apache-2.0")}
 
 
+def test_wrapped_licence_in_a_comment_block_is_found(documents):
+    lines = [line for part in LICENCE_TEXTS["MIT"][-1].split("\n\n") for line in [*textwrap.wrap(part, 75), ""]]
+    docs = documents([(1, "/*\n" + "\n".join(f" * {line}" for line in lines) + "\n */\nint x;"), (2, "\n".join(f"    {line}" for line in lines))])
+    assert {(r.doc_id, r.licence) for r in find_licences(docs).collect()} == {(1, "MIT"), (2, "MIT")}
+
+
 def test_secrets_are_told_from_checksums(spark, documents):
     # Made-up keys and checksums.
     rng = random.Random(6)

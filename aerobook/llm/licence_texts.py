@@ -1,4 +1,10 @@
-"""The texts by which licences are known: short notices and the full texts of short licences."""
+"""The texts by which licences are known: notices and full texts, the long ones from ``full_licences``.
+
+Long texts start after their title and address lines, which differ between copies.
+"""
+
+from itertools import product
+from pathlib import Path
 
 AS_IS = (
     "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
@@ -15,6 +21,39 @@ ISC_WARRANTY = (
     "WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR "
     "IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
+BSD_CLAUSES = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission.",
+]
+BSD_WARRANTY = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED "
+    "TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+    "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, "
+    "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def bsd_texts(clauses: int) -> list[str]:
+    """The licence with numbered or plain clauses, with or without blank lines between them."""
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    listed = [[f"{k}. {text}" if numbered else text for k, text in enumerate(BSD_CLAUSES[:clauses], 1)] for numbered in (True, False)]
+    return [first.join([grant, between.join(own)]) + "\n\n" + BSD_WARRANTY for own, first, between in product(listed, ("\n", "\n\n"), ("\n", "\n\n"))]
+
+
+def gnu_notices(name: str, version: str) -> list[str]:
+    """The notice at the head of source files, for this version only or later ones too."""
+    return [
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software "
+        f"Foundation, {which}."
+        for work in ("program", "library")
+        for which in (f"either version {version} of the License, or (at your option) any later version", f"version {version} of the License", f"version {version}")
+    ]
+
 
 LICENCE_TEXTS = {
     "MIT": [
@@ -45,4 +84,20 @@ LICENCE_TEXTS = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "all rights reserved": ["All rights reserved."],
+    "BSD-2-Clause": bsd_texts(2),
+    "BSD-3-Clause": bsd_texts(3),
+    "GPL-2.0": gnu_notices("General Public License", "2"),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3"),
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
 }
+LICENCE_TEXTS["GPL-3.0"] += gnu_notices("General Public License", "3")
+for file in sorted((Path(__file__).parent / "full_licences").glob("*.txt")):
+    LICENCE_TEXTS.setdefault(file.stem, []).append(file.read_text("utf-8"))
+
+# A text of the first licence holds every paragraph of the second.
+INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}

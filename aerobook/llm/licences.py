@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .licence_texts import LICENCE_TEXTS
+from .licence_texts import INCLUDES, LICENCE_TEXTS
 
 # Spellings that licences use for the same word: British or hyphenated, and the common one.
 EQUIVALENT = {
@@ -61,11 +61,14 @@ def find_licences(docs: DataFrame, texts: dict[str, list[str]] | None = None) ->
     texts = texts or LICENCE_TEXTS
     # The known texts are a fixed list, so their digests are always small.
     known = F.broadcast(known_digests(docs.sparkSession, texts))
-    # No spelling is twice as long as its equivalent, so longer units match nothing.
-    longest = 2 * max(len(text) for variants in texts.values() for text in variants)
+    # Known texts are looked up by paragraph. Spellings and wrapping at most double its length, so longer units match nothing.
+    longest = 2 * max(len(part) for variants in texts.values() for text in variants for part in text.split("\n\n"))
     units = docs.where("text is not null").select("doc_id", F.explode(units_of(plain_words(F.col("text")))).alias("unit")).where((F.length("unit") <= longest) & (F.trim("unit") != ""))
     held = (
         units.select("doc_id", F.sha2(one_spelling(F.col("unit")), 256).alias("digest")).join(known, "digest")
         .groupBy("doc_id", "licence", "variant").agg(F.countDistinct("digest").alias("n"), F.first("parts").alias("parts"))
     )
-    return held.where("n = parts").select("doc_id", "licence").distinct()
+    whole = held.where("n = parts").groupBy("doc_id").agg(F.collect_set("licence").alias("licences"))
+    for larger, smaller in INCLUDES.items():
+        whole = whole.withColumn("licences", F.when(F.array_contains("licences", larger), F.array_remove("licences", smaller)).otherwise(F.col("licences")))
+    return whole.select("doc_id", F.explode("licences").alias("licence"))

@@ -104,6 +104,13 @@ def test_wrapped_licence_in_a_comment_block_is_found(documents):
     assert {(r.doc_id, r.licence) for r in find_licences(docs).collect()} == {(1, "MIT"), (2, "MIT")}
 
 
+def test_full_texts_of_common_licences_are_found(documents):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense", "BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0"]
+    docs = documents([(k, f"A title\n\n{LICENCE_TEXTS[name][-1]}\n\nand more") for k, name in enumerate(names)])
+    found = {(names[r.doc_id], r.licence) for r in find_licences(docs).collect()}
+    assert {(name, name) for name in names} <= found and ("BSD-3-Clause", "BSD-2-Clause") not in found
+
+
 def test_secrets_are_told_from_checksums(spark, documents):
     # Made-up keys and checksums.
     rng = random.Random(6)

@@ -33,12 +33,15 @@ CODES = np.zeros(0x10000, np.int32)
 CODES[[ord(c) for c in ALPHABET]] = np.arange(1, len(ALPHABET) + 1)
 LETTER = {c: i + 1 for i, c in enumerate(ALPHABET)}
 SIGNS = "0-9@$!|+(€£"
+LETTERS, GAP = r"[^\W\d_]", r"[ .\-_*]"
 DISGUISED = re.compile(
-    rf"(?<![^\s])[^\W\d_][{SIGNS}]*(?:([ .\-_*])[^\W\d_{SIGNS}]){{3,}}(?!\w)"  # s p a c e d
-    rf"|(?<![\w{SIGNS}])[^\W\d_{SIGNS}]*[{SIGNS}]+[^\W\d_][\w{SIGNS}]*"  # l33t
-    r"|\b\w*([^\W\d_])\2\2\w*"  # stretchhhed
+    # s p a c e d, also with signs, but with two letters at least
+    rf"(?<!\S)(?=(?:[{SIGNS}]{GAP})*+{LETTERS}[{SIGNS}]*{GAP}(?:[{SIGNS}]{GAP})*+{LETTERS})(?:{LETTERS}|[{SIGNS}])[{SIGNS}]*(?:{GAP}(?:{LETTERS}|[{SIGNS}])){{3,}}(?!\w)"
+    rf"|(?<![\w{SIGNS}])[^\W\d_{SIGNS}]*[{SIGNS}]+{LETTERS}[\w{SIGNS}]*"  # l33t
+    rf"|(?<![\w{SIGNS}]){LETTERS}+[{SIGNS}]*[0-9@$€£](?!\w)"  # signs at the end only; a last ! or ( is punctuation
+    r"|\b\w*([^\W\d_])\1\1\w*"  # stretchhhed
 )
-LONGEST = 32
+REMEMBERED = 32
 
 BETWEEN = np.ones(256, bool)
 BETWEEN[list(b"abcdefghijklmnopqrstuvwxyz0123456789")] = False
@@ -84,8 +87,9 @@ class Restorer:
         return DISGUISED.sub(lambda m: self.read(m.group()), text.lower())
 
     def read(self, word: str) -> str:
-        if len(word) > LONGEST:
-            return word
+        word = re.sub(r"(.)\1{3,}", r"\1\1\1", word)
+        if len(word) > REMEMBERED:
+            return self.decode(word)
         if word not in self.known:
             if len(self.known) >= 1 << 16:
                 self.known.clear()
@@ -99,19 +103,25 @@ class Restorer:
         between letters may mean nothing.
         """
         stretched = re.search(r"(.)\1\1", word) is not None
-        paths = {(0, 0): (0.0, "")}
+        # Each reading is a chain (last letter, chain before it), so that long words take no longer a letter.
+        paths = {(0, 0): (0.0, None)}
         for c in word:
             options = [(r, 0.5) for r in READINGS.get(c, "")] + ([(c, 0.0)] if c in LETTER else [])
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
+            ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, read) in paths.items():
-                steps = [((b, LETTER[r]), cost + extra + self.cost[a, b, LETTER[r]], read + r) for r, extra in options]
-                if not options or (stretched and read and any(r == read[-1] for r, _ in options)):
+                steps = [((b, LETTER[r]), cost + extra + self.cost[a, b, LETTER[r]], (r, read)) for r, extra in options]
+                if not options or (stretched and read and any(r == read[0] for r, _ in options)):
                     steps.append(((a, b), cost + 0.1, read))
-                for state, total, text in steps:
+                for state, total, chain in steps:
                     if state not in ahead or total < ahead[state][0]:
-                        ahead[state] = (total, text)
+                        ahead[state] = (total, chain)
             paths = ahead
-        return min((cost + self.cost[a, b, 0], read) for (a, b), (cost, read) in paths.items())[1] or word
+        _, read = min(paths.items(), key=lambda path: path[1][0] + self.cost[*path[0], 0])[1]
+        letters = []
+        while read:
+            letters.append(read[0])
+            read = read[1]
+        return "".join(reversed(letters)) or word
 
 
 def term_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -176,3 +176,8 @@ def test_disguised_words_are_restored():
     np.add.at(triples, (codes[:-2] * 64 + codes[1:-1]) * 64 + codes[2:], 1)
     restorer = toxicity.Restorer(triples)
     assert [restorer.restore(w) for w in ("1d10t", "m0r0n", "s t u p i d", "idiooot", "The 5")] == ["idiot", "moron", "stupid", "idiot", "the 5"]
+    # Made-up disguises: long stretches, signs at the end, spacing with signs, a long spaced run.
+    hidden = ("idi" + "o" * 60 + "t", "idi07", "i d 1 o t", "1 d 1 0 t", " ".join("stupididiotandmoron"), "said!", "1 2 3 4 5")
+    assert [restorer.restore(w) for w in hidden] == ["idiot", "idiot", "idiot", "idiot", "stupididiotandmoron", "said!", "1 2 3 4 5"]
+    assert restorer.restore("so $$") == "so $$" and restorer.restore("idi07!") == "idiot!"
+    assert len(restorer.restore("a 1 " * 50_000)) < 200_000

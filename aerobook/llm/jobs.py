@@ -13,6 +13,7 @@ from .near_vectors import link_near_vectors
 from .packing import pack_documents
 from .personal_data import find_personal_data
 from .quality import learn_quality, score_quality
+from .subword_pieces import decode_texts, default_model, encode_texts
 from .toxicity import learn_toxicity, score_toxicity
 
 GOOD_QUALITY, TOXIC = 0.7, 0.5
@@ -74,3 +75,15 @@ def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, aside = table(spark, folder, "documents"), held_out(5, 0)
     scored = score_toxicity(docs, learn_toxicity(docs, table(spark, folder, "labels"), ~aside))
     return scored.select("doc_id", aside.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids and what they decode to, as digests."""
+    model = default_model()
+    decoded = decode_texts(encode_texts(table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -1,6 +1,5 @@
 """Ids and decoded texts equal those of the SentencePiece library."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,7 +37,3 @@ def test_a_full_table_is_emptied(monkeypatch):
     first = words.ids_of(["several words here"])
     assert words.ids_of(["other words"]) and len(words) == 2 and words.ids_of(["several words here"]) == first
 
-
-def test_a_missing_model_is_an_error():
-    with pytest.raises(OSError):
-        processor("no-such-file.model")

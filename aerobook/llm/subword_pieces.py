@@ -25,7 +25,7 @@ from .batches import text_parts, texts_of
 MARKER = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 #: A task's table is emptied beyond so many characters of distinct words.
-TABLE_CHARS = 1 << 24
+TABLE_CHARS = 1 << 21
 
 
 @cache
@@ -91,7 +91,8 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches):
         model = processor(model_path)
         for batch in batches:
-            texts = [model.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
+            # One text's ids at a time become Python numbers.
+            texts = [model.decode(ids.as_py()) if ids.is_valid and len(ids) else "" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())], [*names, "text"])
 
     return rest.mapInArrow(decode, T.StructType([*rest.schema, T.StructField("text", T.StringType())]))

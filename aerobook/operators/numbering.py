@@ -81,3 +81,17 @@ def number_within(
         cols[total_name] = F.col("_nbtot").cast("bigint")
     out = out.withColumns(cols)
     return out.drop(*bnames, "_nlpos", "_nlcum", "_nbpos0", "_nbcum0", "_nbtot")
+
+
+def running_max_within(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], block_cols: Sequence[Column], value_col: str, name: str
+) -> DataFrame:
+    """Add the largest ``value_col`` of a row and all rows before it in its group, block by block like ``number_within``."""
+    bnames = [f"_mb{i}" for i in range(len(block_cols))]
+    keys = [*group_cols, *bnames]
+    d = df.withColumns(dict(zip(bnames, block_cols)))
+    earlier = Window.partitionBy(*group_cols).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = d.groupBy(*keys).agg(F.max(value_col).alias("_mbv")).withColumn("_mb", F.max("_mbv").over(earlier)).drop("_mbv")
+    inside = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_mi", F.max(value_col).over(inside)).join(blocks, keys)
+    return d.withColumn(name, F.greatest("_mi", "_mb")).drop(*bnames, "_mi", "_mb")

@@ -26,6 +26,7 @@ from aerobook.operators import (
     network,
     packing,
     passengers,
+    rebooking,
     reports,
     risk,
 )
@@ -36,6 +37,8 @@ from aerobook.sources import exports
 from aerobook.sources import airports as airport_list
 from aerobook.sources.sinks import write_table
 from aerobook.sources.tables import path_exists, read_table, table_path, table_version
+from aerobook.streaming import bookings as ingest
+from aerobook.streaming import checkins
 from aerobook.sources.workbook import RAW_BOOKING_SCHEMA, missing_booking_fields
 
 _PIPELINES: dict[tuple, BookingPipeline] = {}
@@ -207,6 +210,11 @@ def allocation_what_if(spark, folder, capacity: int = 300, threshold: int = 150,
     return packing.route_day_summary(packing.place_bookings(p.valid, config))
 
 
+def rebook_cancelled_parties(spark, folder):
+    p = pipeline(spark, folder)
+    return rebooking.rebook_cancelled_parties(p.placed, p.flights, p.config.capacity)
+
+
 def booking_confirmations(spark, folder):
     p = pipeline(spark, folder)
     return followup.booking_confirmations(p.clean, p.placed, p.reservations, p.assignments)
@@ -384,6 +392,45 @@ def checkin_by_channel(spark, folder):
     return checkin.checkin_by_channel(_requests(spark, folder))
 
 
+# --- streams over stored tables -------------------------------------------------------------
+#
+# Each reads the files of a stored table as a stream until none is left. ``out_dir``
+# keeps what it stores and its checkpoint: a second call goes on where the first stopped.
+
+def _files_of(folder: str, name: str) -> str:
+    """A pattern that only the stored table matches; a stream reads a single file by pattern, but not by its plain path."""
+    path = table_path(folder, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def check_in_stream(spark, folder, out_dir: str | None = None, files_per_batch: int | None = None):
+    """The manifest after a stream of all check-in requests."""
+    p, out_dir = pipeline(spark, folder), out_dir or scratch_dir(spark, "checkin")
+    log, checkpoint = os.path.join(out_dir, "log"), os.path.join(out_dir, "checkpoint")
+    checkins.start_check_in_stream(
+        spark, _files_of(folder, "checkin_requests"), p.reservations, log, checkpoint, files_per_batch
+    ).awaitTermination()
+    return checkins.manifest_with_log(p.manifest, spark.read.parquet(log))
+
+
+def checkin_stream_hourly_table(spark, folder, out_dir: str | None = None, files_per_batch: int | None = None):
+    """Requests and bookings per hour, in a stored table that every micro-batch updates."""
+    out_dir = out_dir or scratch_dir(spark, "hourly")
+    checkins.start_hourly_count_stream(
+        spark, _files_of(folder, "checkin_requests"), out_dir, os.path.join(out_dir, "checkpoint"), files_per_batch
+    ).awaitTermination()
+    return checkins.hourly_counts(spark, out_dir)
+
+
+def streaming_booking_ingest(spark, folder, out_dir: str | None = None, files_per_batch: int | None = None):
+    """Cleaned bookings, ingested as a stream; with ``files_per_batch``, files must hold whole workbooks."""
+    out_dir = out_dir or scratch_dir(spark, "ingest")
+    ingest.start_booking_ingest(
+        spark, _files_of(folder, "pnr_rows"), out_dir, os.path.join(out_dir, "checkpoint"), files_per_batch
+    ).awaitTermination()
+    return ingest.stored_bookings(spark, out_dir)
+
+
 def no_show_risk_model(spark, folder):
     p = pipeline(spark, folder)
     return risk.no_show_risk_model(p.reservations, _checked_in(spark, folder))
@@ -463,6 +510,10 @@ def profile_unknown_flights(spark, folder):
     )
 
 
+def rebook_cancelled_flights(spark, folder):
+    return rebooking.rebook_cancelled_flights(_timetable(spark, folder), _tickets(spark, folder))
+
+
 def flight_service_counts(spark, folder):
     return exports_quality.flight_service_counts(_tickets(spark, folder))
 

@@ -10,7 +10,6 @@ replayed after a crash replaces its own partial output instead of doubling it.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerobook.operators.cleaning import CLEAN_COLUMNS, clean_bookings
 from aerobook.sources.tables import path_exists
 from aerobook.sources.workbook import assemble_booking_rows
+from aerobook.streaming.checkins import run_name
 
 PNR_SCHEMA = (
     "row_seq bigint, file_name string, sheet_name string, table_no int, row_no int, "
@@ -92,7 +92,6 @@ def start_booking_ingest(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(source_dir)
-    run = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
-    writer = rows.writeStream.foreachBatch(_ingest_batch(out_dir, run)).option("checkpointLocation", checkpoint_dir)
+    writer = rows.writeStream.foreachBatch(_ingest_batch(out_dir, run_name(checkpoint_dir))).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

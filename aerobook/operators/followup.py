@@ -54,3 +54,27 @@ def seat_map_usage(assignments: DataFrame, placed: DataFrame, seat_map: DataFram
         seat_map.join(sold, "seat_number", "left").join(first, "seat_number", "left")
         .select("seat_number", "cabin", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts))
     )
+
+
+SEAT = ["departure", "origin", "dest", "seat_number"]
+HOLDER = ["first_name", "last_name", "address", "age"]
+
+
+def manifest_with_holders(checked: DataFrame, passengers: DataFrame) -> DataFrame:
+    """The manifest in terms that do not depend on a run: the seat by flight time and route, its holder by identity."""
+    return checked.join(passengers, "passenger_id").select(*SEAT, *HOLDER, "checked_in")
+
+
+def manifest_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Seats that differ between two manifests with holders, each with ``change`` and how it is in the later one.
+
+    ``change`` is 'added', 'removed', 'passenger' (another holder) or 'check_in'
+    (only the flag differs). Seats that are alike in both are left out.
+    """
+    state = [*HOLDER, "checked_in"]
+    before = earlier.select(*SEAT, F.struct(*state).alias("old"))
+    after = later.select(*SEAT, F.struct(*state).alias("new"))
+    same_holder = F.struct(*(f"old.{c}" for c in HOLDER)) == F.struct(*(f"new.{c}" for c in HOLDER))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same_holder, "passenger").otherwise("check_in")
+    both = before.join(after, SEAT, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    return both.select(*SEAT, change.alias("change"), "new.*")

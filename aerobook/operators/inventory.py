@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ def build_reservations(parties: DataFrame) -> DataFrame:
     return parties.select(*RESERVATION_COLUMNS)
 
 
-def build_seat_inventory(flights: DataFrame, seat_map: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Every seat of every flight with its holder, 0 when vacant.
+def build_seat_inventory(flights: DataFrame, seat_map: DataFrame, assignments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every seat of every flight with its holder, 0 when vacant, and the columns of ``flights`` named in ``keep``.
 
     Sold seats are first gathered per flight into a map of at most one aircraft
     load, and only (flight, map) rows are shuffled; the expansion to every seat
@@ -45,11 +47,11 @@ def build_seat_inventory(flights: DataFrame, seat_map: DataFrame, assignments: D
     held = assignments.groupBy("flight_id").agg(
         F.map_from_entries(F.collect_list(F.struct("seat_number", "passenger_id"))).alias("_held")
     )
-    per_flight = flights.select("flight_id").join(held, "flight_id", "left")
+    per_flight = flights.select("flight_id", *keep).join(held, "flight_id", "left")
     grid = per_flight.crossJoin(F.broadcast(seat_map.select("seat_number", "cabin")))
     holder = F.try_element_at(F.col("_held"), F.col("seat_number"))
     return grid.select(
-        "flight_id", "seat_number", "cabin", F.coalesce(holder, F.lit(0)).cast("bigint").alias("passenger_id")
+        "flight_id", "seat_number", "cabin", F.coalesce(holder, F.lit(0)).cast("bigint").alias("passenger_id"), *keep
     )
 
 

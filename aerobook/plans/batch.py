@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerobook.config import AllocationConfig
-from aerobook.operators import checkin, cleaning, packing, passengers
+from aerobook.operators import checkin, cleaning, inventory, packing, passengers, schedule
 from aerobook.operators.export_load import PROFILE_UNIQUE, TIMETABLE_UNIQUE, settle_rows
-from aerobook.operators.packing import ALLOCATION_COLUMNS
 from aerobook.plans.pipeline import BookingPipeline
 from aerobook.sources.airports import load_airport_list
 from aerobook.sources.sinks import materialize, write_table
@@ -19,8 +19,43 @@ from aerobook.sources.workbook import assemble_booking_rows
 
 STORED_TABLES = ["airports", "passengers", "seats", "flights", "reservations", "seat_inventory", "manifest"]
 
-# Partition columns of stored tables whose readers filter on them.
-PARTITIONING = {"flights": ["travel_day"]}
+
+def day_tables(flights: DataFrame, parties: DataFrame, assignments: DataFrame, seat_map: DataFrame) -> dict[str, DataFrame]:
+    """The tables stored in one folder per ``travel_day``, so that one day is read or replaced without the others."""
+    day = F.to_date("departure").alias("travel_day")
+    return {
+        "flights": flights,
+        "reservations": inventory.build_reservations(parties).select("*", day),
+        "seat_inventory": inventory.build_seat_inventory(flights, seat_map, assignments, keep=["travel_day"]),
+        "manifest": inventory.build_manifest(assignments, flights).select("*", day),
+        "seat_assignments": assignments.join(flights.select("flight_id", "travel_day"), "flight_id"),
+    }
+
+
+def write_days(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Add rows to a table stored by travel day, or replace the days they belong to."""
+    writer = df.hint("rebalance", "travel_day").write.mode("overwrite" if replace else "append")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("travel_day").parquet(path)
+
+
+def store_run(p: BookingPipeline, airport_lines: DataFrame, out_dir: str) -> None:
+    """Store a run's tables under ``out_dir``, replacing what an earlier run stored there.
+
+    Beside the seven tables these are rejected and unroutable bookings with their
+    reasons, and what later deliveries build on: valid bookings and seat assignments.
+    """
+    whole = {
+        "airports": load_airport_list(airport_lines),
+        "passengers": p.passengers,
+        "seats": p.seat_map,
+        "rejected_bookings": cleaning.rejected_bookings(p.clean),
+        "unroutable_bookings": packing.unroutable_bookings(p.placed),
+    }
+    for name, df in whole.items():
+        write_table(df, os.path.join(out_dir, name))
+    by_day = day_tables(p.flights, p.parties, p.assignments, p.seat_map) | {"bookings": p.valid}
+    for name, df in by_day.items():
+        write_table(df.hint("rebalance", "travel_day"), os.path.join(out_dir, name), ["travel_day"])
 
 
 def reservation_batch_run(
@@ -30,35 +65,10 @@ def reservation_batch_run(
     out_dir: str,
     config: AllocationConfig | None = None,
 ) -> DataFrame:
-    """Build and store the seven tables under ``out_dir``; return (table_name, row_count).
-
-    Rejected and unroutable bookings are stored as quarantine tables with their
-    reasons. Rerunning over the same inputs replaces every table.
-    """
-    p = BookingPipeline(spark, pnr_rows, config)
-    tables = {
-        "airports": load_airport_list(airport_lines),
-        "passengers": p.passengers,
-        "seats": p.seat_map,
-        "flights": p.flights,
-        "reservations": p.reservations,
-        "seat_inventory": p.inventory,
-        "manifest": p.manifest,
-    }
-    for name, df in tables.items():
-        write_table(df, os.path.join(out_dir, name), PARTITIONING.get(name))
-    write_table(cleaning.rejected_bookings(p.clean), os.path.join(out_dir, "rejected_bookings"))
-    write_table(packing.unroutable_bookings(p.placed), os.path.join(out_dir, "unroutable_bookings"))
-    counts = [
-        spark.read.parquet(os.path.join(out_dir, name)).select(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-        )
-        for name in STORED_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    """Build and store the seven tables under ``out_dir`` (see ``store_run``); return (table_name, row_count)."""
+    store_run(BookingPipeline(spark, pnr_rows, config), airport_lines, out_dir)
+    counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in stored_tables(spark, out_dir).items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_export_load(timetable: DataFrame, profiles: DataFrame, tickets: DataFrame, out_dir: str) -> DataFrame:
@@ -100,8 +110,17 @@ def check_in_at_counter(manifest: DataFrame, out_dir: str, passenger_id: int, fl
     return spark.read.parquet(version(last + 1))
 
 
+STORED_COLUMNS = {
+    "flights": schedule.FLIGHT_COLUMNS,
+    "reservations": inventory.RESERVATION_COLUMNS,
+    "seat_inventory": inventory.INVENTORY_COLUMNS,
+    "manifest": inventory.MANIFEST_COLUMNS,
+}
+
+
 def stored_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in STORED_TABLES}
+    """The seven tables of a stored run, without the columns that only serve their layout."""
+    return {name: spark.read.parquet(os.path.join(out_dir, name)).select(*STORED_COLUMNS.get(name, ["*"])) for name in STORED_TABLES}
 
 
 def upsert_passenger_register(spark: SparkSession, pnr_rows: DataFrame, split_file: str, out_dir: str) -> DataFrame:
@@ -117,47 +136,3 @@ def upsert_passenger_register(spark: SparkSession, pnr_rows: DataFrame, split_fi
     v2 = os.path.join(out_dir, "passengers_v2")
     write_table(merged, v2)
     return spark.read.parquet(v2)
-
-
-def incremental_allocation(
-    spark: SparkSession,
-    stored_placed: DataFrame,
-    all_valid: DataFrame,
-    new_valid: DataFrame,
-    config: AllocationConfig | None = None,
-) -> DataFrame:
-    """Update a stored packing result after a new delivery, re-packing only affected route-days.
-
-    A route-day is re-packed when the delivery adds a booking to it, or when the
-    delivery changes the served airports so that some of its bookings change
-    routing. Every other route-day keeps its stored result. Returns the
-    allocation rows with ``recomputed`` marking re-packed route-days.
-    """
-    config = config or AllocationConfig()
-    routed = packing.route_outcome(all_valid)
-    old_status = stored_placed.select(
-        "booking_seq",
-        F.when(F.col("outcome").isin(packing.SELF_ROUTE, packing.UNSERVED_DEST), F.col("outcome")).alias("old_rs"),
-    )
-    changed = routed.join(old_status, "booking_seq").filter(
-        ~F.col("route_status").eqNullSafe(F.col("old_rs"))
-    )
-    touched = (
-        new_valid.select(*cleaning.ROUTE_DAY)
-        .unionByName(changed.select(*cleaning.ROUTE_DAY))
-        .distinct()
-    )
-    touched = materialize(touched)
-    affected = routed.join(touched, cleaning.ROUTE_DAY, "left_semi")
-    queued = packing.booking_queues(affected.filter(F.col("route_status").isNull()).drop("route_status"))
-    repacked = packing.pack_queues(queued, config)
-    unrouted = affected.filter(F.col("route_status").isNotNull()).select(
-        "booking_seq", *cleaning.ROUTE_DAY,
-        F.lit(None).cast("int").alias("queue_pos"), F.lit(None).cast("bigint").alias("waiting"),
-        F.lit(None).cast("int").alias("leg"), F.col("route_status").alias("outcome"),
-    )
-    fresh = repacked.select(*ALLOCATION_COLUMNS).unionByName(unrouted).withColumn("recomputed", F.lit(True))
-    kept = stored_placed.join(touched, cleaning.ROUTE_DAY, "left_anti").select(*ALLOCATION_COLUMNS).withColumn(
-        "recomputed", F.lit(False)
-    )
-    return kept.unionByName(fresh)

@@ -30,13 +30,13 @@ from aerobook.operators import (
     reports,
     risk,
 )
-from aerobook.plans import batch
+from aerobook.plans import batch, updates
 from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
 from aerobook.sources import exports
 from aerobook.sources import airports as airport_list
 from aerobook.sources.sinks import write_table
-from aerobook.sources.tables import path_exists, read_table, table_path, table_version
+from aerobook.sources.tables import read_table, table_path, table_version
 from aerobook.streaming import bookings as ingest
 from aerobook.streaming import checkins
 from aerobook.sources.workbook import RAW_BOOKING_SCHEMA, missing_booking_fields
@@ -150,7 +150,12 @@ def build_manifest(spark, folder):
     return pipeline(spark, folder).manifest
 
 
-_STORED_RUNS: dict[tuple[int, str], str] = {}
+_STORED_RUNS: dict[tuple, str] = {}
+
+
+def _run_key(spark, folder) -> tuple:
+    versions = (table_version(spark, table_path(folder, name)) for name in ("pnr_rows", "airport_lines"))
+    return spark.sparkContext.applicationId, folder, *versions
 
 
 def reservation_batch_run(spark, folder, out_dir: str | None = None):
@@ -158,19 +163,20 @@ def reservation_batch_run(spark, folder, out_dir: str | None = None):
     counts = batch.reservation_batch_run(
         spark, read_table(spark, folder, "airport_lines"), read_table(spark, folder, "pnr_rows"), out_dir
     )
-    _STORED_RUNS[(id(spark), os.path.abspath(folder))] = out_dir
+    _STORED_RUNS[_run_key(spark, folder)] = out_dir
     return counts
 
 
+def _stored_run(spark, folder) -> str:
+    """Where this session's batch run over the present input is stored; without one, it runs first."""
+    if _run_key(spark, folder) not in _STORED_RUNS:
+        reservation_batch_run(spark, folder)
+    return _STORED_RUNS[_run_key(spark, folder)]
+
+
 def built_table_integrity(spark, folder, out_dir: str | None = None):
-    """Checks over the stored tables of a batch run; runs one first if this session has none."""
-    key = (id(spark), os.path.abspath(folder))
-    if out_dir is None and key in _STORED_RUNS:
-        out_dir = _STORED_RUNS[key]
-    elif out_dir is None or not path_exists(spark, os.path.join(out_dir, "manifest")):
-        out_dir = out_dir or scratch_dir(spark, "batch")
-        reservation_batch_run(spark, folder, out_dir).collect()
-    return integrity.built_table_integrity(batch.stored_tables(spark, out_dir))
+    """Checks over the tables of the batch run stored under ``out_dir``, by default over this session's own."""
+    return integrity.built_table_integrity(batch.stored_tables(spark, out_dir or _stored_run(spark, folder)))
 
 
 def _middle_file(pnr_rows: DataFrame) -> str:
@@ -184,14 +190,32 @@ def upsert_passenger_register(spark, folder, split_file: str | None = None, out_
     return batch.upsert_passenger_register(spark, pnr, split_file, out_dir or scratch_dir(spark, "register"))
 
 
-def incremental_allocation(spark, folder, split_file: str | None = None):
-    """Allocate the files before ``split_file``, then add the rest incrementally."""
-    pnr = read_table(spark, folder, "pnr_rows")
-    split_file = split_file or _middle_file(pnr)
-    first = BookingPipeline(spark, pnr.filter(F.col("file_name") < split_file))
-    everything = pipeline(spark, folder)
-    new_valid = everything.valid.join(first.valid.select("booking_seq"), "booking_seq", "left_anti")
-    return batch.incremental_allocation(spark, first.placed, everything.valid, new_valid)
+def _last_file(pnr_rows: DataFrame) -> str:
+    return pnr_rows.agg(F.max("file_name")).first()[0]
+
+
+def incremental_allocation(spark, folder, split_file: str | None = None, out_dir: str | None = None):
+    """Store a run over the files before ``split_file`` (default: the last file), then add the others to it."""
+    pnr, out_dir = read_table(spark, folder, "pnr_rows"), out_dir or scratch_dir(spark, "incremental")
+    split_file = split_file or _last_file(pnr)
+    batch.store_run(BookingPipeline(spark, pnr.filter(F.col("file_name") < split_file)), read_table(spark, folder, "airport_lines"), out_dir)
+    updates.add_delivery(spark, out_dir, pnr.filter(F.col("file_name") >= split_file))
+    return updates.seated_travellers(spark, out_dir)
+
+
+def flight_manifest_changes(spark, folder, split_file: str | None = None, received_before: str = "2026-05-01 00:00:00", out_dir: str | None = None):
+    """What changed on the checked-in manifest since the run over earlier files and requests.
+
+    Both manifests and the changes are stored side by side under ``out_dir``.
+    """
+    pnr, out_dir = read_table(spark, folder, "pnr_rows"), out_dir or scratch_dir(spark, "changes")
+    first, now = BookingPipeline(spark, pnr.filter(F.col("file_name") < (split_file or _last_file(pnr)))), pipeline(spark, folder)
+    early = _requests(spark, folder).filter(F.col("received_at") < F.lit(received_before).cast("timestamp_ntz"))
+    runs = {"earlier": (first, checkin.check_in_batch(first.manifest, first.reservations, early)), "later": (now, _checked_in(spark, folder))}
+    earlier, later = (
+        _store(spark, followup.manifest_with_holders(checked, p.passengers), name, os.path.join(out_dir, name)) for name, (p, checked) in runs.items()
+    )
+    return _store(spark, followup.manifest_changes(earlier, later), "feed", os.path.join(out_dir, "feed"))
 
 
 def unroutable_bookings(spark, folder):

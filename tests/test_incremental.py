@@ -1,20 +1,94 @@
 """Incremental forms end where a full run over all deliveries does."""
 
+import datetime as dt
 import os
 import tempfile
 
-from aerobook.plans import jobs
+import pytest
+from pyspark.sql import functions as F
+
+from aerobook.operators import followup
+from aerobook.plans import batch, jobs, updates
+from aerobook.plans.pipeline import BookingPipeline
+from aerobook.plans.scratch import scratch_dir
+from aerobook.sources.tables import read_table
 
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_incremental_allocation_equals_full_allocation(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
-    inc = jobs.incremental_allocation(spark, folder)
-    assert inc.filter("recomputed").count() > 0 and inc.filter("NOT recomputed").count() > 0
-    assert _same(inc.drop("recomputed"), jobs.allocate_parties(spark, folder))
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def _in_plain_terms(tables):
+    """Stored tables without flight and passenger numbers: flights by departure and route, people by identity."""
+    flights = tables["flights"].select("flight_id", "departure", "origin", "dest")
+    people = tables["passengers"]
+    out = {"flights": tables["flights"].drop("flight_id")}
+    for name in ("reservations", "seat_inventory", "manifest"):
+        rows = tables[name].drop("departure", "origin", "dest").join(flights, "flight_id").join(people, "passenger_id", "left")
+        out[name] = rows.drop("flight_id", "passenger_id")
+    return out
+
+
+@pytest.mark.parametrize("name, at", [("sf0.01", 0.9), ("odd", 0.3), ("odd", 1.0)])
+def test_added_files_give_the_tables_of_a_full_run(spark, data_dir, name, at):
+    folder, out = os.path.join(data_dir, name), scratch_dir(spark, "incremental-test")
+    pnr, lines = read_table(spark, folder, "pnr_rows"), read_table(spark, folder, "airport_lines")
+    files = sorted(r.file_name for r in pnr.select("file_name").distinct().collect())
+    split = files[min(int(len(files) * at), len(files) - 1)]
+    batch.store_run(BookingPipeline(spark, pnr.filter(F.col("file_name") < split)), lines, out)
+    before, stored = {r.flight_id: r for r in batch.stored_tables(spark, out)["flights"].collect()}, _files(out)
+    days = updates.add_delivery(spark, out, pnr.filter(F.col("file_name") >= split))
+    tables = batch.stored_tables(spark, out)
+    full = jobs.reservation_batch_run(spark, folder) and batch.stored_tables(spark, jobs._stored_run(spark, folder))
+    got, wanted = _in_plain_terms(tables), _in_plain_terms(full)
+    for table in got:
+        assert _same(got[table], wanted[table].select(*got[table].columns)), table
+    after = {r.flight_id: r for r in tables["flights"].collect()}
+    assert all(after.get(i, r) == r for i, r in before.items()) and all(i in before or i > max(before) for i in after)
+    assert tables["passengers"].count() == full["passengers"].count()
+    # Files of days without a changed queue are the very files of the first run.
+    untouched = {f for f in stored if "travel_day=" in f and not any(f"travel_day={d}" in f for d in days)}
+    assert untouched <= _files(out)
+    assert updates.add_delivery(spark, out, pnr) == []
+
+
+def test_a_new_origin_gives_flights_to_bookings_set_aside(spark):
+    schema = "origin string, dest string, travel_day date"
+    day = dt.date(2026, 4, 1)
+    stored = spark.createDataFrame([("AAA", "CCC", day), ("AAA", "BBB", day), ("BBB", "BBB", day), ("BBB", "AAA", day)], schema)
+    delivered = spark.createDataFrame([("CCC", "DDD", day), ("CCC", "CCC", day)], schema)
+    assert [(r.origin, r.dest) for r in updates.changed_route_days(stored, delivered).collect()] == [("AAA", "CCC")]
+
+
+def test_incremental_allocation_lists_every_seat(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    got, seats = jobs.incremental_allocation(spark, folder), jobs.assign_seats(spark, folder)
+    people = jobs.clean_bookings(spark, folder).select("booking_seq", "first_name", "last_name", "address", "age")
+    assert _same(got.select("seat_number", *people.columns), seats.select("seat_number", "booking_seq").join(people, "booking_seq").select("seat_number", *people.columns))
+
+
+def test_changes_lead_from_one_manifest_to_the_next(spark, data_dir):
+    out = scratch_dir(spark, "changes-test")
+    feed = jobs.flight_manifest_changes(spark, os.path.join(data_dir, "sf0.001"), out_dir=out)
+    earlier, later = (spark.read.parquet(os.path.join(out, name)) for name in ("earlier", "later"))
+    assert {r.change for r in feed.select("change").distinct().collect()} >= {"added", "passenger", "check_in"}
+    seat = ["departure", "origin", "dest", "seat_number"]
+    applied = earlier.join(feed, seat, "left_anti").unionByName(feed.filter("change <> 'removed'").drop("change"))
+    assert _same(applied, later) and feed.count() == feed.select(*seat).distinct().count()
+    assert followup.manifest_changes(later, later).isEmpty()
+
+
+def test_kinds_of_change(spark):
+    schema = "departure timestamp_ntz, origin string, dest string, seat_number string, first_name string, last_name string, address string, age int, checked_in int"
+    row = lambda seat, name, flag: (dt.datetime(2026, 4, 1, 23), "AAA", "BBB", seat, name, "L", "A", 30, flag)
+    earlier = spark.createDataFrame([row("1A", "Ann", 0), row("1D", "Ann", 1), row("1G", "Ann", 0), row("1K", "Ann", 0)], schema)
+    later = spark.createDataFrame([row("1A", "Ann", 0), row("1D", "ann", 1), row("1G", "Ann", 1), row("2A", "Bo", 0)], schema)
+    changes = {(r.seat_number, r.change, r.first_name, r.checked_in) for r in followup.manifest_changes(earlier, later).collect()}
+    assert changes == {("1D", "passenger", "ann", 1), ("1G", "check_in", "Ann", 1), ("1K", "removed", None, None), ("2A", "added", "Bo", 0)}
 
 
 def test_upserted_register_equals_register_over_everything(spark, data_dir):

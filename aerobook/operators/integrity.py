@@ -7,8 +7,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from aerobook.functions.text import strip_text
+from aerobook.functions.timefmt import parse_day_first_timestamp
 
 
 def _repeats(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,3 +71,49 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: list[str], parent
     """Child rows whose key matches no parent row."""
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols or on, on)]).distinct()
     return child.join(keys, on, "left_anti")
+
+
+# Declared widths in characters. Text that is not listed may have 100; a width that holds in one table only is listed with it.
+TEXT_WIDTH = 100
+TEXT_WIDTHS = {
+    "address": 200, "airport_id": 3, "meal": 3, "origin": 3, "dest": 3, "gender": 1, "luggage_count": 1,
+    ("timetable", "origin"): 100, ("timetable", "dest"): 100,
+}
+# Whole numbers in exports, with their width if one is declared.
+NUMBER_WIDTHS = {"age": None, "seat_no": None, "phone": 10, "total_seats": 3, "duration_hours": 2, "gate": 2}
+TIMES = ("departure", "arrival")
+
+
+def column_problem(table: str, field: T.StructField) -> Column:
+    """What is wrong with a value: 'missing', else 'type', else 'width'; null if nothing is.
+
+    Surrounding white space does not count. A column stored as a number or time
+    has the right type already and can only be missing.
+    """
+    name = field.name
+    if not isinstance(field.dataType, T.StringType):
+        return F.when(F.col(name).isNull(), "missing")
+    value = strip_text(name)
+    problem = F.when(value.isNull() | (value == ""), "missing")
+    if name in TIMES:
+        return problem.when(parse_day_first_timestamp(value).isNull(), "type")
+    if name in NUMBER_WIDTHS:
+        width, problem = NUMBER_WIDTHS[name], problem.when(~value.rlike("^-?[0-9]+$"), "type")
+    else:
+        width = TEXT_WIDTHS.get((table, name), TEXT_WIDTHS.get(name, TEXT_WIDTH))
+    return problem.when(F.length(value) > width, "width") if width else problem
+
+
+def declared_column_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, problem, violations): values that break the declared NOT NULL, type or width.
+
+    Every column of every table is required. Each table is scanned once.
+    """
+    found = []
+    for table, df in tables.items():
+        checked = df.select(*(column_problem(table, field).alias(field.name) for field in df.schema))
+        kinds = [(field.name, problem) for field in df.schema for problem in ("missing", "type", "width")]
+        counts = checked.agg(*(F.count_if(F.col(column) == problem).alias(f"{column} {problem}") for column, problem in kinds))
+        rows = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"), F.col(f"`{c} {p}`").alias("violations")) for c, p in kinds))
+        found.append(counts.select(F.explode(rows).alias("row")).select(F.lit(table).alias("table_name"), "row.*"))
+    return reduce(DataFrame.unionByName, found).filter("violations > 0")

@@ -38,7 +38,7 @@ def build_reservations(parties: DataFrame) -> DataFrame:
 
 
 def build_seat_inventory(flights: DataFrame, seat_map: DataFrame, assignments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every seat of every flight with its holder, 0 when vacant, and the columns of ``flights`` named in ``keep``.
+    """Every seat of every flight with its holder, 0 when vacant, and the columns of ``flights`` named in ``keep``, by which rows are then gathered.
 
     Sold seats are first gathered per flight into a map of at most one aircraft
     load, and only (flight, map) rows are shuffled; the expansion to every seat
@@ -48,6 +48,8 @@ def build_seat_inventory(flights: DataFrame, seat_map: DataFrame, assignments: D
         F.map_from_entries(F.collect_list(F.struct("seat_number", "passenger_id"))).alias("_held")
     )
     per_flight = flights.select("flight_id", *keep).join(held, "flight_id", "left")
+    if keep:
+        per_flight = per_flight.hint("rebalance", *keep)
     grid = per_flight.crossJoin(F.broadcast(seat_map.select("seat_number", "cabin")))
     holder = F.try_element_at(F.col("_held"), F.col("seat_number"))
     return grid.select(

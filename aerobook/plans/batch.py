@@ -55,7 +55,8 @@ def store_run(p: BookingPipeline, airport_lines: DataFrame, out_dir: str) -> Non
         write_table(df, os.path.join(out_dir, name))
     by_day = day_tables(p.flights, p.parties, p.assignments, p.seat_map) | {"bookings": p.valid}
     for name, df in by_day.items():
-        write_table(df.hint("rebalance", "travel_day"), os.path.join(out_dir, name), ["travel_day"])
+        # The inventory is gathered by day before it is expanded to every seat.
+        write_table(df if name == "seat_inventory" else df.hint("rebalance", "travel_day"), os.path.join(out_dir, name), ["travel_day"])
 
 
 def reservation_batch_run(

@@ -179,6 +179,13 @@ def built_table_integrity(spark, folder, out_dir: str | None = None):
     return integrity.built_table_integrity(batch.stored_tables(spark, out_dir or _stored_run(spark, folder)))
 
 
+def declared_column_violations(spark, folder, out_dir: str | None = None):
+    """Values of the exports and of a stored run that break the declared NOT NULL, type or width."""
+    stored = batch.stored_tables(spark, out_dir or _stored_run(spark, folder))
+    exported = {name: read_table(spark, folder, name) for name in ("timetable", "profiles", "tickets")}
+    return integrity.declared_column_violations(exported | {name: stored[name] for name in ("airports", "passengers", "seats", "flights", "reservations")})
+
+
 def _middle_file(pnr_rows: DataFrame) -> str:
     mid = pnr_rows.select(F.percentile_approx("row_seq", 0.5).alias("m")).first()["m"]
     return pnr_rows.filter(F.col("row_seq") >= mid).agg(F.min("file_name")).first()[0]

@@ -2,16 +2,19 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from aerobook.config import BOOKING_FIELDS
 from aerobook.operators import followup
 from aerobook.plans import batch, jobs, updates
 from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
 from aerobook.sources.tables import read_table
+from aerobook.streaming.bookings import PNR_SCHEMA
 
 
 def _same(a, b):
@@ -27,23 +30,56 @@ def _in_plain_terms(tables):
     flights = tables["flights"].select("flight_id", "departure", "origin", "dest")
     people = tables["passengers"]
     out = {"flights": tables["flights"].drop("flight_id")}
+    # Vacant seats are the rest of each flight's 300, which their number shows.
+    assert tables["seat_inventory"].count() == 300 * tables["flights"].count()
     for name in ("reservations", "seat_inventory", "manifest"):
-        rows = tables[name].drop("departure", "origin", "dest").join(flights, "flight_id").join(people, "passenger_id", "left")
+        rows = tables[name].filter("passenger_id <> 0").drop("departure", "origin", "dest").join(flights, "flight_id").join(people, "passenger_id", "left")
         out[name] = rows.drop("flight_id", "passenger_id")
     return out
 
 
-@pytest.mark.parametrize("name, at", [("sf0.01", 0.9), ("odd", 0.3), ("odd", 1.0)])
-def test_added_files_give_the_tables_of_a_full_run(spark, data_dir, name, at):
-    folder, out = os.path.join(data_dir, name), scratch_dir(spark, "incremental-test")
+@pytest.fixture(scope="module")
+def folder(spark):
+    """Four made-up workbooks over three airports and days; from the third on, a fourth airport has bookings of its own."""
+    rng, rows, seq = random.Random(4), [], 0
+    cells = lambda values: [(None, "String", str(v)) for v in values]
+    for book in range(4):
+        file = f"week{book}.xml"
+        rows.append((seq := seq + 1, file, "Sheet1", 1, 1, cells(BOOKING_FIELDS)))
+        for n in range(160):
+            origin, dest = rng.sample(["AAA", "BBB", "CCC"] if n % 8 else ["AAA", "BBB", "CCC", "DDD"], 2)
+            if origin == "DDD" and book < 2:
+                origin, dest = dest, origin
+            # The last workbook leaves the first day alone.
+            day = rng.choice([1, 2, 3]) if book < 3 else rng.choice([2, 3])
+            who = (rng.choice(["Ann", "Bo", "Cy", "Di"]), "Lee", f"{rng.randint(1, 40)} Road", rng.randint(20, 24))
+            time = f"{rng.randint(0, 23)}:{rng.randint(0, 59)}:7"
+            values = (*who, origin, dest, f"2026-04-0{day}", rng.choice(["first", "business", "economy"]), time, rng.choice([0, 1, 3, 30, 90, "x"]))
+            rows.append((seq := seq + 1, file, "Sheet1", 1, n + 2, cells(values)))
+    folder = scratch_dir(spark, "made-up-books")
+    tables = {
+        "pnr_rows": spark.createDataFrame(rows, PNR_SCHEMA),
+        "airport_lines": spark.createDataFrame([(1, "AAA"), (2, "BBB")], "line_no bigint, line string"),
+        "checkin_requests": spark.range(1, seq).selectExpr(
+            "id AS request_id", "id AS booking_seq", "TIMESTAMP_NTZ'2026-04-01 08:00:00' AS requested_at",
+            "IF(id % 3 = 0, TIMESTAMP_NTZ'2026-05-02 08:00:00', TIMESTAMP_NTZ'2026-04-01 08:00:01') AS received_at", "'web' AS channel",
+        ).filter("id % 2 = 0"),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("split", ["week1.xml", "week3.xml"])
+def test_added_files_give_the_tables_of_a_full_run(spark, folder, split):
+    out, whole = scratch_dir(spark, "incremental-test"), scratch_dir(spark, "whole-test")
     pnr, lines = read_table(spark, folder, "pnr_rows"), read_table(spark, folder, "airport_lines")
-    files = sorted(r.file_name for r in pnr.select("file_name").distinct().collect())
-    split = files[min(int(len(files) * at), len(files) - 1)]
     batch.store_run(BookingPipeline(spark, pnr.filter(F.col("file_name") < split)), lines, out)
     before, stored = {r.flight_id: r for r in batch.stored_tables(spark, out)["flights"].collect()}, _files(out)
     days = updates.add_delivery(spark, out, pnr.filter(F.col("file_name") >= split))
     tables = batch.stored_tables(spark, out)
-    full = jobs.reservation_batch_run(spark, folder) and batch.stored_tables(spark, jobs._stored_run(spark, folder))
+    batch.store_run(BookingPipeline(spark, pnr), lines, whole)
+    full = batch.stored_tables(spark, whole)
     got, wanted = _in_plain_terms(tables), _in_plain_terms(full)
     for table in got:
         assert _same(got[table], wanted[table].select(*got[table].columns)), table
@@ -52,7 +88,7 @@ def test_added_files_give_the_tables_of_a_full_run(spark, data_dir, name, at):
     assert tables["passengers"].count() == full["passengers"].count()
     # Files of days without a changed queue are the very files of the first run.
     untouched = {f for f in stored if "travel_day=" in f and not any(f"travel_day={d}" in f for d in days)}
-    assert untouched <= _files(out)
+    assert untouched <= _files(out) and bool(untouched) == (split == "week3.xml")
     assert updates.add_delivery(spark, out, pnr) == []
 
 
@@ -64,16 +100,15 @@ def test_a_new_origin_gives_flights_to_bookings_set_aside(spark):
     assert [(r.origin, r.dest) for r in updates.changed_route_days(stored, delivered).collect()] == [("AAA", "CCC")]
 
 
-def test_incremental_allocation_lists_every_seat(spark, data_dir):
-    folder = os.path.join(data_dir, "odd")
+def test_incremental_allocation_lists_every_seat(spark, folder):
     got, seats = jobs.incremental_allocation(spark, folder), jobs.assign_seats(spark, folder)
     people = jobs.clean_bookings(spark, folder).select("booking_seq", "first_name", "last_name", "address", "age")
     assert _same(got.select("seat_number", *people.columns), seats.select("seat_number", "booking_seq").join(people, "booking_seq").select("seat_number", *people.columns))
 
 
-def test_changes_lead_from_one_manifest_to_the_next(spark, data_dir):
+def test_changes_lead_from_one_manifest_to_the_next(spark, folder):
     out = scratch_dir(spark, "changes-test")
-    feed = jobs.flight_manifest_changes(spark, os.path.join(data_dir, "sf0.001"), out_dir=out)
+    feed = jobs.flight_manifest_changes(spark, folder, out_dir=out)
     earlier, later = (spark.read.parquet(os.path.join(out, name)) for name in ("earlier", "later"))
     assert {r.change for r in feed.select("change").distinct().collect()} >= {"added", "passenger", "check_in"}
     seat = ["departure", "origin", "dest", "seat_number"]

@@ -1,5 +1,6 @@
 """Key and reference checks on small made-up tables, and on the stored tables of a batch run."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -33,3 +34,38 @@ def test_batch_run_tables_and_integrity(spark, data_dir):
                            "manifest_passenger", "flight_airport"}
     assert checks["flight_key"] == checks["inventory_key"] == checks["manifest_flight"] == 0
     assert checks["manifest_passenger"] == checks["inventory_seat"] == 0
+
+
+def test_one_violation_of_each_kind(spark):
+    rows = {
+        "timetable": [("F1", "Delhi", " 01/04/2026 10:00\u00a0", "120"), ("", "x" * 101, "31/02/2026 10:00", "-999"), (None, "DEL", "2026-04-01", "N/A")],
+        "tickets": [("F1", "DEL", "01/04/2026 10:00", "7"), ("F1", "Delhi", "\t", "7"), ("F1", "Delhi", "01/04/2026 24:00", "12345678901234567890")],
+    }
+    tables = {
+        "timetable": spark.createDataFrame(rows["timetable"], "flight_code string, origin string, departure string, total_seats string"),
+        "tickets": spark.createDataFrame(rows["tickets"], "flight_code string, origin string, departure string, seat_no string"),
+        "flights": spark.createDataFrame([(1, 10**6), (None, 2)], "flight_id bigint, leg int"),
+    }
+    found = {tuple(r) for r in integrity.declared_column_violations(tables).collect()}
+    assert found == {
+        ("timetable", "flight_code", "missing", 2), ("timetable", "origin", "width", 1), ("timetable", "departure", "type", 2),
+        ("timetable", "total_seats", "type", 1), ("timetable", "total_seats", "width", 1),
+        ("tickets", "origin", "width", 2), ("tickets", "departure", "missing", 1), ("tickets", "departure", "type", 1),
+        ("flights", "flight_id", "missing", 1),
+    }
+
+
+def test_built_tables_with_known_violations(spark):
+    """Each check counts the rows that break it, here at least one."""
+    at = dt.datetime(2026, 4, 1, 23)
+    tables = {
+        "airports": spark.createDataFrame([("AAA",), ("BBB",)], "airport_id string"),
+        "passengers": spark.createDataFrame([(1,)], "passenger_id bigint"),
+        "seats": spark.createDataFrame([("1A",)], "seat_number string"),
+        "flights": spark.createDataFrame([(1, at, "AAA", "BBB"), (1, at, "AAA", "BBB"), (2, at, "AAA", "ZZZ")], "flight_id bigint, departure timestamp_ntz, origin string, dest string"),
+        "seat_inventory": spark.createDataFrame([(1, "1A")] * 3 + [(1, "9Z")], "flight_id bigint, seat_number string"),
+        "manifest": spark.createDataFrame([(1, 1), (8, 1), (2, 5), (2, 6)], "flight_id bigint, passenger_id bigint"),
+    }
+    assert {r.check: r.violations for r in integrity.built_table_integrity(tables).collect()} == {
+        "flight_key": 2, "flight_slot": 2, "inventory_key": 3, "inventory_seat": 1, "manifest_flight": 1, "manifest_passenger": 2, "flight_airport": 1,
+    }

@@ -19,6 +19,8 @@ EQUIVALENT = {
     "acknowledgement": "acknowledgment", "merchantibility": "merchantability", "favour": "favor", "http": "https", "copyright holder": "copyright owner",
     "per cent": "percent", "whilst": "while", "organisation": "organization", "version": "v",
 }
+# Some licences name their holder once more in this clause; who it is doesn't matter.
+HOLDER_CLAUSE, ANY_HOLDER = r" neither the names? of .*? nor ", " neither the name of the holder nor "
 COPYRIGHT_LINE = r"(?mi)^[\s#*/;-]*(copyright\b|\(c\)|©)[^\n]*([0-9]{4}|<year>)[^\n]*$"
 
 
@@ -39,7 +41,7 @@ def one_spelling(words: Column) -> Column:
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(words, r"\s+", " ")), F.lit(" "))
     for spelling, common in EQUIVALENT.items():
         spaced = F.replace(spaced, F.lit(f" {spelling} "), F.lit(f" {common} "))
-    return F.trim(spaced)
+    return F.trim(F.when(F.contains(spaced, F.lit(" neither the name")), F.regexp_replace(spaced, HOLDER_CLAUSE, ANY_HOLDER)).otherwise(spaced))
 
 
 def known_digests(spark: SparkSession, texts: dict[str, list[str]]) -> DataFrame:

@@ -88,7 +88,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     members = (
         docs.select("doc_id", "text").join(by_document.where("size(wanted) > 0"), "doc_id")
         .select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.root", "w.node", F.lit(1).alias("weight"), F.element_at("lines", F.col("w.pos") + 1).alias("line"))
+        .select("w.root", "w.node", F.lit(1).alias("weight"), F.get("lines", F.col("w.pos")).alias("line"))
+        .where("line is not null")
         .dropDuplicates(["node"])
     )
     with bloom_filtered_joins(spark):
@@ -107,24 +108,28 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return scratch.store(out, "drops")
 
 
+def _without_repeats(docs: DataFrame, threshold: float) -> DataFrame:
+    """``docs`` without repeated lines, and ``repeated lines``: the positions of those dropped, null if none was."""
+    drops = repeated_lines(docs, threshold).withColumnRenamed("drop", "repeated lines")
+    kept = F.expr("array_join(filter(split(text, '\\n', -1), (line, i) -> not array_contains(`repeated lines`, i)), '\\n')")
+    joined = docs.withColumn("lines before", F.size(F.split("text", "\n", -1))).join(drops.hint("merge"), "doc_id", "left")
+    return joined.withColumn("text", F.when(F.col("repeated lines").isNull(), F.col("text")).otherwise(kept))
+
+
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without repeated lines, with ``n_lines`` and ``n_dropped`` added.
+    """``docs`` without repeated lines, with ``n_lines`` and ``n_dropped`` added, which replace columns of these names.
 
     Blank lines stay. A null or empty text stays as it is. Rows that share a
     doc_id count as one document. Other columns pass through unchanged.
     """
-    drops = repeated_lines(docs, threshold)
-    kept = F.expr("array_join(filter(split(text, '\\n', -1), (line, i) -> not array_contains(drop, i)), '\\n')")
-    return (
-        docs.join(drops.hint("merge"), "doc_id", "left")
-        .withColumns({"n_lines": F.size(F.split("text", "\n", -1)), "n_dropped": F.coalesce(F.size("drop"), F.lit(0)), "text": F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept)})
-        .select(*docs.columns, "n_lines", "n_dropped")
-    )
+    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    dropped = F.coalesce(F.size("repeated lines"), F.lit(0))
+    return _without_repeats(docs, threshold).select(*others, F.col("lines before").alias("n_lines"), dropped.alias("n_dropped"))
 
 
 def keep_documents_with_own_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines; a document of which nothing but blank lines is left goes."""
-    cleaned = drop_repeated_lines(docs).where("n_dropped = 0 or trim(BOTH ' \\t\\r\\n' FROM text) <> ''")
+    cleaned = _without_repeats(docs, THRESHOLD).where("`repeated lines` is null or trim(BOTH ' \\t\\r\\n' FROM text) <> ''")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

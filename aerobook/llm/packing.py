@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import cache
 
@@ -28,14 +29,21 @@ SEQUENCE, END = 2048, 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Texts with a special token, or with white space so long that the fast encoder fails on it.
+UNUSUAL = re.compile(r"<\|endoftext\|>|\s{2000}")
+
+
 @cache
 def encoder(folder: str):
-    """The byte-level BPE of ``byte_bpe_50k`` from its rank file, which gives the ids of its JSON form faster."""
+    """A function from a text to its ids under ``byte_bpe_50k.json``; most texts are encoded from its rank file, which is faster."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    return lambda text: exact.encode(text, add_special_tokens=False).ids if UNUSUAL.search(text) else fast.encode_ordinary(text)
 
 
 def fullest_window(counts: np.ndarray, capacity: int) -> dict[int, int]:
@@ -95,7 +103,7 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, keep_ids: bool = False) -
     def cut(batches):
         from pyspark import TaskContext
 
-        task, encode = TaskContext.get().partitionId(), encoder(tokenizer_dir).encode_ordinary
+        task, encode = TaskContext.get().partitionId(), encoder(tokenizer_dir)
         for part in text_parts(batches):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), texts_of(part)):

@@ -39,7 +39,8 @@ DIGIT_WORDS = {
 DIGIT_WORD = re.compile(rf"\b(?:{'|'.join(DIGIT_WORDS)})\b|\bplus\b[\s-]*(?=(?:[0-9]|{'|'.join(DIGIT_WORDS)}))", re.I)
 SPELLED = re.compile(rf"\b(?:{'|'.join(DIGIT_WORDS)})[\s-]+(?:{'|'.join(DIGIT_WORDS)}|[0-9])", re.I)
 DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-AT_OR_DOT = re.compile(rf"\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+{DOT}\w)|(?<=\w){DOT}(?=\w)", re.I)
+# White space is looked at from its beginning only, or a long stretch of it would take the square of its length.
+AT_OR_DOT = re.compile(rf"(?<!\s)\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=\w)\s+at\s+(?=[\w-]+{DOT}\w)|(?<=\w){DOT}(?=\w)", re.I)
 DISGUISE = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s", re.I)
 
 

@@ -147,6 +147,9 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, limit: float = 0.5) -> Da
     """
     scratch = Scratch(docs.sparkSession, "secrets")
     findings = scratch.store(find_candidates(docs), "findings")
+    if findings.isEmpty():
+        nothing = findings.select("doc_id", "word_no", F.sha2("token", 256).alias("token_sha256"), F.length("token").alias("size"))
+        return nothing.withColumns({"score": F.lit(0.0), "is_secret": F.lit(False)})
     labelled = scratch.store(labelled, "labelled")
     dictionary = scratch.store(known_words(docs, findings.select("token").union(labelled.select("token"))), "dictionary")
     scored = learn_secrets(labelled, dictionary).transform(describe(findings, dictionary))

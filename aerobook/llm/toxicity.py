@@ -100,16 +100,16 @@ class Restorer:
         """Viterbi search over what each character may mean; states are the last two letters.
 
         A letter equal to the one before may also be a stretch of it, and signs
-        between letters may mean nothing.
+        between letters may mean nothing. Letters of other alphabets stand for themselves.
         """
         stretched = re.search(r"(.)\1\1", word) is not None
         # Each reading is a chain (last letter, chain before it), so that long words take no longer a letter.
         paths = {(0, 0): (0.0, None)}
         for c in word:
-            options = [(r, 0.5) for r in READINGS.get(c, "")] + ([(c, 0.0)] if c in LETTER else [])
+            options = [(r, 0.5) for r in READINGS.get(c, "")] + ([(c, 0.0)] if c.isalpha() else [])
             ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, read) in paths.items():
-                steps = [((b, LETTER[r]), cost + extra + self.cost[a, b, LETTER[r]], (r, read)) for r, extra in options]
+                steps = [((b, LETTER.get(r, 0)), cost + extra + self.cost[a, b, LETTER.get(r, 0)], (r, read)) for r, extra in options]
                 if not options or (stretched and read and any(r == read[0] for r, _ in options)):
                     steps.append(((a, b), cost + 0.1, read))
                 for state, total, chain in steps:

@@ -120,3 +120,12 @@ def test_links_between_very_tight_clusters_are_found(spark):
     vectors = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
     found = {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(vectors).collect()}
     assert [found[i] for i in range(720)] == [(n, 0) for n in exact_links(points).tolist()] == [(719, 0)] * 720
+
+
+def test_lines_of_rows_with_clashing_columns_and_ids(documents):
+    line = "one line that several documents have in common, long enough to be compared"
+    docs = documents([(1, f"a\nb\nc\nd\n{line}!"), (1, f"{line}?"), (2, line), (3, f"own text\n{line}")])
+    docs = docs.selectExpr("doc_id", "text", "'x' AS drop", "7 AS n_lines")
+    assert drop_repeated_lines(docs).columns == ["doc_id", "text", "drop", "n_lines", "n_dropped"]
+    kept = keep_documents_with_own_lines(docs).collect()
+    assert {(r["drop"], r.n_lines) for r in kept} == {("x", 7)} and {r.text for r in kept if r.doc_id == 3} == {"own text"}

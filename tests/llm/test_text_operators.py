@@ -4,6 +4,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -71,7 +72,7 @@ def test_packing_places_every_id_once(small, documents):
     docs = small("documents").unionByName(documents([(-1, None), (-2, ""), (-3, "word " * 9000)]))
     rows = pack_documents(docs, keep_ids=True).toPandas()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    encode = encoder(os.environ["TOKENIZER_DIR"]).encode_ordinary
+    encode = encoder(os.environ["TOKENIZER_DIR"])
     for doc_id, pieces in rows.sort_values("start").groupby("doc_id"):
         assert np.concatenate([np.frombuffer(x, "<u4") for x in pieces["ids"]]).tolist() == [*encode(texts[doc_id]), 1]
         assert pieces["start"].tolist() == [0, *pieces["length"].cumsum()[:-1]]
@@ -86,7 +87,7 @@ def test_ids_equal_those_of_the_json_vocabulary(small):
 
     json_form = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [r.text for r in small("documents").collect()] + ["　a\xa0 b​'S 12١ \U0001f600\r\n\t ", "<|not special|>  "]
-    assert [e.ids for e in json_form.encode_batch(texts, add_special_tokens=False)] == [encoder(os.environ["TOKENIZER_DIR"]).encode_ordinary(t) for t in texts]
+    assert [e.ids for e in json_form.encode_batch(texts, add_special_tokens=False)] == [encoder(os.environ["TOKENIZER_DIR"])(t) for t in texts]
 
 
 def test_licences_are_known_by_their_canonical_text(documents):
@@ -181,3 +182,31 @@ def test_disguised_words_are_restored():
     assert [restorer.restore(w) for w in hidden] == ["idiot", "idiot", "idiot", "idiot", "stupididiotandmoron", "said!", "1 2 3 4 5"]
     assert restorer.restore("so $$") == "so $$" and restorer.restore("idi07!") == "idiot!"
     assert len(restorer.restore("a 1 " * 50_000)) < 200_000
+    # Letters of other alphabets, made-up disguises again.
+    assert [restorer.restore(w)[:5] for w in ("дурак1", "głupi3c", "idi07")] == ["дурак", "głupi", "idiot"]
+
+
+def test_special_tokens_and_long_white_space_have_the_ids_of_the_json_vocabulary():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    json_form = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("one <|endoftext|> two", "a" + " " * 300_000 + "b", " " * 1999 + "x", "\n" * 5000):
+        assert encoder(folder)(text) == json_form.encode(text, add_special_tokens=False).ids
+
+
+def test_a_licence_that_names_its_holder_is_still_the_same(documents):
+    text = next(t for t in LICENCE_TEXTS["BSD-3-Clause"] if "either the name" in t)
+    named = re.sub(r"(?is)(neither the names?) of .*? nor", r"\1 of Made-Up Company, Inc. nor", text)
+    assert named != text and [r.licence for r in find_licences(documents([(1, named)])).collect()] == ["BSD-3-Clause"]
+
+
+def test_white_space_beside_a_disguise_takes_time_in_proportion(documents):
+    start = time.process_time()
+    assert personal_data.AT_OR_DOT.sub("@", "ann (at) x" + " " * 400_000 + "y") == "ann@x" + " " * 400_000 + "y"
+    assert time.process_time() - start < 5
+
+
+def test_no_documents_hold_no_secrets(documents):
+    labelled = documents([]).selectExpr("text AS path", "1 AS label", "text AS token", "text AS before", "text AS after")
+    assert scan_secrets(documents([]), labelled).count() == 0

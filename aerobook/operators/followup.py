@@ -78,3 +78,17 @@ def manifest_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same_holder, "passenger").otherwise("check_in")
     both = before.join(after, SEAT, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     return both.select(*SEAT, change.alias("change"), "new.*")
+
+
+def impossible_reservations(reservations: DataFrame, persons: DataFrame) -> DataFrame:
+    """People with confirmed reservations on several flights that leave at the same moment.
+
+    ``persons`` gives each passenger_id its person_id, so a person registered
+    twice counts as one. Several reservations on a single flight are no conflict.
+    """
+    held = reservations.join(persons, "passenger_id").groupBy("person_id", "departure")
+    return held.agg(
+        F.sort_array(F.collect_set("flight_id")).alias("flight_ids"),
+        F.count("*").alias("reservations"),
+        F.sum(F.col("npass") + 1).cast("bigint").alias("seats"),
+    ).filter(F.size("flight_ids") > 1)

@@ -21,8 +21,9 @@ MANIFEST_COLUMNS = ["flight_id", "seat_number", "passenger_id", "departure", "or
 def confirmed_parties(placed: DataFrame, passengers: DataFrame, flights: DataFrame) -> DataFrame:
     """Confirmed bookings with passenger, flight and queue details (wide form).
 
-    The identity join may meet a very frequent traveller; AQE's skew-join
-    handling splits that key. The flight join key (route-day, leg) holds at most
+    The identity join may meet a very frequent traveller. With ``passengers`` read
+    from storage both sides are plain shuffles, and AQE's skew-join handling splits
+    that key. The flight join key (route-day, leg) holds at most
     one aircraft load of parties.
     """
     conf = placed.filter(F.col("outcome") == CONFIRMED)

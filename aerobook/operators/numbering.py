@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerobook.sources.sinks import materialize
+
 # Width of a booking_seq range forming one numbering block.
 SEQ_BLOCK = 1 << 20
 
@@ -26,6 +28,16 @@ def seq_block(col: str | Column, width: int = SEQ_BLOCK) -> Column:
     return F.floor(c / F.lit(width))
 
 
+def in_stretches(df: DataFrame, order_cols: Sequence[str], name: str = "stretch") -> DataFrame:
+    """Store ``df`` in ranges of ``order_cols`` of even size and number the ranges in ``name``.
+
+    The number never decreases along the order, so it serves as the block column of
+    ``number_within``. A hot group is spread over as many ranges as it fills, even
+    where all its rows agree in every column but the last.
+    """
+    return materialize(df.repartitionByRange(*order_cols).withColumn(name, F.spark_partition_id()))
+
+
 def number_within(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from aerobook.config import AllocationConfig
 from aerobook.operators.cleaning import ROUTE_DAY
-from aerobook.operators.numbering import number_within, seq_block
+from aerobook.operators.numbering import in_stretches, number_within, seq_block
 from aerobook.sources.sinks import materialize
 
 ALLOCATION_COLUMNS = ["booking_seq", "travel_day", "origin", "dest", "queue_pos", "waiting", "leg", "outcome"]
@@ -68,18 +68,17 @@ def route_outcome(valid: DataFrame) -> DataFrame:
 
 
 def booking_queues(queued: DataFrame) -> DataFrame:
-    """Add ``queue_pos`` (booking time, then booking_seq) and ``waiting`` per route-day.
+    """Add ``queue_pos`` (booking time, then booking_seq), ``ahead`` and ``waiting`` per route-day.
 
-    waiting is the party size of this and every later booking of the queue,
-    computed as the route-day total minus the running sum before the row.
+    ahead is the party size of all earlier bookings of the queue, waiting that of
+    this and every later one.
     """
+    order = ["booking_time", "booking_seq"]
     q = number_within(
-        queued,
+        in_stretches(queued, [*ROUTE_DAY, *order]),
         ROUTE_DAY,
-        ["booking_time", "booking_seq"],
-        # The first two characters of the booking time (its hour) never decrease
-        # along the queue order, so a hot route-day is numbered in ~24 blocks.
-        [F.substring("booking_time", 1, 2)],
+        order,
+        [F.col("stretch")],
         weight_col="party_size",
         pos_name="queue_pos",
         cum_name="_cum",
@@ -88,15 +87,17 @@ def booking_queues(queued: DataFrame) -> DataFrame:
     return q.withColumns(
         {
             "queue_pos": F.col("queue_pos").cast("int"),
-            "waiting": (F.col("_total") - F.col("_cum") + F.col("party_size")).cast("bigint"),
+            "ahead": F.col("_cum") - F.col("party_size"),
+            "waiting": F.col("_total") - F.col("_cum") + F.col("party_size"),
         }
-    ).drop("_cum", "_total")
+    ).drop("_cum", "_total", "stretch")
 
 
 def _queue_walker(config: AllocationConfig):
     """mapInPandas function over rows sorted by (route-day, queue_pos).
 
-    Route-days may span Arrow batches, so the walk state is carried across them.
+    The first row of a route-day finds the seats of leg 0 taken by all parties ahead
+    of it. Route-days may span Arrow batches, so the walk state is carried across them.
     """
     capacity, threshold, last_leg = config.capacity, config.threshold, config.last_leg
 
@@ -107,11 +108,12 @@ def _queue_walker(config: AllocationConfig):
             keys = list(zip(pdf["travel_day"], pdf["origin"], pdf["dest"]))
             sizes = pdf["party_size"].to_numpy(dtype=np.int64)
             waiting = pdf["waiting"].to_numpy(dtype=np.int64)
+            ahead = pdf.pop("ahead").to_numpy(dtype=np.int64)
             legs = np.full(n, -1, dtype=np.int64)
             outcome = [None] * n
             for i in range(n):
                 if keys[i] != current:
-                    current, leg, free = keys[i], 0, capacity
+                    current, leg, free = keys[i], 0, capacity - ahead[i]
                 p = sizes[i]
                 if p <= free:
                     legs[i] = leg
@@ -135,8 +137,16 @@ def _queue_walker(config: AllocationConfig):
 
 
 def pack_queues(queues: DataFrame, config: AllocationConfig) -> DataFrame:
-    """Walk every route-day queue; adds ``leg`` (null unless confirmed) and ``outcome``."""
-    head_len = max(config.capacity, 1) * config.slots
+    """Settle every route-day queue; adds ``leg`` (null unless confirmed) and ``outcome``, drops ``ahead``.
+
+    Parties that fit into the first aircraft together with all ahead of them are
+    confirmed as they are; only the rest of a queue is walked.
+    """
+    first_load = F.col("ahead") + F.col("party_size") <= config.capacity
+    boarded = queues.filter(first_load).drop("ahead").withColumns({"leg": F.lit(0), "outcome": F.lit(CONFIRMED)})
+    queues = queues.filter(~first_load)
+    # One more than all seats of a day, so that the row after the first load is always walked.
+    head_len = max(config.capacity, 1) * config.slots + 1
     head_or_tail = (F.col("queue_pos") <= head_len) | (F.col("waiting") < config.threshold)
     middle = queues.filter(~head_or_tail)
 
@@ -156,7 +166,7 @@ def pack_queues(queues: DataFrame, config: AllocationConfig) -> DataFrame:
 
     walked_rows = queues.filter(head_or_tail).unionByName(candidates)
     out_schema = T.StructType(
-        walked_rows.schema.fields
+        walked_rows.drop("ahead").schema.fields
         + [T.StructField("leg", T.IntegerType()), T.StructField("outcome", T.StringType())]
     )
     walked = (
@@ -164,16 +174,15 @@ def pack_queues(queues: DataFrame, config: AllocationConfig) -> DataFrame:
         .sortWithinPartitions(*ROUTE_DAY, "queue_pos")
         .mapInPandas(_queue_walker(config), out_schema)
     )
-    rest = never_fit.withColumns({"leg": F.lit(None).cast("int"), "outcome": F.lit(NO_SLOT)})
-    return walked.unionByName(rest)
+    rest = never_fit.drop("ahead").withColumns({"leg": F.lit(None).cast("int"), "outcome": F.lit(NO_SLOT)})
+    return boarded.unionByName(walked).unionByName(rest)
 
 
 def place_bookings(valid: DataFrame, config: AllocationConfig | None = None) -> DataFrame:
     """Every valid booking with its routing and packing result (wide form)."""
     config = config or AllocationConfig()
-    # Both tables feed several branches below; materialising them keeps Spark
-    # from recomputing the queue windows once per branch.
-    routed = materialize(route_outcome(valid))
+    routed = route_outcome(valid)
+    # The queues feed several branches of the packing, which would each compute them anew.
     queued = materialize(booking_queues(routed.filter(F.col("route_status").isNull()).drop("route_status")))
     packed = pack_queues(queued, config)
     unrouted = routed.filter(F.col("route_status").isNotNull()).select(

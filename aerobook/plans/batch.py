@@ -32,6 +32,34 @@ def day_tables(flights: DataFrame, parties: DataFrame, assignments: DataFrame, s
     }
 
 
+#: The order in which each stored table is laid out, by what its rows are looked up.
+LOOKUP_ORDER = {
+    "flights": ["travel_day", "origin", "dest", "leg"],
+    "reservations": ["travel_day", "flight_id", "booking_seq"],
+    "seat_inventory": ["travel_day", "flight_id", "seat_number"],
+    "manifest": ["travel_day", "flight_id", "passenger_id"],
+    "passengers": ["last_name", "first_name", "address", "age"],
+}
+
+
+def store_tables_for_lookup(p: BookingPipeline, out_dir: str) -> DataFrame:
+    """Store the built tables so that one day, flight, passenger or identity is read without the rest.
+
+    Tables of flights lie in one folder per travel day. Within a day, and for all
+    passengers, each file holds one range of ``LOOKUP_ORDER`` in that order, so a
+    filter on those columns skips all other files and row groups by their
+    statistics. A second run replaces the tables. Returns (table_name, travel_day, row_count).
+    """
+    tables = day_tables(p.flights, p.parties, p.assignments, p.seat_map) | {"passengers": p.passengers}
+    counts = []
+    for name, order in LOOKUP_ORDER.items():
+        path, by = os.path.join(out_dir, name), ["travel_day"] if order[0] == "travel_day" else []
+        write_table(tables[name].repartitionByRange(*order).sortWithinPartitions(*order), path, by)
+        day = F.col("travel_day") if by else F.lit(None).cast("date")
+        counts.append(p.spark.read.parquet(path).groupBy(F.lit(name).alias("table_name"), day.alias("travel_day")).agg(F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def write_days(df: DataFrame, path: str, replace: bool = False) -> None:
     """Add rows to a table stored by travel day, or replace the days they belong to."""
     writer = df.hint("rebalance", "travel_day").write.mode("overwrite" if replace else "append")

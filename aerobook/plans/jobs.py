@@ -22,12 +22,15 @@ from aerobook.operators import (
     estimates,
     exports_quality,
     followup,
+    ground,
     integrity,
     network,
     packing,
     passengers,
+    places,
     rebooking,
     reports,
+    reseating,
     risk,
 )
 from aerobook.plans import batch, updates
@@ -35,7 +38,7 @@ from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
 from aerobook.sources import exports
 from aerobook.sources import airports as airport_list
-from aerobook.sources.sinks import write_table
+from aerobook.sources.sinks import materialize, write_table
 from aerobook.sources.tables import read_table, table_path, table_version
 from aerobook.streaming import bookings as ingest
 from aerobook.streaming import checkins
@@ -246,6 +249,16 @@ def rebook_cancelled_parties(spark, folder):
     return rebooking.rebook_cancelled_parties(p.placed, p.flights, p.config.capacity)
 
 
+def impossible_reservations(spark, folder):
+    p = pipeline(spark, folder)
+    return followup.impossible_reservations(p.reservations, passengers.merge_duplicate_passengers(p.passengers))
+
+
+def store_tables_for_lookup(spark, folder, out_dir: str | None = None):
+    """Store flights, reservations, seat inventory, manifest and passengers under ``out_dir`` for lookups of a few rows."""
+    return batch.store_tables_for_lookup(pipeline(spark, folder), out_dir or scratch_dir(spark, "lookup"))
+
+
 def booking_confirmations(spark, folder):
     p = pipeline(spark, folder)
     return followup.booking_confirmations(p.clean, p.placed, p.reservations, p.assignments)
@@ -464,7 +477,7 @@ def streaming_booking_ingest(spark, folder, out_dir: str | None = None, files_pe
 
 def no_show_risk_model(spark, folder):
     p = pipeline(spark, folder)
-    return risk.no_show_risk_model(p.reservations, _checked_in(spark, folder))
+    return risk.no_show_risk_model(p.reservations, _checked_in(spark, folder), read_table(spark, folder, "booking_sales"))
 
 
 # --- exports ------------------------------------------------------------------------------
@@ -545,6 +558,39 @@ def rebook_cancelled_flights(spark, folder):
     return rebooking.rebook_cancelled_flights(_timetable(spark, folder), _tickets(spark, folder))
 
 
+def resolve_airport_codes(spark, folder, out_dir: str | None = None):
+    """Airport codes of every timetable flight; place names, and both exports with codes, are stored under ``out_dir``."""
+    base, timetable, tickets = out_dir or scratch_dir(spark, "places"), _timetable(spark, folder), _tickets(spark, folder)
+    codes = _store(spark, places.place_codes(timetable, tickets), "places", os.path.join(base, "places"))
+    write_table(codes.filter("code IS NULL").select("place"), os.path.join(base, "places_without_code"))
+    write_table(places.with_airport_codes(tickets, codes), os.path.join(base, "tickets"))
+    flights = _store(spark, places.with_airport_codes(timetable, codes), "timetable", os.path.join(base, "timetable"))
+    return flights.select("flight_code", "origin_code", "dest_code")
+
+
+def _timetable_under_codes(spark, folder):
+    timetable = _timetable(spark, folder)
+    return places.under_codes(timetable, materialize(places.place_codes(timetable, _tickets(spark, folder))))
+
+
+def assign_gates(spark, folder, out_dir: str | None = None):
+    return _store(spark, ground.assign_gates(_timetable_under_codes(spark, folder)), "gates", out_dir)
+
+
+def aircraft_needed(spark, folder):
+    return ground.aircraft_needed(_timetable_under_codes(spark, folder))
+
+
+def reseat_double_booked_tickets(spark, folder, out_dir: str | None = None):
+    """New seats of all tickets. The export with its new seats, and the tickets left without one, are stored under ``out_dir``."""
+    base, tickets = out_dir or scratch_dir(spark, "seats"), _tickets(spark, folder)
+    seats = _store(spark, reseating.reseat_double_booked_tickets(tickets, _timetable(spark, folder)), "moves", os.path.join(base, "moves"))
+    write_table(seats.filter("new_seat_no IS NULL"), os.path.join(base, "tickets_without_seat"))
+    same = [tickets[c].eqNullSafe(seats[c]) for c in reseating.TICKET]
+    write_table(tickets.join(seats, same).select(*[tickets[c] for c in tickets.columns], "new_seat_no"), os.path.join(base, "tickets"))
+    return seats
+
+
 def flight_service_counts(spark, folder):
     return exports_quality.flight_service_counts(_tickets(spark, folder))
 

@@ -52,7 +52,7 @@ class BookingPipeline:
 
     @cached_property
     def passengers(self) -> DataFrame:
-        return passengers.register_passengers(self.valid)
+        return materialize(passengers.register_passengers(self.valid))
 
     @cached_property
     def flights(self) -> DataFrame:

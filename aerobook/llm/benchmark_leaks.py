@@ -1,9 +1,10 @@
 """Find benchmark items inside documents, also when they were slightly edited.
 
 An item may differ from the passage by a tenth of its characters. Cut into
-pieces of eight, an item then keeps some pieces intact, and these anchor
-item-sized windows in the text. Each edit also spoils at most eight of the item's
-overlapping runs of eight, which rules out most windows. The other windows and the
+pieces of eight (items under 32 characters: of five), an item then keeps some
+pieces intact, and these anchor item-sized windows in the text. Each edit also
+spoils at most as many of the item's overlapping runs as a piece has characters,
+which rules out most windows. The other windows and the
 items are embedded by random walks that turn edit distance into Hamming distance; repeated samples of positions
 serve as hash keys, as many as the target recall needs. Windows that share a key
 with their item are verified by exact edit distance.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from .batches import text_parts, texts_of
 from .hashing import mix
 
-PIECE, EDIT_RATE = 8, 0.1
+PIECE, SHORT_PIECE, SHORT, EDIT_RATE = 8, 5, 32, 0.1
 WALKS, SAMPLED, AGREEMENT, RECALL = 8, 4, 0.5, 0.99
 WINDOWS_AT_ONCE = 4096
 BLOCK_CHARACTERS = 4_000_000
@@ -35,11 +36,13 @@ def codes_of(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def runs_of_eight(codes: np.ndarray) -> np.ndarray:
-    """A hash of the eight code points from each position on."""
-    value = codes.astype(np.uint64)
-    for step in (1, 2, 4):
+def runs_of(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` code points from each position on."""
+    value, width = codes.astype(np.uint64), 1
+    while width < length:
+        step = min(width, length - width)
         value = value[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 1 << 64)) + value[step:]
+        width += step
     return value
 
 
@@ -63,20 +66,19 @@ def edit_distance_within(item: str, text: str) -> int:
 
 
 class Items:
-    """The benchmark items of one block with their pieces and sampled keys."""
+    """Benchmark items in plain form, of at least ``piece`` characters, with their pieces and sampled keys."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
-        kept = [(i, t) for i, t in zip(ids, map(plain, texts)) if len(t) >= PIECE]
-        self.ids, self.texts = [i for i, _ in kept], [t for _, t in kept]
+    def __init__(self, ids: list[int], texts: list[str], piece: int):
+        self.ids, self.texts, self.piece = ids, texts, piece
         self.length = np.array([len(t) for t in self.texts], np.int64)
-        pieces = self.length // PIECE
-        self.edits = np.minimum((self.length * EDIT_RATE).astype(np.int64), pieces - 1)
+        pieces = self.length // piece
+        self.edits = (self.length * EDIT_RATE).astype(np.int64)
         self.needed = pieces - self.edits
-        self.runs = [np.unique(runs_of_eight(codes_of(t))) for t in self.texts]
+        self.runs = [np.unique(runs_of(codes_of(t), piece)) for t in self.texts]
         values, owner, offset = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for k, text in enumerate(self.texts):
-            at = np.arange(pieces[k]) * PIECE
-            values.append(runs_of_eight(codes_of(text))[at])
+            at = np.arange(pieces[k]) * piece
+            values.append(runs_of(codes_of(text), piece)[at])
             owner.append(np.full(len(at), k))
             offset.append(at)
         order = np.argsort(np.concatenate(values), kind="stable")
@@ -89,7 +91,7 @@ class Items:
 
     def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, start) of each window in which enough pieces of the item lie in place; starts can be off by the edits."""
-        value = runs_of_eight(codes)
+        value = runs_of(codes, self.piece)
         at = np.flatnonzero(self.seen[mix(value) >> np.uint64(44)])
         low, high = np.searchsorted(self.pieces, value[at]), np.searchsorted(self.pieces, value[at], side="right")
         n = high - low
@@ -110,7 +112,7 @@ class Items:
         own, edits = self.runs[item], int(self.edits[item])
         around = value[max(0, start - edits) : max(0, start + int(self.length[item]) + edits)]
         at = np.minimum(np.searchsorted(own, around), len(own) - 1)
-        return len(np.unique(at[own[at] == around])) >= len(own) - PIECE * edits
+        return len(np.unique(at[own[at] == around])) >= len(own) - self.piece * edits
 
     def sampled_keys(self, texts: list[str], item: np.ndarray) -> np.ndarray:
         """Keys (texts x repeats) from sampled positions of the random-walk embeddings.
@@ -153,7 +155,14 @@ class Items:
         yield from ((doc, self.ids[own], d) for (doc, own), d in best.items() if d <= self.edits[own])
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+def by_piece(ids: list[int], texts: list[str]) -> list[Items]:
+    """The items of a block, short ones apart from the others."""
+    known = [(i, t) for i, t in zip(ids, map(plain, texts)) if len(t) >= PIECE]
+    short, others = [k for k in known if len(k[1]) < SHORT], [k for k in known if len(k[1]) >= SHORT]
+    return [Items([i for i, _ in kept], [t for _, t in kept], piece) for kept, piece in ((short, SHORT_PIECE), (others, PIECE)) if kept]
+
+
+def item_blocks(benchmark: DataFrame) -> Iterator[list[Items]]:
     """The benchmark in blocks of limited text volume, each small enough to send to every task."""
     ids, texts, size = [], [], 0
     for row in benchmark.where("text is not null and item_id is not null").select("item_id", "text").toLocalIterator():
@@ -161,9 +170,9 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
         texts.append(row.text)
         size += len(row.text)
         if size >= BLOCK_CHARACTERS:
-            yield Items(ids, texts)
+            yield by_piece(ids, texts)
             ids, texts, size = [], [], 0
-    yield Items(ids, texts)
+    yield by_piece(ids, texts)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -180,11 +189,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches, shared=shared):
-            own, waiting = shared.value, []
+            waiting = [[] for _ in shared.value]
             schema = ["doc_id", "item_id", "distance"]
 
             def settled():
-                rows = list(own.verify(waiting))
+                rows = [row for own, found in zip(shared.value, waiting) for row in own.verify(found)]
                 return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [], []))], schema)
 
             for part in text_parts(batches):
@@ -192,15 +201,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 texts = [plain(t) for t in texts_of(part)]
                 starts = np.cumsum([0] + [len(t) + PIECE for t in texts])
                 joined = ("\0" * PIECE).join(texts) + "\0" * PIECE
-                for item, start in zip(*(x.tolist() for x in own.windows(codes_of(joined)))):
-                    n, slack = len(own.texts[item]), int(own.edits[item])
-                    middle = min(max(start + n // 2, 0), len(joined) - 1)
-                    doc = int(np.searchsorted(starts, middle, side="right")) - 1
-                    text, at = texts[doc], start - int(starts[doc])
-                    waiting.append((ids[doc], item, text[max(0, at) : max(0, at) + n], text[max(0, at - 2 * slack) : max(0, at + n + 2 * slack)]))
-                if len(waiting) >= WINDOWS_AT_ONCE:
+                codes = codes_of(joined)
+                for own, found in zip(shared.value, waiting):
+                    for item, start in zip(*(x.tolist() for x in own.windows(codes))):
+                        n, slack = len(own.texts[item]), int(own.edits[item])
+                        middle = min(max(start + n // 2, 0), len(joined) - 1)
+                        doc = int(np.searchsorted(starts, middle, side="right")) - 1
+                        text, at = texts[doc], start - int(starts[doc])
+                        found.append((ids[doc], item, text[max(0, at) : max(0, at) + n], text[max(0, at - 2 * slack) : max(0, at + n + 2 * slack)]))
+                if sum(map(len, waiting)) >= WINDOWS_AT_ONCE:
                     yield settled()
-                    waiting = []
+                    waiting = [[] for _ in shared.value]
             yield settled()
 
         found = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, distance long")

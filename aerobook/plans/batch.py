@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerobook.config import AllocationConfig
 from aerobook.operators import checkin, cleaning, inventory, packing, passengers, schedule
@@ -60,6 +62,56 @@ def store_tables_for_lookup(p: BookingPipeline, out_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+#: Tables that are joined with each other by flight.
+JOINED_BY_FLIGHT = ["flights", "reservations", "seat_assignments", "manifest"]
+
+
+def bucketed_table(spark: SparkSession, path: str, buckets: int, schema: StructType) -> str:
+    """The catalog's name for the table at ``path``, entered if it is new. The name follows from the path."""
+    table = f"by_flight_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (travel_day) "
+        f"CLUSTERED BY (flight_id) SORTED BY (flight_id) INTO {buckets} BUCKETS LOCATION '{path}'"
+    )
+    return table
+
+
+def bucketed_path(out_dir: str, buckets: int, name: str) -> str:
+    return os.path.join(out_dir, f"buckets-{buckets}", name)
+
+
+def open_tables_for_joins(spark: SparkSession, out_dir: str, buckets: int = 4) -> dict[str, DataFrame]:
+    """The tables stored by ``store_tables_for_joins`` with the same ``out_dir`` and ``buckets``, in any session."""
+    opened = {}
+    for name in JOINED_BY_FLIGHT:
+        path = bucketed_path(out_dir, buckets, name)
+        table = bucketed_table(spark, path, buckets, spark.read.parquet(path).schema)
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+        opened[name] = spark.table(table)
+    return opened
+
+
+def store_tables_for_joins(p: BookingPipeline, out_dir: str, buckets: int = 4) -> DataFrame:
+    """Store the tables of flights so that they join by ``flight_id`` without a shuffle, for any range of travel days.
+
+    Each travel day is a folder with up to ``buckets`` files, and a flight has the
+    same bucket in every table. The default suits small tables; on a cluster choose
+    ``buckets`` so that one holds a few hundred MB of the days usually read together. A second run replaces the rows. For joins on
+    ``flight_id`` and further columns, set
+    ``spark.sql.requireAllClusterKeysForCoPartition`` to false. Returns (table_name, row_count).
+    """
+    built = day_tables(p.flights, p.parties, p.assignments, p.seat_map)
+    counts = []
+    for name in JOINED_BY_FLIGHT:
+        # Columns are stored by position, the folder's column last.
+        df = built[name].select(*(c for c in built[name].columns if c != "travel_day"), "travel_day")
+        table = bucketed_table(p.spark, bucketed_path(out_dir, buckets, name), buckets, df.schema)
+        df.repartition(buckets, "flight_id").write.insertInto(table, overwrite=True)
+        counts.append(p.spark.table(table).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def write_days(df: DataFrame, path: str, replace: bool = False) -> None:
     """Add rows to a table stored by travel day, or replace the days they belong to."""
     writer = df.hint("rebalance", "travel_day").write.mode("overwrite" if replace else "append")

@@ -259,6 +259,11 @@ def store_tables_for_lookup(spark, folder, out_dir: str | None = None):
     return batch.store_tables_for_lookup(pipeline(spark, folder), out_dir or scratch_dir(spark, "lookup"))
 
 
+def store_tables_for_joins(spark, folder, out_dir: str | None = None, buckets: int = 4):
+    """Store flights, reservations, seat assignments and manifest under ``out_dir`` for joins by flight without a shuffle."""
+    return batch.store_tables_for_joins(pipeline(spark, folder), out_dir or scratch_dir(spark, "joins"), buckets)
+
+
 def booking_confirmations(spark, folder):
     p = pipeline(spark, folder)
     return followup.booking_confirmations(p.clean, p.placed, p.reservations, p.assignments)

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aerobook.operators import followup, risk
+from aerobook.operators import followup, inventory, risk
+from aerobook.operators.cleaning import IDENTITY
 from aerobook.operators.numbering import in_stretches, number_within
-from aerobook.plans import jobs
+from aerobook.plans import batch, jobs
+from aerobook.plans.pipeline import BookingPipeline
 
 
 def _ranges(path, column):
@@ -48,6 +50,63 @@ def test_lookups_leave_most_files_unread(spark, folder, tmp_path):
     assert len(one_day.inputFiles()) and all("travel_day=2026-04-02" in r[0] for r in one_day.select(F.input_file_name()).distinct().collect())
 
 
+def test_tables_stored_for_joins_meet_without_a_shuffle(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "pnr_rows.parquet"))
+    few = rows.join(rows.select("row_seq").orderBy("row_seq").limit(40), "row_seq")
+    out, p = str(tmp_path / "joins"), BookingPipeline(spark, few)
+    a_day = p.manifest.selectExpr("min(to_date(departure)) AS day").first().day
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in batch.store_tables_for_joins(p, out, 4).collect()}
+    assert counts == {"flights": p.flights.count(), "reservations": p.reservations.count(), "seat_assignments": p.assignments.count(), "manifest": p.manifest.count()}
+
+    # A later session's catalog does not know the tables yet. Dropping these entries leaves the files.
+    for table in spark.catalog.listTables():
+        if table.name.startswith("by_flight_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    stored = batch.open_tables_for_joins(spark, out, 4)
+    keys = ["flight_id", "passenger_id"]
+    seats = lambda manifest, reservations: manifest.select(*keys, "seat_number", "departure").join(reservations.select(*keys, "booking_seq"), keys)
+    day = lambda df: df.filter(F.col("travel_day") == a_day)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    try:
+        joined = seats(day(stored["manifest"]), day(stored["reservations"]))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, joined.collect()))
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan and plan.count("PartitionFilters: [isnotnull(travel_day") == 2
+    wanted = seats(p.manifest, p.reservations).filter(F.to_date("departure") == a_day)
+    assert got and got == sorted(map(tuple, wanted.collect()))
+
+
+def test_bookings_of_a_very_frequent_traveller_are_split_over_tasks(spark, tmp_path):
+    """Sizes are set low here, so that few rows count as a skewed partition."""
+    person = ["if(id % 2 = 0, 'Frequent', concat('Guest', id)) AS first_name", "'Example' AS last_name", "'Road 1' AS address", "30 AS age"]
+    placed = spark.range(0, 40_000, 1, 16).selectExpr("id AS booking_seq", *person, "'confirmed' AS outcome", "'AAA' AS origin", "'BBB' AS dest", "DATE'2026-04-01' AS travel_day", "1 AS leg")
+    placed.select(*IDENTITY).distinct().withColumn("passenger_id", F.xxhash64("first_name")).write.parquet(str(tmp_path / "register"))
+    flights = spark.sql("SELECT 'AAA' AS origin, 'BBB' AS dest, DATE'2026-04-01' AS travel_day, 1 AS leg, 7L AS flight_id, TIMESTAMP'2026-04-01 22:00:00' AS departure")
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in low.items():
+        spark.conf.set(name, value)
+    try:
+        parties = inventory.confirmed_parties(placed, spark.read.parquet(str(tmp_path / "register")), flights)
+        rows = parties.collect()
+        plan = parties._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in low:
+            spark.conf.unset(name)
+    assert len(rows) == 40_000 and len({r.passenger_id for r in rows if r.first_name == "Frequent"}) == 1
+    assert "skew=true" in plan
+
+
 def test_people_booked_on_two_flights_at_once(spark, folder):
     p = jobs.pipeline(spark, folder)
     person = {r.passenger_id: r.person_id for r in jobs.merge_duplicate_passengers(spark, folder).collect()}

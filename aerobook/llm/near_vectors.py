@@ -45,6 +45,7 @@ def spread_over_shards(units: DataFrame, similarity: float) -> DataFrame:
     There is one centre for about ``SHARD_ROWS`` vectors of a label and width. A
     vector y of another shard is at least as close to that shard's centre d as to
     the home centre c, so x.(c - d) <= (x - y).(c - d) <= |x - y| |c - d|.
+    A task holds the distances of ``AT_ONCE`` vectors to the centres at a time.
     """
     chance = F.pmod(F.xxhash64("node"), F.lit(SHARD_ROWS)) == 0
     first = units.groupBy("label", F.size("unit").alias("width")).agg(F.min_by("unit", F.xxhash64("node")).alias("unit"))
@@ -56,12 +57,15 @@ def spread_over_shards(units: DataFrame, similarity: float) -> DataFrame:
         for frame in frames:
             for key, group in frame.groupby(["label", frame["unit"].map(len).rename("width")]):
                 names, middle = by_label[key]
-                cosine = matrix(group["unit"]) @ middle.T
-                home = cosine.argmax(axis=1)
-                apart = np.sqrt(np.maximum(0, 2 - 2 * middle @ middle.T))[home]
-                near = cosine.max(axis=1, keepdims=True) - cosine <= reach * apart + ROUNDING
-                near[np.arange(len(home)), home] = True
-                yield group.assign(home=names[home], near=[names[n] for n in near])
+                for start in range(0, len(group), AT_ONCE):
+                    part = group.iloc[start : start + AT_ONCE]
+                    cosine = matrix(part["unit"]) @ middle.T
+                    home = cosine.argmax(axis=1)
+                    homes, at = np.unique(home, return_inverse=True)
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * middle[homes] @ middle.T))[at]
+                    near = cosine.max(axis=1, keepdims=True) - cosine <= reach * apart + ROUNDING
+                    near[np.arange(len(home)), home] = True
+                    yield part.assign(home=names[home], near=[names[n] for n in near])
 
     return units.mapInPandas(assign, "label int, unit array<double>, node long, weight long, home long, near array<long>")
 

@@ -10,6 +10,7 @@ import tempfile
 from aerobook.sources.airports import load_airport_list, read_airport_lines
 from aerobook.sources.exports import TIMETABLE_FIELDS, load_timetable, read_export_csv
 from aerobook.sources.workbook import assemble_booking_rows, read_workbook_rows
+from aerobook.streaming.bookings import PNR_SCHEMA
 
 WORKBOOK = """<?xml version="1.0"?>
 <Workbook xmlns="urn:schemas-microsoft-com:office:spreadsheet"
@@ -39,6 +40,18 @@ WORKBOOK = """<?xml version="1.0"?>
 """
 
 
+def test_header_rows_are_left_out_without_a_shuffle_of_the_workbook_rows(spark):
+    rows = [(i, f"book{i % 3}", "Sheet1", 1, i, [(None, "String", "x" * 50)]) for i in range(1, 901)]
+    pnr = spark.createDataFrame(rows, PNR_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # between the sizes of the headers and of all rows
+    try:
+        raw = assemble_booking_rows(pnr)
+        assert "Exchange hashpartitioning" not in raw._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.booking_seq for r in raw.collect()) == list(range(4, 901))
+
+
 def test_workbook_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="aerobook-xml-")
     with open(os.path.join(folder, "book1.xml"), "w") as f:

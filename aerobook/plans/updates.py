@@ -65,8 +65,8 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
     touched = materialize(changed_route_days(bookings, delivered))
     days = [r.travel_day for r in touched.select("travel_day").distinct().collect()]
     everyone = bookings.unionByName(delivered)
-    queues = packing.booking_queues(everyone.filter(F.col("travel_day").isin(days)).join(touched, ROUTE_DAY, "left_semi"))
-    packed = materialize(packing.pack_queues(materialize(queues), config))
+    queued = everyone.filter(F.col("travel_day").isin(days)).join(touched, ROUTE_DAY, "left_semi")
+    packed = materialize(packing.pack_bookings(queued, config))
 
     last = flights.agg(F.max("flight_id")).first()[0] or 0
     needed = materialize(schedule.flight_legs(everyone, packed))

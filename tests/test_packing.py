@@ -76,6 +76,22 @@ def test_long_queues_match_sequential_walk(spark, seed, n, max_size, capacity, t
     assert got == _model_outcomes(sizes, capacity, threshold, slots)
 
 
+@pytest.mark.parametrize("n, capacity, threshold, slots", [(900, 20, 15, 3), (700, 10, 5, 1)])
+def test_queues_too_long_for_one_task_are_settled_alike(spark, n, capacity, threshold, slots):
+    rnd = random.Random(n)
+    sizes, times = [rnd.randint(1, 25) for _ in range(n)], [f"{i:08d}" for i in range(n)]
+    placed = packing.place_bookings(_valid(spark, sizes, times=times), AllocationConfig(capacity, threshold, slots), longest=500)
+    got = placed.filter("origin = 'AAA'").orderBy("queue_pos").collect()
+    assert [(r.leg, r.outcome) for r in got] == _model_outcomes(sizes, capacity, threshold, slots)
+    assert placed.filter("origin = 'BBB'").first().outcome == "confirmed"
+
+
+def test_bookings_are_shuffled_once_to_be_packed(spark):
+    placed = packing.place_bookings(_valid(spark, [150, 150, 2]))
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in plan and "Scan parquet" in plan
+
+
 def _seat(spark, classes):
     rows = [(1, i + 1, i + 1, i + 1, 1, c) for i, c in enumerate(classes)]
     parties = spark.createDataFrame(

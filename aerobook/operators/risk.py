@@ -67,12 +67,13 @@ def no_show_risk_model(
     The model learns on the first ``train_share`` of departure days; the rows of
     later days are held out.
     """
-    data = reservation_features(reservations, checked, sales)
-    days = data.select("day").distinct().agg(F.percentile_approx("day", train_share).alias("cut"))
+    # Stored before the cut-off day and the base rate are taken from it, so that its joins run once.
+    data = materialize(reservation_features(reservations, checked, sales))
+    days = materialize(data.select("day").distinct().agg(F.percentile_approx("day", train_share).alias("cut")))
     data = data.crossJoin(F.broadcast(days)).withColumn("held_out", F.col("day") >= F.col("cut"))
-    base_rate = data.filter("not held_out").agg(F.coalesce(F.avg("label"), F.lit(0.5)).alias("base"))
+    base_rate = materialize(data.filter("not held_out").agg(F.coalesce(F.avg("label"), F.lit(0.5)).alias("base")))
     rate = (F.col("past_missed") + PRIOR_TRIPS * F.col("base")) / (F.col("past_trips") + PRIOR_TRIPS)
-    data = materialize(data.crossJoin(F.broadcast(base_rate)).withColumn("past_no_show_rate", rate))
+    data = data.crossJoin(F.broadcast(base_rate)).withColumn("past_no_show_rate", rate)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep"),

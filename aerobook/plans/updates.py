@@ -48,6 +48,12 @@ def _register(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return numbered.withColumn("passenger_id", F.col("passenger_id") + last).select(*passengers.PASSENGER_COLUMNS)
 
 
+def _new_flights(legs: DataFrame, last: int, config: AllocationConfig) -> DataFrame:
+    """Flights of the given legs, numbered after flight ``last``."""
+    numbered = number_within(legs, [], LEG, [F.col("travel_day")], pos_name="flight_id")
+    return numbered.select((F.col("flight_id") + last).alias("flight_id"), *ROUTE_DAY, F.col("leg").cast("int").alias("leg"), schedule.departure_time(config).alias("departure"))
+
+
 def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config: AllocationConfig | None = None) -> list[dt.date]:
     """Add workbook rows to the run stored under ``out_dir``; returns the travel days that were rewritten.
 
@@ -70,10 +76,7 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
 
     last = flights.agg(F.max("flight_id")).first()[0] or 0
     needed = materialize(schedule.flight_legs(everyone, packed))
-    opened = number_within(needed.join(flights, LEG, "left_anti"), [], LEG, [F.col("travel_day")], pos_name="flight_id")
-    opened = materialize(
-        opened.select((F.col("flight_id") + last).alias("flight_id"), *ROUTE_DAY, F.col("leg").cast("int").alias("leg"), schedule.departure_time(config).alias("departure"))
-    )
+    opened = materialize(_new_flights(needed.join(flights, LEG, "left_anti"), last, config))
     days = sorted({*days, *(r.travel_day for r in opened.select("travel_day").distinct().collect())})
     repacked = flights.filter(F.col("travel_day").isin(days)).join(touched, ROUTE_DAY, "left_semi")
     renewed = materialize(repacked.join(needed, LEG, "left_semi").select(*opened.columns).unionByName(opened))
@@ -82,20 +85,21 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
     newcomers.write.mode("append").parquet(os.path.join(out_dir, "passengers"))
     parties = materialize(inventory.confirmed_parties(packed, table("passengers"), renewed))
     seat_map = seating.build_seat_map(spark, config.layout)
-    seated = materialize(seating.assign_seats(parties, seat_map, config.layout))
+    seated = materialize(seating.assign_seats(parties, seat_map, config.layout, inventory.FLIGHT_DETAILS))
 
     outdated = materialize(repacked.select("flight_id"))
     for name, fresh in batch.day_tables(renewed, parties, seated, seat_map).items():
         stored = table(name)
         kept = stored.filter(F.col("travel_day").isin(days)).join(outdated, "flight_id", "left_anti")
-        batch.write_days(materialize(kept.unionByName(fresh.select(*stored.columns))), os.path.join(out_dir, name), replace=True)
+        renewed_days = materialize(kept.unionByName(fresh.select(*stored.columns)))
+        batch.replace_days(batch.gathered_by_day(name, renewed_days), os.path.join(out_dir, name))
 
     rejected = cleaning.rejected_bookings(clean)
     known = table("rejected_bookings").select("booking_seq")
     materialize(rejected.join(known, "booking_seq", "left_anti")).write.mode("append").parquet(os.path.join(out_dir, "rejected_bookings"))
     routed = packing.route_outcome(everyone).filter("route_status IS NOT NULL").withColumnRenamed("route_status", "outcome")
     batch.write_table(materialize(packing.unroutable_bookings(routed)), os.path.join(out_dir, "unroutable_bookings"))
-    batch.write_days(delivered, os.path.join(out_dir, "bookings"))
+    batch.in_day_order(delivered).write.mode("append").parquet(os.path.join(out_dir, "bookings"))
     return days
 
 

@@ -107,6 +107,18 @@ def test_bookings_of_a_very_frequent_traveller_are_split_over_tasks(spark, tmp_p
     assert "skew=true" in plan
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_seats_know_their_flight_without_a_join(spark):
+    columns = {"flight_id": "1L", "seat_number": "'1A'", "passenger_id": "7L", "departure": "TIMESTAMP_NTZ'2026-04-01 23:00:00'", "origin": "'AAA'", "dest": "'BBB'"}
+    seated = spark.range(3).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    manifest = inventory.build_manifest(seated)
+    assert manifest.columns == inventory.MANIFEST_COLUMNS and manifest.filter("checked_in = 0").count() == 3
+    assert "Join" not in _plan(manifest) and "Exchange" not in _plan(manifest)
+
+
 def test_people_booked_on_two_flights_at_once(spark, folder):
     p = jobs.pipeline(spark, folder)
     person = {r.passenger_id: r.person_id for r in jobs.merge_duplicate_passengers(spark, folder).collect()}

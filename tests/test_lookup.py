@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aerobook.operators import followup, inventory, risk
+from aerobook.operators import estimates, followup, inventory, risk
 from aerobook.operators.cleaning import IDENTITY
 from aerobook.operators.numbering import in_stretches, number_within
 from aerobook.plans import batch, jobs
@@ -119,6 +119,13 @@ def test_seats_know_their_flight_without_a_join(spark):
     assert "Join" not in _plan(manifest) and "Exchange" not in _plan(manifest)
 
 
+def test_routes_are_gathered_before_travellers_are_estimated(spark):
+    reservations = spark.range(1000).selectExpr("'AAA' AS origin", "if(id % 2 = 0, 'BBB', 'CCC') AS dest", "id % 100 AS passenger_id")
+    estimates_by_route = estimates.approx_distinct_travellers_by_route(reservations)
+    assert "REBALANCE" in _plan(estimates_by_route)
+    assert all(abs(r.travellers_estimate - 50) <= 2.5 for r in estimates_by_route.collect())
+
+
 def test_people_booked_on_two_flights_at_once(spark, folder):
     p = jobs.pipeline(spark, folder)
     person = {r.passenger_id: r.person_id for r in jobs.merge_duplicate_passengers(spark, folder).collect()}

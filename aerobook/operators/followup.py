@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,21 +67,28 @@ def manifest_with_holders(checked: DataFrame, passengers: DataFrame) -> DataFram
     return checked.join(passengers, "passenger_id").select(*SEAT, *HOLDER, "checked_in")
 
 
-def manifest_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def manifest_changes(earlier: DataFrame, later: DataFrame, holder: Sequence[str] = HOLDER) -> DataFrame:
     """Seats that differ between two manifests with holders, each with ``change`` and how it is in the later one.
 
+    ``holder`` names the columns that tell passengers apart in both manifests.
+
     ``change`` is 'added', 'removed', 'passenger' (another holder) or 'check_in'
     (only the flag differs). Seats that are alike in both are left out.
     """
-    state = [*HOLDER, "checked_in"]
+    state = [*holder, "checked_in"]
     before = earlier.select(*SEAT, F.struct(*state).alias("old"))
     after = later.select(*SEAT, F.struct(*state).alias("new"))
-    same_holder = F.struct(*(f"old.{c}" for c in HOLDER)) == F.struct(*(f"new.{c}" for c in HOLDER))
+    same_holder = F.struct(*(f"old.{c}" for c in holder)) == F.struct(*(f"new.{c}" for c in holder))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same_holder, "passenger").otherwise("check_in")
     both = before.join(after, SEAT, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
     return both.select(*SEAT, change.alias("change"), "new.*")
 
 
+def changes_with_holders(changes: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Changes found by passenger number, with the holder's identity in its place."""
+    return changes.join(passengers, "passenger_id", "left").select(*SEAT, "change", *HOLDER, "checked_in")
+
+
 def impossible_reservations(reservations: DataFrame, persons: DataFrame) -> DataFrame:
     """People with confirmed reservations on several flights that leave at the same moment.
 

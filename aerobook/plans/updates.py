@@ -23,6 +23,7 @@ from aerobook.operators import cleaning, inventory, packing, passengers, schedul
 from aerobook.operators.cleaning import IDENTITY, ROUTE_DAY
 from aerobook.operators.numbering import number_within, seq_block
 from aerobook.plans import batch
+from aerobook.plans.pipeline import BookingPipeline
 from aerobook.sources.sinks import materialize
 from aerobook.sources.workbook import assemble_booking_rows
 
@@ -54,6 +55,27 @@ def _new_flights(legs: DataFrame, last: int, config: AllocationConfig) -> DataFr
     return numbered.select((F.col("flight_id") + last).alias("flight_id"), *ROUTE_DAY, F.col("leg").cast("int").alias("leg"), schedule.departure_time(config).alias("departure"))
 
 
+def run_before(p: BookingPipeline, split_file: str) -> tuple[DataFrame, DataFrame]:
+    """Manifest and reservations of a run over the workbooks before ``split_file`` only.
+
+    Route-days whose queue the other workbooks leave as it was are taken from the
+    run ``p`` over all of them; the rest are packed and seated for themselves.
+    Passengers keep the numbers of ``p``, in which everyone is registered.
+    """
+    early = p.valid.filter(F.col("file_name") < split_file)
+    touched = materialize(changed_route_days(early, p.valid.filter(F.col("file_name") >= split_file)))
+    queued = packing.route_outcome(early).filter("route_status IS NULL").drop("route_status").join(touched, ROUTE_DAY, "left_semi")
+    packed = materialize(packing.pack_bookings(queued, p.config))
+    last = p.flights.agg(F.max("flight_id")).first()[0] or 0
+    legs = packed.filter(F.col("outcome") == packing.CONFIRMED).select(*LEG).distinct()
+    parties = materialize(inventory.confirmed_parties(packed, p.passengers, materialize(_new_flights(legs, last, p.config))).select(*inventory.PARTY_COLUMNS))
+    seated = seating.assign_seats(parties, p.seat_map, p.config.layout, inventory.FLIGHT_DETAILS)
+    same_day = [F.to_date("departure") == touched.travel_day, *(F.col(f"run.{c}") == touched[c] for c in ("origin", "dest"))]
+    untouched = lambda df: df.alias("run").join(touched, same_day, "left_anti")
+    manifest = untouched(p.manifest).unionByName(inventory.build_manifest(seated))
+    return manifest, untouched(p.reservations).unionByName(inventory.build_reservations(parties))
+
+
 def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config: AllocationConfig | None = None) -> list[dt.date]:
     """Add workbook rows to the run stored under ``out_dir``; returns the travel days that were rewritten.
 

@@ -106,6 +106,15 @@ def test_incremental_allocation_lists_every_seat(spark, folder):
     assert _same(got.select("seat_number", *people.columns), seats.select("seat_number", "booking_seq").join(people, "booking_seq").select("seat_number", *people.columns))
 
 
+@pytest.mark.parametrize("split", ["week0.xml", "week3.xml"])
+def test_the_run_before_a_file_equals_one_over_earlier_files_alone(spark, folder, split):
+    p, pnr = jobs.pipeline(spark, folder), read_table(spark, folder, "pnr_rows")
+    manifest, reservations = updates.run_before(p, split)
+    alone = BookingPipeline(spark, pnr.filter(F.col("file_name") < split))
+    assert _same(followup.manifest_with_holders(manifest, p.passengers), followup.manifest_with_holders(alone.manifest, alone.passengers))
+    assert _same(reservations.select("booking_seq", "departure"), alone.reservations.select("booking_seq", "departure"))
+
+
 def test_changes_lead_from_one_manifest_to_the_next(spark, folder):
     out = scratch_dir(spark, "changes-test")
     feed = jobs.flight_manifest_changes(spark, folder, out_dir=out)

@@ -53,7 +53,9 @@ def _ingest_batch(out_dir: str, run: str):
     def handle(batch: DataFrame, number: int) -> None:
         batch_id = f"{run}-{number}"
         spark = batch.sparkSession
-        base = clean_bookings(assemble_booking_rows(batch)).select(*CLEAN_COLUMNS).persist()
+        # Kept apart from the cleaned rows, as every check of a field would otherwise read the cells again.
+        raw = assemble_booking_rows(batch).persist()
+        base = clean_bookings(raw).select(*CLEAN_COLUMNS).persist()
         cleaned = base
         lo, hi = base.agg(F.min("booking_seq"), F.max("booking_seq")).first()
         seen = []
@@ -65,7 +67,10 @@ def _ingest_batch(out_dir: str, run: str):
                 seen.append(prior.filter(F.col("booking_seq").between(lo, hi)).select("booking_seq"))
         for s in seen:
             cleaned = cleaned.join(s, "booking_seq", "left_anti")
-        cleaned = cleaned.dropDuplicates(["booking_seq"]).withColumn("batch_id", F.lit(batch_id)).persist()
+        # Only a batch that brings a file twice is shuffled with all its columns.
+        if not base.groupBy("booking_seq").count().filter("count > 1").isEmpty():
+            cleaned = cleaned.dropDuplicates(["booking_seq"])
+        cleaned = cleaned.withColumn("batch_id", F.lit(batch_id))
         for name, cond in (("bookings", F.col("status") == "valid"), ("quarantine", F.col("status") != "valid")):
             (
                 cleaned.filter(cond)
@@ -74,8 +79,8 @@ def _ingest_batch(out_dir: str, run: str):
                 .partitionBy("batch_id")
                 .parquet(os.path.join(out_dir, name))
             )
-        cleaned.unpersist()
         base.unpersist()
+        raw.unpersist()
 
     return handle
 

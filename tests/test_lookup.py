@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aerobook.operators import estimates, followup, inventory, risk
+from aerobook.operators import estimates, followup, inventory, passengers, risk
 from aerobook.operators.cleaning import IDENTITY
 from aerobook.operators.numbering import in_stretches, number_within
 from aerobook.plans import batch, jobs
@@ -107,6 +107,23 @@ def test_bookings_of_a_very_frequent_traveller_are_split_over_tasks(spark, tmp_p
     assert "skew=true" in plan
 
 
+def test_bookings_meet_their_passenger_without_names(spark):
+    """Also when people share a digest: here all of the same age do."""
+    people = "concat('Guest', id % 7) AS first_name", "'Example' AS last_name", "'Road 1' AS address", "cast(id % 7 div 3 AS int) AS age"
+    valid = spark.range(50).selectExpr("id AS booking_seq", *people)
+    register = spark.range(7).selectExpr("id AS passenger_id", *people)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        holders = passengers.booking_holders(valid, register)
+        shuffled = [line for line in _plan(holders).splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffled and "first_name" not in "".join(shuffled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_age = passengers.booking_holders(valid, register, digest=lambda *identity: F.xxhash64("age"))
+    for held in (holders, by_age):
+        assert sorted(map(tuple, held.collect())) == [(n, n % 7) for n in range(50)]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

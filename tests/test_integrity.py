@@ -55,6 +55,18 @@ def test_one_violation_of_each_kind(spark):
     }
 
 
+def test_sound_seats_are_only_shuffled_by_flight(spark):
+    """Two flights share their seat numbers; a seat without a number or flight counts like any other when it repeats."""
+    sound = spark.range(600).selectExpr("id div 300 AS flight_id", "concat(id % 300, 'A') AS seat_number")
+    repeats = integrity._seat_repeats(sound)
+    assert repeats.first().v == 0
+    repeats.collect()
+    final_plan = repeats._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "seat_number" not in "".join(line for line in final_plan.splitlines() if "Exchange hashpartitioning" in line)
+    broken = spark.createDataFrame([(1, None), (1, None), (None, "1A"), (None, "1A"), (None, "2A"), (2, "1A")], sound.schema)
+    assert integrity._seat_repeats(sound.unionByName(broken)).first().v == 4
+
+
 def test_built_tables_with_known_violations(spark):
     """Each check counts the rows that break it, here at least one."""
     at = dt.datetime(2026, 4, 1, 23)

@@ -41,10 +41,21 @@ def changed_route_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return queued.union(reachable).distinct()
 
 
+def _not_stored(rows: DataFrame, stored: DataFrame, by: list[str]) -> DataFrame:
+    """Rows whose values of ``by`` are not in ``stored``.
+
+    What both have in common is found first, which is no more than ``rows`` and
+    leaves a large stored table where it is when few rows are delivered.
+    """
+    known = materialize(stored.select(*by).join(rows.select(*by), by, "left_semi"))
+    return rows.join(known, by, "left_anti")
+
+
 def _register(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Passengers who are not registered yet, numbered after those who are."""
     last = stored.agg(F.max("passenger_id")).first()[0] or 0
-    unknown = delivered.groupBy(*IDENTITY).agg(F.min("booking_seq").alias("first")).join(stored, IDENTITY, "left_anti")
+    travellers = materialize(delivered.groupBy(*IDENTITY).agg(F.min("booking_seq").alias("first")))
+    unknown = _not_stored(travellers, stored, IDENTITY)
     numbered = number_within(unknown, [], ["first"], [seq_block("first")], pos_name="passenger_id")
     return numbered.withColumn("passenger_id", F.col("passenger_id") + last).select(*passengers.PASSENGER_COLUMNS)
 
@@ -86,7 +97,7 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
     table = lambda name: spark.read.parquet(os.path.join(out_dir, name))
     clean = materialize(cleaning.clean_bookings(assemble_booking_rows(pnr_rows, keep_file=True)))
     bookings, flights = table("bookings"), table("flights")
-    delivered = materialize(cleaning.valid_bookings(clean).join(bookings.select("booking_seq"), "booking_seq", "left_anti").select(*bookings.columns))
+    delivered = materialize(_not_stored(cleaning.valid_bookings(clean), bookings, ["booking_seq"]).select(*bookings.columns))
     if delivered.isEmpty():
         return []
 
@@ -111,10 +122,16 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
 
     outdated = materialize(repacked.select("flight_id"))
     for name, fresh in batch.day_tables(renewed, parties, seated, seat_map).items():
+        if name == "seat_inventory":
+            continue
         stored = table(name)
         kept = stored.filter(F.col("travel_day").isin(days)).join(outdated, "flight_id", "left_anti")
         renewed_days = materialize(kept.unionByName(fresh.select(*stored.columns)))
         batch.replace_days(batch.gathered_by_day(name, renewed_days), os.path.join(out_dir, name))
+    # The largest table follows from two others, so its days are written once and not copied before.
+    of_days = lambda name: table(name).filter(F.col("travel_day").isin(days))
+    seats = inventory.build_seat_inventory(of_days("flights"), seat_map, of_days("seat_assignments"), keep=["travel_day"])
+    batch.replace_days(seats, os.path.join(out_dir, "seat_inventory"))
 
     rejected = cleaning.rejected_bookings(clean)
     known = table("rejected_bookings").select("booking_seq")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerobook.config import BOOKING_FIELDS
-from aerobook.operators import followup
+from aerobook.operators import followup, inventory
 from aerobook.plans import batch, jobs, updates
 from aerobook.plans.pipeline import BookingPipeline
 from aerobook.plans.scratch import scratch_dir
@@ -92,6 +92,18 @@ def test_added_files_give_the_tables_of_a_full_run(spark, folder, split):
     assert updates.add_delivery(spark, out, pnr) == []
 
 
+def test_a_delivery_rewrites_seats_without_copying_them(spark, folder, monkeypatch):
+    pnr, out = read_table(spark, folder, "pnr_rows"), scratch_dir(spark, "no-copy")
+    batch.store_run(BookingPipeline(spark, pnr.filter("file_name < 'week3.xml'")), read_table(spark, folder, "airport_lines"), out)
+    copied, store = [], updates.materialize
+    monkeypatch.setattr(updates, "materialize", lambda df: copied.append(df.columns) or store(df))
+    assert updates.add_delivery(spark, out, pnr.filter("file_name >= 'week3.xml'"))
+    assert copied and [*inventory.INVENTORY_COLUMNS, "travel_day"] not in copied
+    tables = batch.stored_tables(spark, out)
+    sold = tables["seat_inventory"].filter("passenger_id <> 0").select("flight_id", "seat_number", "passenger_id")
+    assert _same(sold, tables["manifest"].select(*sold.columns))
+
+
 def test_a_new_origin_gives_flights_to_bookings_set_aside(spark):
     schema = "origin string, dest string, travel_day date"
     day = dt.date(2026, 4, 1)

@@ -28,6 +28,7 @@ from aerobook.sources.sinks import materialize
 from aerobook.sources.workbook import assemble_booking_rows
 
 LEG = [*ROUTE_DAY, "leg"]
+FLIGHT_SCHEMA = "flight_id bigint, travel_day date, origin string, dest string, leg int, departure timestamp_ntz"
 
 
 def changed_route_days(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -96,7 +97,9 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
     config = config or AllocationConfig()
     table = lambda name: spark.read.parquet(os.path.join(out_dir, name))
     clean = materialize(cleaning.clean_bookings(assemble_booking_rows(pnr_rows, keep_file=True)))
-    bookings, flights = table("bookings"), table("flights")
+    # A table stored by day has no file, and so no schema, while it has no rows.
+    by_day = lambda name, schema: spark.read.schema(schema).parquet(os.path.join(out_dir, name))
+    bookings, flights = table("bookings"), by_day("flights", FLIGHT_SCHEMA)
     delivered = materialize(_not_stored(cleaning.valid_bookings(clean), bookings, ["booking_seq"]).select(*bookings.columns))
     if delivered.isEmpty():
         return []
@@ -121,16 +124,16 @@ def add_delivery(spark: SparkSession, out_dir: str, pnr_rows: DataFrame, config:
     seated = materialize(seating.assign_seats(parties, seat_map, config.layout, inventory.FLIGHT_DETAILS))
 
     outdated = materialize(repacked.select("flight_id"))
-    for name, fresh in batch.day_tables(renewed, parties, seated, seat_map).items():
-        if name == "seat_inventory":
-            continue
-        stored = table(name)
+    built = batch.day_tables(renewed, parties, seated, seat_map)
+    del built["seat_inventory"]
+    for name, fresh in built.items():
+        stored = by_day(name, fresh.schema)
         kept = stored.filter(F.col("travel_day").isin(days)).join(outdated, "flight_id", "left_anti")
         renewed_days = materialize(kept.unionByName(fresh.select(*stored.columns)))
         batch.replace_days(batch.gathered_by_day(name, renewed_days), os.path.join(out_dir, name))
     # The largest table follows from two others, so its days are written once and not copied before.
-    of_days = lambda name: table(name).filter(F.col("travel_day").isin(days))
-    seats = inventory.build_seat_inventory(of_days("flights"), seat_map, of_days("seat_assignments"), keep=["travel_day"])
+    rewritten = {name: by_day(name, df.schema).filter(F.col("travel_day").isin(days)) for name, df in built.items()}
+    seats = inventory.build_seat_inventory(rewritten["flights"], seat_map, rewritten["seat_assignments"], keep=["travel_day"])
     batch.replace_days(seats, os.path.join(out_dir, "seat_inventory"))
 
     rejected = cleaning.rejected_bookings(clean)

@@ -104,6 +104,13 @@ def test_a_delivery_rewrites_seats_without_copying_them(spark, folder, monkeypat
     assert _same(sold, tables["manifest"].select(*sold.columns))
 
 
+def test_the_first_delivery_may_hold_everything(spark, folder):
+    """No workbook comes before the first one, so the stored run that it is added to has no rows."""
+    seats = jobs.incremental_allocation(spark, folder, split_file="week0.xml")
+    whole = jobs.pipeline(spark, folder).assignments.select("seat_number", "booking_seq")
+    assert seats.count() > 0 and _same(seats.select(*whole.columns), whole)
+
+
 def test_a_new_origin_gives_flights_to_bookings_set_aside(spark):
     schema = "origin string, dest string, travel_day date"
     day = dt.date(2026, 4, 1)

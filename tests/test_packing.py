@@ -139,3 +139,14 @@ def test_random_cabins_match_seat_by_seat_model(spark):
     flight_ids = {(DAY, "AAA", f"D{f}", 0): f for f in range(1, 7)}
     pax = {(str(s), "", "", 0): s for s in valid}
     assert got == model.seat_travellers(valid, alloc, flight_ids, pax)
+
+
+def test_travellers_are_sorted_once_in_tasks_of_bounded_size(spark):
+    rows = [(flight, pos, pos, pos, 3, "economy") for flight in range(1, 41) for pos in range(1, 101)]
+    parties = spark.createDataFrame(
+        rows, "flight_id bigint, passenger_id bigint, booking_seq bigint, queue_pos int, party_size int, "
+              "requested_class string")
+    seats = seating.assign_seats(parties, seating.build_seat_map(spark), in_one_task=1500)
+    assert seats._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    per_task = seats.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 12000 and max(r["count"] for r in per_task) <= 3000
